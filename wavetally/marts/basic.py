@@ -1,6 +1,6 @@
 """The basic mart: tables ``questions`` and ``responses``, with codes and answers left raw."""
 
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -112,6 +112,19 @@ def load_delivery(delivery: Waves, mart_dir: str) -> BasicMart:
     return open_basic_mart(delivery.spark, mart_dir)
 
 
+def load_export(
+    spark: SparkSession,
+    input_dir: str,
+    year: int,
+    mart_dir: str,
+    settings: Settings = DEFAULT_SETTINGS,
+) -> BasicMart:
+    """Deliver one wave to a mart from its CSV export ``wave_<year>.csv``."""
+    with scratch_folder(spark, "ingest") as scratch:
+        delivery = ingest_exports(spark, input_dir, scratch, replace(settings, years=(year,)))
+        return load_delivery(delivery, mart_dir)
+
+
 def load_totals(responses: DataFrame) -> DataFrame:
     """Give control totals per wave and question, to reconcile a mart with its deliveries."""
     return summarize(
