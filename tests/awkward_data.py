@@ -11,7 +11,7 @@ from wavetally.sources.schemas import schema_of
 
 NAN = float("nan")
 YEARS = (2020, 2021, 2022)
-ARROW_TYPES = {"string": pa.string(), "int": pa.int32(), "bigint": pa.int64(), "double": pa.float64()}
+ARROW_TYPES = {"string": "string", "int": "int32", "bigint": "int64", "double": "float64"}
 
 # Deliberately corrupted and hostile text, made up to strain quoting and escaping.
 HOSTILE_TEXTS = [

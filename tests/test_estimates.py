@@ -87,8 +87,9 @@ def test_median_intervals_have_the_width_of_a_95_percent_interval(spark, data_di
         "coding_exp_years, area, salary_median, list(salary_mean ORDER BY salary_mean) AS ordered",
         "NATURAL JOIN paid_cohort WHERE gdp_group IN ('高收入', '中高收入') GROUP BY ALL",
     )
-    result = {row[:2]: row[2:] for row in queries.salary_median_intervals(spark, data_dir).collect()}
-    assert len(result) == len(groups)
+    intervals = queries.salary_median_intervals(spark, data_dir).collect()
+    result = {row[:2]: row[2:] for row in intervals}
+    assert len(intervals) == len(groups)
     for group in groups:
         size, median, low, high = result[group["coding_exp_years"], group["area"]]
         ordered, middle, unit = group["ordered"], (size + 1) / 2, sqrt(size)

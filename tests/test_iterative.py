@@ -7,8 +7,9 @@ import pytest
 
 from tests.support import assert_same_rows, expected_for, tuples_of
 from wavetally import queries
+from wavetally.operators import itemsets
 from wavetally.operators.frames import constant_table
-from wavetally.plans.tools import frequent_sets
+from wavetally.plans.tools import MIN_SUPPORT
 from wavetally.plans.weighting import attach_weights, fit_weights
 
 TRAITS = ("age", "gender", "country")
@@ -117,7 +118,14 @@ def test_frequent_tool_sets(spark, data_dir):
     assert_same_rows(queries.frequent_tool_sets(spark, data_dir), extensions([], everybody))
 
 
-def test_a_set_exactly_on_the_support_threshold_is_kept(spark):
+@pytest.mark.parametrize("max_candidates", [0, 1000], ids=["pattern growth", "bitmaps"])
+def test_a_set_exactly_on_the_support_threshold_is_kept(spark, monkeypatch, max_candidates):
+    monkeypatch.setattr(itemsets, "MAX_CANDIDATES", max_candidates)
     stacks = [(["a", "b"],)] * 7 + [(["c"],)] * 6 + [(["d"],)] * 337 + [([],)] * 9
-    found = frequent_sets(constant_table(spark, stacks, stack="array<string>"))
-    assert tuples_of(found.select("tools")) == [(["a"],), (["a", "b"],), (["b"],), (["d"],)]
+    table = constant_table(spark, stacks, stack="array<string>").repartition(3)
+    assert tuples_of(itemsets.frequent_itemsets(table, "stack", MIN_SUPPORT)) == [
+        (["a"], 1, 7, 0.02),
+        (["a", "b"], 2, 7, 0.02),
+        (["b"], 1, 7, 0.02),
+        (["d"], 1, 337, 337 / 350),
+    ]

@@ -12,7 +12,7 @@ import pytest
 from tests.support import assert_same_rows, expected_for, tuples_of
 from wavetally import queries
 from wavetally.errors import InputError
-from wavetally.models.clusters import assign_clusters
+from wavetally.models.clusters import cluster_stacks
 from wavetally.models.next_tools import fit_tool_model, suggest_tools
 from wavetally.models.salary import estimate_salaries
 from wavetally.models.titles import predict_titles
@@ -136,7 +136,7 @@ def test_clusters_are_tight_and_their_distances_exact(spark, request, data):
 @pytest.mark.parametrize("kinds", [1, 4, 6, 7])
 def test_as_many_clusters_are_used_as_the_stacks_allow(spark, kinds):
     stacks = [["common"]] * 500 + [["common", f"rare {number}"] for number in range(kinds - 1)]
-    assigned = assign_clusters(stack_table(spark, stacks))
+    assigned = cluster_stacks(stack_table(spark, stacks))
     assert assigned.select("cluster_no").distinct().count() == min(kinds, 6)
 
 

@@ -70,7 +70,7 @@ def test_a_large_table_is_numbered_without_a_window(spark):
         ("MAX_BROADCAST_BYTES", 50, "SortMergeJoin"),
     ],
 )
-def test_a_dimension_is_broadcast_only_within_the_limits(spark, monkeypatch, limit, value, strategy):
+def test_only_a_small_dimension_is_broadcast(spark, monkeypatch, limit, value, strategy):
     monkeypatch.setattr(joins, limit, value)
     dimension = joins.as_dimension(spark.range(10).selectExpr("id", "id * 2 AS twice"))
     joined = spark.range(12).join(dimension, "id", "left")
@@ -86,7 +86,7 @@ def test_a_repeated_or_null_key_is_refused(spark, keys):
 
 def test_quantiles_agree_with_numpy(spark):
     dice = random.Random(3)
-    groups = {size: [dice.choice([1.0, 1.0, 2.5, 7.0, 90.0]) for _ in range(size)] for size in range(40)}
+    groups = {size: dice.choices([1.0, 1.0, 2.5, 7.0, 90.0], k=size) for size in range(40)}
     rows = [(size, value) for size, values in groups.items() for value in [*values, None]]
     bins = histogram(constant_table(spark, rows, size="int", pay="double"), ["size"], "pay")
     shares = (0.0, 0.25, 0.5, 0.9, 1.0)

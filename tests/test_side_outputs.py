@@ -7,7 +7,8 @@ from wavetally.cli import main
 
 def test_language_flags_have_a_column_for_every_language(spark, awkward_dir, tmp_path):
     skills = rows_of(queries.language_skill_matrix(spark, awkward_dir, str(tmp_path)))
-    flags = {row["id"]: row for row in rows_of(spark.read.parquet(str(tmp_path / "language_flags")))}
+    matrix = spark.read.parquet(str(tmp_path / "language_flags"))
+    flags = {row["id"]: row for row in rows_of(matrix)}
     columns = {name: name for row in skills for name in row["languages"]}
     columns |= {"python": "python (2)", "id": "id (2)"}
 

@@ -51,8 +51,8 @@ def test_records_are_numbered_through_many_files_in_name_order(spark, tmp_path):
     sizes = [0, 1, 300, 0, 2, *range(1, 30)]
     numbers = iter(range(sum(sizes)))
     files = {
-        f"part {place:02}.csv": csv_text([["Q1", "Q2"], *([next(numbers), ""] for _ in range(size))])
-        for place, size in enumerate(sizes)
+        f"part {n:02}.csv": csv_text([["Q1", "Q2"], *([next(numbers), ""] for _ in range(size))])
+        for n, size in enumerate(sizes)
     }
     wave = ingest(spark, tmp_path, files)
     assert tuples_of(wave.respondents) == [(n, str(n), None) for n in range(1, sum(sizes))]
@@ -92,7 +92,8 @@ def test_big5_keeps_what_it_can_hold(spark, tmp_path):
     write_lookup(table, str(tmp_path), "country_areas")
     areas = read_lookup(spark, str(tmp_path), "country_areas")
 
-    assert written_bytes(tmp_path / "country_areas.csv").startswith("country,area,國家".encode("big5"))
+    header = "country,area,國家".encode("big5")
+    assert written_bytes(tmp_path / "country_areas.csv").startswith(header)
     assert spark.conf.get("spark.sql.legacy.javaCharsets") == "false"
     assert tuples_of(areas) == [*kept[1:], kept[0], ("C?te", None, "??")]
 
@@ -117,8 +118,8 @@ def test_lookup_columns_are_chosen_by_header_name(spark, tmp_path):
 
 
 def test_a_crosswalk_with_local_headers_is_read(spark, tmp_path):
-    header = "分類,排序,欄位,col_eng,question_type,分析方向,question_description,2022,2021,2020,中文翻譯"
-    text = f"{header}\n甲,1,乙,age,S,,How old?,Q2,Q1,-,\n"
+    header = "分類,排序,欄位,col_eng,question_type,分析方向,question_description"
+    text = f"{header},2022,2021,2020,中文翻譯\n甲,1,乙,age,S,,How old?,Q2,Q1,-,\n"
     (tmp_path / "question_crosswalk.csv").write_text(text, encoding="utf-8-sig")
     crosswalk = Crosswalk.from_table(read_lookup(spark, str(tmp_path), "question_crosswalk"))
     assert crosswalk.by_name["age"].codes == {2022: "Q2", 2021: "Q1"}
@@ -165,5 +166,6 @@ def test_broken_records_are_quarantined_unchanged(spark, awkward_dir, tmp_path,
 
 @pytest.mark.parametrize("header", [[], [""], ["\N{ZERO WIDTH NO-BREAK SPACE}"], ['"Q1,Q2']])
 def test_a_broken_header_record_fails_the_job(spark, header):
+    records = constant_table(spark, enumerate(header), **SCHEMAS["export_records"])
     with pytest.raises(InputError, match="header"):
-        RecordExport.from_table(constant_table(spark, enumerate(header), **SCHEMAS["export_records"]))
+        RecordExport.from_table(records)

@@ -2,7 +2,7 @@
 
 from collections.abc import Sequence
 
-from wavetally.functions.sql import Sql, one_of, text_array
+from wavetally.functions.sql import Sql, constant_array, let, one_of, text_array
 
 
 def is_answer(cell: Sql, missing_tokens: Sequence[str]) -> Sql:
@@ -28,10 +28,16 @@ def any_answer(cells: Sequence[Sql], missing_tokens: Sequence[str]) -> Sql:
     return f"coalesce({first} OR {rest}, false)"
 
 
-def fingerprint(cells: Sequence[Sql], missing_tokens: Sequence[str]) -> Sql:
-    """Digest a row of cells with SHA-256, treating all kinds of missing cell as equal.
+def pack_answers(cells: Sequence[Sql], tags: Sequence[int], missing_tokens: Sequence[str]) -> Sql:
+    """Squeeze a sparse row into a struct of its answered ``responses`` and their ``tags``."""
+    every_slot = constant_array(range(len(cells)), "int")
+    answered = f"filter({every_slot}, at -> {is_answer('get(all_cells, at)', missing_tokens)})"
+    packed = f"""named_struct(
+        'tags', transform(answered, at -> get({constant_array(tags, "int")}, at)),
+        'responses', transform(answered, at -> get(all_cells, at)))"""
+    return let("all_cells", text_array(cells), let("answered", answered, packed))
 
-    Each answer is prefixed with its length, so no text can imitate a cell boundary.
-    """
-    framed = f"if({is_answer('cell', missing_tokens)}, octet_length(cell) || ':' || cell, '')"
-    return f"unhex(sha2(array_join(transform({text_array(cells)}, cell -> {framed}), ','), 256))"
+
+def fingerprint(cells: Sequence[Sql], missing_tokens: Sequence[str]) -> Sql:
+    """Digest a row of cells with SHA-256, treating all kinds of missing cell as equal."""
+    return f"unhex(sha2(to_json({pack_answers(cells, range(len(cells)), missing_tokens)}), 256))"

@@ -2,7 +2,7 @@
 
 from string import ascii_lowercase, ascii_uppercase
 
-from wavetally.functions.sql import Sql, literal
+from wavetally.functions.sql import Sql, let, literal
 
 
 def _bounds(text: Sql) -> tuple[Sql, Sql]:
@@ -28,11 +28,10 @@ def duration_midpoint(label: Sql) -> Sql:
 
     Decimals and stray hyphens make a label unreadable, which gives null.
     """
-    bare = f"regexp_replace({label}, '[^0-9.-]+', '')"
     low, high = _bounds("bare")
     years = rf"""CASE WHEN bare = '' THEN 0D
         WHEN bare RLIKE r'\A[0-9]+(-[0-9]+)?\z' THEN ({low} + {high}) / 2 END"""
-    return f"transform(array({bare}), bare -> {years})[0]"
+    return let("bare", f"regexp_replace({label}, '[^0-9.-]+', '')", years)
 
 
 def currency_code(note: Sql) -> Sql:

@@ -31,10 +31,14 @@ def literal(value: Scalar) -> Sql:
     return str(value)
 
 
+def constant(value: list | dict, data_type: str) -> Sql:
+    """Write an array or map of any size as one node, which the optimizer folds into a literal."""
+    return f"from_json({literal(json.dumps(value, ensure_ascii=False))}, '{data_type}')"
+
+
 def constant_array(values: Iterable[Scalar | None], element_type: str = "string") -> Sql:
-    """Write an array of any length as one node, which the optimizer folds into a literal."""
-    text = json.dumps(list(values), ensure_ascii=False)
-    return f"from_json({literal(text)}, 'array<{element_type}>')"
+    """Write an array of constants."""
+    return constant(list(values), f"array<{element_type}>")
 
 
 def text_array(items: Sequence[Sql]) -> Sql:
@@ -42,6 +46,15 @@ def text_array(items: Sequence[Sql]) -> Sql:
     return f"array({', '.join(items)})" if items else "CAST(array() AS ARRAY<STRING>)"
 
 
+def let(name: str, value: Sql, body: Sql) -> Sql:
+    """Evaluate ``value`` once and let ``body`` refer to it by name.
+
+    This is a fold over no elements. Spark generates no code for it, which also spares the
+    JVM from compiling a line per column when ``value`` lists hundreds of them.
+    """
+    return f"aggregate(array(), {value}, (kept, unused) -> kept, {name} -> {body})"
+
+
 def one_of(value: Sql, choices: Iterable[Scalar]) -> Sql:
     """Test whether a value is among the choices; null stays null."""
     listed = ", ".join(map(literal, choices))
@@ -56,8 +69,7 @@ def switch(key: Sql, branches: Mapping[Scalar, Sql], default: Sql = "NULL") -> S
 
 def looked_up(key: Sql, table: Mapping[str, Scalar | None], value_type: str = "string") -> Sql:
     """Find a text key in a small table of constants; null if it is absent."""
-    index = f"int(array_position({constant_array(table)}, {key})) - 1"
-    return f"get({constant_array(table.values(), value_type)}, {index})"
+    return f"try_element_at({constant(dict(table), f'map<string, {value_type}>')}, {key})"
 
 
 def replaced(value: Sql, replacements: Mapping[str, str]) -> Sql:

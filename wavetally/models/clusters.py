@@ -1,13 +1,14 @@
 """Types of respondents, found by k-means on their tool stacks."""
 
-from pyspark.ml.clustering import KMeans, KMeansModel
+from pyspark.ml.clustering import KMeans
 from pyspark.sql import DataFrame, SparkSession
 
 from wavetally.folders import stage
-from wavetally.functions.sql import constant_array
+from wavetally.functions.sql import literal
 from wavetally.models.features import fit_vocabulary
 from wavetally.operators.frames import project, summarize
 from wavetally.operators.joins import as_dimension, compute_once
+from wavetally.operators.reshape import pivot_values
 from wavetally.operators.shares import choice_shares
 from wavetally.plans.tools import tool_stack
 from wavetally.sources.tables import load_study
@@ -15,57 +16,75 @@ from wavetally.sources.tables import load_study
 CLUSTERS = 6
 MAX_FEATURES = 10_000
 MAX_ITERATIONS = 100
-CENTRE_TOLERANCE = 0.01
+CENTRE_TOLERANCE = 0.05
+MIN_SETTLED_SHARE = 0.96
 MAX_STARTS = 10
 
 
-def assign_clusters(stacks: DataFrame, clusters: int = CLUSTERS) -> DataFrame:
-    """Add a ``cluster_no`` to every non-empty ``stack``.
+def cluster_stacks(stacks: DataFrame, clusters: int = CLUSTERS) -> DataFrame:
+    """Give every ``id`` with a non-empty ``stack`` a cluster and its distance to the middle.
 
-    Equal stacks are clustered as one weighted point, however many people share them.
+    Equal stacks are clustered as one weighted point, however many people share them. The
+    first fit stops early. If it leaves a cluster needlessly empty, or too many people nearer
+    to another cluster, k-means is run to convergence from new starting points.
     """
     vocabulary = fit_vocabulary(stacks, "stack", MAX_FEATURES)
     if not vocabulary.vocabulary:
-        return project(stacks, "*", cluster_no="0")
+        return _distances(project(stacks, "*", cluster_no="0"), clusters).drop("is_settled")
+
     points = vocabulary.transform(summarize(stacks, ["stack"], people="count(*)"))
-    return _fit(points, clusters).transform(vocabulary.transform(stacks)).drop("features")
+    for start in range(MAX_STARTS):
+        model = KMeans(
+            k=clusters,
+            weightCol="people",
+            predictionCol="cluster_no",
+            initMode="random",
+            seed=start,
+            maxIter=MAX_ITERATIONS,
+            tol=0.0 if start else CENTRE_TOLERANCE,
+        ).fit(points)
+        result = stage(_distances(model.transform(vocabulary.transform(stacks)), clusters))
+        if _is_acceptable(result, clusters):
+            break
+    return result.drop("is_settled")
 
 
-def _fit(points: DataFrame, clusters: int) -> KMeansModel:
-    """Run k-means, from another start whenever a cluster ends up needlessly empty."""
-    k_means = KMeans(
-        k=clusters,
-        weightCol="people",
-        predictionCol="cluster_no",
-        maxIter=MAX_ITERATIONS,
-        tol=CENTRE_TOLERANCE,
-    )
-    for seed in range(MAX_STARTS):
-        model = k_means.setSeed(seed).fit(points)
-        sizes = model.summary.clusterSizes
-        if sum(size > 0 for size in sizes) == min(clusters, sum(sizes)):
-            break
-    return model
+def _is_acceptable(result: DataFrame, clusters: int) -> bool:
+    all_used = f"size(collect_set(cluster_no)) = {clusters} OR max(squared_distance) = 0"
+    settled = f"avg(int(is_settled)) >= {literal(MIN_SETTLED_SHARE)}"
+    return project(result, f"({all_used}) AND {settled}").first()[0]
 
 
-def distances_to_centres(assigned: DataFrame) -> DataFrame:
-    """Give each respondent's squared distance to the mean of their cluster, over all tools.
+def _distances(assigned: DataFrame, clusters: int) -> DataFrame:
+    """Measure squared distances to the means of the clusters' members, over all tools.
 
-    The mean's coordinates are the tools' shares in the cluster. For a 0/1 vector the distance
+    A mean's coordinates are the tools' shares in the cluster. For a 0/1 vector the distance
     is its size, less twice the shares of its own tools, plus the squared length of the mean.
     """
-    members = assigned.withColumnRenamed("stack", "selection")
-    centres = compute_once(choice_shares(members, ["cluster_no"]))
-    lengths = dict(summarize(centres, ["cluster_no"], length="sum(pow(answer_share, 2))").collect())
-    length = constant_array(map(lengths.get, range(max(lengths, default=0) + 1)), "double")
+    columns = {f"share_{number}": number for number in range(clusters)}
+    shares = choice_shares(assigned.withColumnRenamed("stack", "selection"), ["cluster_no"])
+    means = pivot_values(shares, ["response"], "cluster_no", "answer_share", columns)
+    means = compute_once(means.fillna(0.0))
+    lengths = project(means, *(f"coalesce(sum({name} * {name}), 0D)" for name in columns)).first()
+    distances = ", ".join(
+        f"greatest(count(*) - 2 * sum({name}) + {literal(length)}, 0D)"
+        for name, length in zip(columns, lengths, strict=True)
+    )
     tools = project(assigned, "id", "cluster_no", response="explode(stack)")
-    distances = summarize(
-        tools.join(as_dimension(centres), ["cluster_no", "response"], "left"),
+    people = summarize(
+        tools.join(as_dimension(means), "response", "left"),
         ["id", "cluster_no"],
         tool_count="int(count(*))",
-        squared_distance=f"greatest(count(*) - 2 * sum(answer_share) + {length}[cluster_no], 0D)",
+        distances=f"array({distances})",
+    )
+    return project(
+        people,
+        "id",
+        "tool_count",
+        "cluster_no",
+        squared_distance="distances[cluster_no]",
+        is_settled="distances[cluster_no] = array_min(distances)",
     )
-    return distances.select("id", "tool_count", "cluster_no", "squared_distance")
 
 
 def tool_stack_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -73,4 +92,4 @@ def tool_stack_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
     study = load_study(spark, data_dir)
     numbered = study.waves.numbered(study.sheet(stack=tool_stack))
     stacks = stage(numbered.where("size(stack) > 0").select("id", "stack"))
-    return distances_to_centres(assign_clusters(stacks))
+    return cluster_stacks(stacks)

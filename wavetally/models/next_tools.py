@@ -10,11 +10,11 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 
 from wavetally.functions.classify import IS_COHORT
 from wavetally.functions.sql import literal
+from wavetally.operators.itemsets import incidence_encoder
 from wavetally.parallel import in_parallel
 from wavetally.plans.tools import co_occurrence, tool_stack
 from wavetally.sources.tables import load_study
@@ -71,15 +71,11 @@ def suggest_tools(stacks: DataFrame, model: ToolModel, count: int = SUGGESTIONS)
     """
     tools, popularity = pa.array(model.tools, pa.string()), model.popularity
     intercept, weights = model.intercept, model.weights
+    encode = incidence_encoder(model.tools)
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            sizes = pc.list_value_length(batch["stack"]).to_numpy()
-            slots = pc.index_in(batch["stack"].flatten(), tools).fill_null(-1).to_numpy()
-            owners = np.repeat(np.arange(len(batch)), sizes)
-            held = np.zeros((len(batch), len(tools)), dtype=bool)
-            held[owners[slots >= 0], slots[slots >= 0]] = True
-
+            held = encode(batch["stack"])
             fitted = intercept + np.einsum("pa,ab->pb", held, weights)
             scores = np.where(held.any(axis=1, keepdims=True), fitted, popularity)
             best = np.argsort(np.where(held, np.inf, -scores), axis=1, kind="stable")[:, :count]

@@ -1,13 +1,12 @@
 """Short forms of the DataFrame calls that every plan uses."""
 
-import json
 from collections.abc import Iterable, Sequence
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from wavetally.functions.sql import Scalar, Sql, literal, quoted
+from wavetally.functions.sql import Scalar, Sql, constant, quoted
 
 
 def project(rows: DataFrame, /, *kept: Sql, **computed: Sql) -> DataFrame:
@@ -30,9 +29,9 @@ def constant_table(
     spark: SparkSession, rows: Iterable[Sequence[Scalar | None]], /, **types: str
 ) -> DataFrame:
     """Make a table of metadata, such as rules or column layouts, without a Python worker."""
-    records = json.dumps([dict(zip(types, row, strict=True)) for row in rows], ensure_ascii=False)
+    records = [dict(zip(types, row, strict=True)) for row in rows]
     fields = ", ".join(f"{name}: {data_type}" for name, data_type in types.items())
-    parsed = f"from_json({literal(records)}, 'array<struct<{fields}>>')"
+    parsed = constant(records, f"array<struct<{fields}>>")
     return spark.range(1, numPartitions=1).selectExpr(f"inline({parsed})")
 
 

@@ -26,7 +26,9 @@ def fill_with_group_means(
         name: f"if({eligible}, avg({value}) {over(['bystander', *keys])}, NULL)"
         for name, keys in levels.items()
     }
-    origin = " ".join(f"WHEN {sql} IS NOT NULL THEN {literal(name)}" for name, sql in offers.items())
+    origin = " ".join(
+        f"WHEN {offer} IS NOT NULL THEN {literal(name)}" for name, offer in offers.items()
+    )
     filled = {
         value: F.expr(f"coalesce({', '.join(offers.values())})"),
         source: F.expr(f"CASE {origin} ELSE 'none' END"),

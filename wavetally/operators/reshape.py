@@ -7,16 +7,10 @@ from pyspark.sql import DataFrame
 
 from wavetally.errors import InputError
 from wavetally.functions.classify import has_all
-from wavetally.functions.sql import Scalar, Sql, constant_array, literal, switch
+from wavetally.functions.sql import Scalar, Sql, literal
 from wavetally.operators.frames import project, summarize
 
 
-def by_wave_and_slot(labels: Mapping[int, Sequence[str]]) -> Sql:
-    """Look up the label of the array element at ``slot`` in the wave ``surveyed_in``."""
-    arrays = {year: f"{constant_array(names)}[slot]" for year, names in labels.items()}
-    return switch("surveyed_in", arrays)
-
-
 def unpack(packed: DataFrame, array: str, element: str, keep: Sql) -> DataFrame:
     """Turn an array column into one row per element that passes ``keep``, with its ``slot``.
 

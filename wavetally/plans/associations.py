@@ -66,7 +66,7 @@ def measure_association(cells: DataFrame) -> DataFrame:
         filled_part="sum(pow(respondent_count - expected_count, 2) / expected_count)",
         filled_area="sum(CAST(total_a AS DECIMAL(17)) * total_b)",
     )
-    empty_part = "double(CAST(respondents AS DECIMAL(17)) * respondents - filled_area) / respondents"
+    empty_area = "CAST(respondents AS DECIMAL(17)) * respondents - filled_area"
     freedom = "(least(levels_a, levels_b) - 1)"
     return project(
         tables,
@@ -74,7 +74,7 @@ def measure_association(cells: DataFrame) -> DataFrame:
         "respondents AS respondent_count",
         "levels_a",
         "levels_b",
-        chi_square=f"if({freedom} = 0, 0D, filled_part + {empty_part})",
+        chi_square=f"if({freedom} = 0, 0D, filled_part + double({empty_area}) / respondents)",
         cramers_v=f"sqrt(try_divide(chi_square, double(respondents) * {freedom}))",
     )
 

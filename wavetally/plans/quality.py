@@ -1,15 +1,17 @@
 """Quality of the raw submissions: lost cells, copies and break-offs."""
 
+from dataclasses import replace
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wavetally.folders import stage
 from wavetally.functions.cells import answers_among, any_answer, fingerprint
-from wavetally.functions.sql import Sql, one_of, over, text_array
+from wavetally.functions.sql import Sql, one_of, over
 from wavetally.operators.frames import constant_table, project, summarize
-from wavetally.operators.reshape import unpack
 from wavetally.sources.tables import load_waves
-from wavetally.waves import Wave, Waves
+from wavetally.waves import Cell, Wave, Waves, group_cells
 
 # Copies of one form are grouped within blocks of this many respondents before they are merged.
 COPY_BLOCK_SIZE = 1_000_000
@@ -18,12 +20,13 @@ COPY_BLOCK_SIZE = 1_000_000
 def count_lost_cells(waves: Waves) -> DataFrame:
     """Count the filled cells that are read as missing, and the respondents this silences."""
     tokens = waves.settings.missing_tokens
-    cells = project(waves.question_cells(), "*", "posexplode_outer(cells) AS (slot, token)")
+    literal_waves = replace(waves, settings=replace(waves.settings, missing_tokens=()))
     lost = project(
-        cells.where(one_of("token", tokens)),
+        literal_waves.melt_in_context().where(one_of("response", tokens)),
         "*",
-        is_first="array_position(cells, token) = slot + 1",
-        is_silent=f"size({answers_among('cells', tokens)}) = 0",
+        token="response",
+        is_first="array_position(siblings, response) = sibling_no",
+        is_silent=f"size({answers_among('siblings', tokens)}) = 0",
     )
     return summarize(
         lost,
@@ -34,9 +37,8 @@ def count_lost_cells(waves: Waves) -> DataFrame:
     )
 
 
-def _questions(waves: Waves, wave: Wave) -> dict[str, list[Sql]]:
-    durations = waves.settings.duration_codes
-    return {code: cells for code, cells in wave.cells_by_code.items() if code not in durations}
+def _question_cells(waves: Waves, wave: Wave) -> list[Cell]:
+    return [cell for cell in wave.cells if cell.question not in waves.settings.duration_codes]
 
 
 def find_copies(waves: Waves) -> DataFrame:
@@ -48,7 +50,7 @@ def find_copies(waves: Waves) -> DataFrame:
     tokens = waves.settings.missing_tokens
 
     def digest(wave: Wave) -> Sql:
-        answers = [cell for cells in _questions(waves, wave).values() for cell in cells]
+        answers = [cell.sql for cell in _question_cells(waves, wave)]
         whole_row = fingerprint([cell.sql for cell in wave.cells], tokens)
         return f"if({any_answer(answers, tokens)}, {whole_row}, NULL)"
 
@@ -76,50 +78,35 @@ def find_copies(waves: Waves) -> DataFrame:
 
 def response_funnel(waves: Waves) -> DataFrame:
     """Count per question who answered it, who got as far as it and who stopped there."""
-    tokens = waves.settings.missing_tokens
-
-    def ticks(wave: Wave) -> Sql:
-        arrays = map(text_array, _questions(waves, wave).values())
-        sizes = ", ".join(f"size({answers_among(cells, tokens)})" for cells in arrays)
-        return f"CAST(array({sizes}) AS ARRAY<INT>)"
-
-    progress = project(
-        waves.stack(ticks=ticks),
-        "*",
-        last_slot="array_max(transform(ticks, (given, slot) -> if(given > 0, slot, -1)))",
-    )
+    keys = ["surveyed_in", "question_index"]
     counts = summarize(
-        unpack(progress, "ticks", "given", keep="slot <= last_slot"),
-        ["surveyed_in", "slot"],
-        answered="count_if(given > 0)",
-        given="sum(given)",
-        stopped="count_if(slot = last_slot)",
-        reached="count(*)",
+        waves.melt_in_context(partial(_question_cells, waves)),
+        keys,
+        ticks="count(*)",
+        answered="count_if(sibling_no = 1)",
+        stopped="count_if(is_final)",
     )
     questions = constant_table(
         waves.spark,
         [
-            (wave.year, slot, code, wave.extent.size)
+            (wave.year, code, number, wave.extent.size)
             for wave in waves
-            for slot, code in enumerate(_questions(waves, wave))
+            for number, code in enumerate(group_cells(_question_cells(waves, wave)), 1)
         ],
         surveyed_in="int",
-        slot="int",
         question_index="string",
+        question_no="int",
         base="bigint",
     )
     one_row_per_question = F.broadcast(counts)
     return project(
-        questions.join(one_row_per_question, ["surveyed_in", "slot"], "left"),
-        "surveyed_in",
-        "question_index",
-        question_no="slot + 1",
-        base="base",
+        questions.join(one_row_per_question, keys, "left"),
+        *questions.columns,
         answered_count="coalesce(answered, 0)",
-        response_rate="try_divide(answered_count, base)",
-        mean_ticks="try_divide(given, answered)",
+        response_rate="try_divide(coalesce(answered, 0), base)",
+        mean_ticks="ticks / answered",
         stopped_count="coalesce(stopped, 0)",
-        reached_count="coalesce(reached, 0)",
+        reached_count=f"coalesce(sum(stopped) {over(['surveyed_in'], 'question_no DESC')}, 0)",
     )
 
 

@@ -1,37 +1,36 @@
 """What each wave asked: its columns, its questions, and those that recur in other waves."""
 
-from collections.abc import Sequence
+from collections.abc import Callable, Iterable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wavetally.functions.labels import question_wording
-from wavetally.functions.sql import replaced, switch
+from wavetally.functions.sql import Sql, constant_array, replaced, switch
 from wavetally.operators.frames import project, union_all
-from wavetally.operators.reshape import by_wave_and_slot, pivot_values
+from wavetally.operators.reshape import pivot_values
 from wavetally.rules import CODE_PREFIX, Crosswalk
 from wavetally.sources.tables import load_crosswalk, load_waves
-from wavetally.waves import Waves, question_type
+from wavetally.waves import Wave, Waves, question_type
 
 CATALOG_COLUMNS = ("surveyed_in", "question_index", "question_type", "question_description")
 
 
 def describe_columns(waves: Waves) -> DataFrame:
     """Give one row per answer column, with the code, type and wording of its question."""
-    texts = union_all(
-        project(wave.texts, "*", surveyed_in=str(wave.year), slot="column_no - 1") for wave in waves
-    )
-    names = {wave.year: wave.headers for wave in waves}
-    codes = {wave.year: [cell.question for cell in wave.cells] for wave in waves}
-    types = {wave.year: [question_type(name) for name in wave.headers] for wave in waves}
+
+    def of_column(labels: Callable[[Wave], Iterable[str]]) -> Sql:
+        arrays = {wave.year: f"{constant_array(labels(wave))}[column_no - 1]" for wave in waves}
+        return switch("surveyed_in", arrays)
+
     return project(
-        texts,
+        union_all(project(wave.texts, "*", surveyed_in=str(wave.year)) for wave in waves),
         "surveyed_in",
         "column_no",
-        column_name=by_wave_and_slot(names),
+        column_name=of_column(lambda wave: wave.headers),
         header_text="coalesce(header_text, '')",
-        question_index=by_wave_and_slot(codes),
-        question_type=by_wave_and_slot(types),
+        question_index=of_column(lambda wave: [cell.question for cell in wave.cells]),
+        question_type=of_column(lambda wave: map(question_type, wave.headers)),
         question_description=question_wording("coalesce(header_text, '')"),
     )
 

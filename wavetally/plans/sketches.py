@@ -2,10 +2,8 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from wavetally.functions.cells import answers_among
-from wavetally.functions.sql import literal
+from wavetally.functions.sql import Sql, literal
 from wavetally.operators.frames import project, summarize
-from wavetally.operators.reshape import unpack
 from wavetally.sources.tables import load_study, load_waves
 from wavetally.study import Form, Study
 from wavetally.waves import Waves
@@ -42,23 +40,23 @@ def duration_quantiles(study: Study) -> DataFrame:
 
 def distinct_counts(waves: Waves) -> DataFrame:
     """Estimate the number of different responses and selections per wave and question."""
-    given = project(
-        waves.question_cells(),
+
+    def estimate(hashed: Sql) -> Sql:
+        return f"hll_sketch_estimate(hll_sketch_agg({hashed}, {DISTINCT_SKETCH_BITS}))"
+
+    hashes = project(
+        waves.melt_in_context(),
         "question_index",
         responded_in="surveyed_in",
-        given=answers_among("cells", waves.settings.missing_tokens),
-        selection="xxhash64(sort_array(array_distinct(given)))",
+        response="xxhash64(response)",
+        selection="if(sibling_no = 1, xxhash64(sort_array(array_distinct(siblings))), NULL)",
     )
-
-    def estimate(value: str) -> str:
-        return f"hll_sketch_estimate(hll_sketch_agg({value}, {DISTINCT_SKETCH_BITS}))"
-
     return summarize(
-        unpack(given, "given", "response", keep="response IS NOT NULL"),
+        hashes,
         ["responded_in", "question_index"],
         answer_count="count(*)",
-        distinct_responses=estimate("xxhash64(response)"),
-        distinct_selections=estimate("if(slot = 0, selection, NULL)"),
+        distinct_responses=estimate("response"),
+        distinct_selections=estimate("selection"),
     )
 
 

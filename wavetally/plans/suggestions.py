@@ -62,10 +62,10 @@ def match_codes(
     wordings = _similarity(
         _equal_weights(new_questions, ["question_index AS code", "question_description"], words),
         _equal_weights(
-            known_questions, ["question_index AS question", "question_description AS earlier"], words
+            known_questions, ["question_index AS question", "question_description AS known"], words
         ),
         on=[],
-        by=["code", "question", "question_description", "earlier"],
+        by=["code", "question", "question_description", "known"],
     )
 
     def distribution(labels: DataFrame, name: str) -> DataFrame:

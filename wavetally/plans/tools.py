@@ -2,14 +2,12 @@
 
 from collections.abc import Sequence
 from fractions import Fraction
-from math import ceil
 
-from pyspark.ml.fpm import FPGrowth
 from pyspark.sql import DataFrame, SparkSession
 
-from wavetally.folders import stage
 from wavetally.functions.sql import Sql, over
 from wavetally.operators.frames import project, summarize
+from wavetally.operators.itemsets import frequent_itemsets
 from wavetally.sources.tables import load_study
 from wavetally.study import Form
 
@@ -58,26 +56,6 @@ def pair_lift(stacks: DataFrame, keys: Sequence[str]) -> DataFrame:
     ).drop("stack_count")
 
 
-def frequent_sets(stacks: DataFrame, min_support: Fraction = MIN_SUPPORT) -> DataFrame:
-    """Find all sets of tools that at least ``min_support`` of the non-empty stacks contain."""
-    baskets = stage(stacks.select("stack")).where("size(stack) > 0")
-    total = max(baskets.count(), 1)
-    # Half a stack of slack keeps floating point from moving the whole-number threshold.
-    threshold = (ceil(min_support * total) - 0.5) / total
-    miner = FPGrowth(
-        itemsCol="stack",
-        minSupport=threshold,
-        numPartitions=stacks.sparkSession.sparkContext.defaultParallelism,
-    )
-    return project(
-        miner.fit(baskets).freqItemsets,
-        tools="sort_array(items)",
-        set_size="size(items)",
-        respondent_count="freq",
-        support=f"freq / {total}L",
-    )
-
-
 def tool_pair_lift(spark: SparkSession, data_dir: str) -> DataFrame:
     """Lift and Jaccard similarity of every two tools that are used together, per wave."""
     return pair_lift(load_study(spark, data_dir).sheet(stack=tool_stack), ["surveyed_in"])
@@ -85,4 +63,5 @@ def tool_pair_lift(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def frequent_tool_sets(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every combination of tools that at least 2% of the tool users have."""
-    return frequent_sets(load_study(spark, data_dir).sheet(stack=tool_stack))
+    stacks = load_study(spark, data_dir).sheet(stack=tool_stack)
+    return frequent_itemsets(stacks, "stack", MIN_SUPPORT).withColumnRenamed("items", "tools")

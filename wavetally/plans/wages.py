@@ -43,9 +43,8 @@ def wages_by_country(wages: DataFrame, years: Sequence[int] = REPORTED_YEARS) ->
     """
     columns = {f"wage_{year}": year for year in years}
     keys = ["country", "currency_unit"]
-    yearly = pivot_values(
-        wages.repartition("country"), keys, "obs_year", "obs_value", columns | {BASE_WAGE: BASE_YEAR}
-    )
+    needed = columns | {BASE_WAGE: BASE_YEAR}
+    yearly = pivot_values(wages.repartition("country"), keys, "obs_year", "obs_value", needed)
     chosen = first_per_key(yearly, ["country"], f"{BASE_WAGE} IS NULL, currency_unit NULLS LAST")
     return chosen.select(*keys, *columns)
 

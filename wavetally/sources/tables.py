@@ -101,6 +101,8 @@ def load_study_and_economy(
 ) -> tuple[Study, Economy]:
     """Load everything that the salary analyses need."""
     study, economy = in_parallel(
-        spark, partial(load_study, spark, data_dir, settings), partial(load_economy, spark, data_dir)
+        spark,
+        partial(load_study, spark, data_dir, settings),
+        partial(load_economy, spark, data_dir),
     )
     return study, economy

@@ -18,7 +18,7 @@ from wavetally.operators.frames import project
 from wavetally.operators.reshape import unpack
 from wavetally.rules import Crosswalk, Recodes
 from wavetally.settings import Promotion, Settings
-from wavetally.waves import Cell, Step, Wave, Waves, group_cells
+from wavetally.waves import Cell, Step, Wave, WaveField, Waves, group_cells
 
 
 def _promote(cells: Sequence[Cell], promotion: Promotion) -> Iterator[Cell]:
@@ -73,7 +73,9 @@ class Form:
 
     def selection(self, question: str) -> Sql:
         """The distinct cleaned answers to a question, as a sorted array."""
-        return f"sort_array(array_distinct({self._cleaned(question)}))"
+        cleaned = self._cleaned(question)
+        has_several_cells = len(self._by_question.get(question, [])) > 1
+        return f"sort_array(array_distinct({cleaned}))" if has_several_cells else cleaned
 
     def tagged_answers(self, questions: Sequence[str]) -> Sql:
         """The distinct answers to several questions, as a sorted array of ``question=answer``."""
@@ -123,8 +125,8 @@ class Study:
 
     def _wave_fields(
         self, questions: Sequence[str], fields: dict[str, Field]
-    ) -> dict[str, Callable[[Wave], Sql]]:
-        def bind(field: Field) -> Callable[[Wave], Sql]:
+    ) -> dict[str, WaveField]:
+        def bind(field: Field) -> WaveField:
             return lambda wave: field(self._forms[wave.year])
 
         answers = {name: partial(Form.answer, question=name) for name in questions}

@@ -7,11 +7,10 @@ from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
 
-from wavetally.functions.cells import is_answer
-from wavetally.functions.sql import Sql, quoted, switch, text_array
+from wavetally.functions.cells import pack_answers
+from wavetally.functions.sql import Sql, constant_array, quoted, switch, text_array
 from wavetally.operators.frames import project, union_all
 from wavetally.operators.numbering import Extent, Numbering, plan_numbering
-from wavetally.operators.reshape import by_wave_and_slot, unpack
 from wavetally.settings import DEFAULT_SETTINGS, Settings
 
 SINGLE_CHOICE = "Single Choice"
@@ -86,6 +85,10 @@ class Wave:
         return group_cells(self.cells)
 
 
+WaveField = Callable[[Wave], Sql]
+Cells = Callable[[Wave], Sequence[Cell]]
+
+
 def group_cells(cells: Sequence[Cell]) -> dict[str, list[Sql]]:
     """Gather the expressions of each question, keeping their order."""
     grouped: dict[str, list[Sql]] = {}
@@ -118,7 +121,7 @@ class Waves:
         """Narrow the collection to one wave."""
         return replace(self, members=[wave for wave in self if wave.year == year])
 
-    def stack(self, **fields: Callable[[Wave], Sql]) -> DataFrame:
+    def stack(self, **fields: WaveField) -> DataFrame:
         """Give one row per respondent: ``surveyed_in``, ``file_pos`` and the named fields.
 
         A field is written anew for each wave's layout, and only the columns it names are read.
@@ -150,29 +153,51 @@ class Waves:
 
     def melt(
         self,
-        cells: Callable[[Wave], Sequence[Cell]] = lambda wave: wave.cells,
+        cells: Cells = lambda wave: wave.cells,
         prepare: Step = lambda rows: rows,
-        **fields: Callable[[Wave], Sql],
+        only_if: WaveField = lambda wave: "true",
+        **fields: WaveField,
     ) -> DataFrame:
         """Give one row per answered cell: the stack with ``question_index`` and ``response``.
 
         ``prepare`` runs while there is still one row per respondent, which is the cheap
-        moment to number, filter or join them.
+        moment to number, filter or join them. Respondents who fail ``only_if`` are present
+        at that moment, but carry no answers through it.
         """
-        chosen = {wave.year: cells(wave) for wave in self}
-        packed = self.stack(
-            **fields, cells=lambda wave: text_array([cell.sql for cell in chosen[wave.year]])
-        )
-        answered = is_answer("response", self.settings.missing_tokens)
-        answers = unpack(prepare(packed), "cells", "response", keep=answered)
-        questions = {year: [cell.question for cell in chosen[year]] for year in chosen}
-        return project(answers, "*", question_index=by_wave_and_slot(questions)).drop("slot")
-
-    def question_cells(self) -> DataFrame:
-        """Give one row per respondent and question, with its raw ``cells`` as an array."""
-        packed = self.stack(
-            questions=lambda wave: text_array(list(map(text_array, wave.cells_by_code.values())))
+        return self._unpacked(cells, prepare, only_if, fields).drop("packed", "slot", "tag")
+
+    def melt_in_context(self, cells: Cells = lambda wave: wave.cells) -> DataFrame:
+        """Melt the waves, and tell each answer's place among those of the same respondent.
+
+        ``siblings`` are all their answers to the question, ``sibling_no`` is this one's place
+        among those from 1, and ``is_final`` marks the last answer to their last question.
+        """
+        start = "int(array_position(packed.tags, tag))"
+        length = "size(packed.tags) - size(array_remove(packed.tags, tag))"
+        return project(
+            self._unpacked(cells, lambda rows: rows, lambda wave: "true", {}),
+            "surveyed_in",
+            "question_index",
+            "response",
+            siblings=f"slice(packed.responses, {start}, {length})",
+            sibling_no=f"slot + 2 - {start}",
+            is_final="slot + 1 = size(packed.tags)",
         )
-        codes = by_wave_and_slot({wave.year: list(wave.cells_by_code) for wave in self})
-        questions = unpack(packed, "questions", "cells", keep="cells IS NOT NULL")
-        return project(questions, "surveyed_in", "cells", question_index=codes)
+
+    def _unpacked(
+        self, cells: Cells, prepare: Step, only_if: WaveField, fields: dict[str, WaveField]
+    ) -> DataFrame:
+        grouped = {wave.year: group_cells(cells(wave)) for wave in self}
+        questions = sorted(set().union(*grouped.values()))
+
+        def packed(wave: Wave) -> Sql:
+            by_question = grouped[wave.year].items()
+            tags = [questions.index(question) for question, group in by_question for _ in group]
+            ordered = [cell for _, group in by_question for cell in group]
+            answers = pack_answers(ordered, tags, self.settings.missing_tokens)
+            return f"if({only_if(wave)}, {answers}, NULL)"
+
+        rows = prepare(self.stack(**fields, packed=packed))
+        answers = project(rows, "*", "posexplode(packed.responses) AS (slot, response)")
+        question = f"{constant_array(questions)}[tag]"
+        return project(answers, "*", tag="packed.tags[slot]", question_index=question)
