@@ -7,10 +7,10 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import SparkSession
 
 from wavetally import queries
-from wavetally.folders import save
 from wavetally.marts import basic, harmonized, reports, trends
 from wavetally.plans.answers import Segment
-from wavetally.presets import DATA_SCIENCE_RULES
+from wavetally.plans.cohort import DEFAULT_STYLE
+from wavetally.presets import DATA_SCIENCE_RULES, DATA_SCIENCE_STYLE
 from wavetally.session import create_session
 from wavetally.sources.tables import load_rules
 
@@ -41,14 +41,15 @@ def _harmonized_mart(spark: SparkSession, args: argparse.Namespace) -> None:
 
 def _reports(spark: SparkSession, args: argparse.Namespace) -> None:
     """Write the data of all reports from a harmonized mart, and print control totals."""
-    reports.write_reports(spark, args.mart_dir, args.output_dir).show(truncate=False)
+    style = DATA_SCIENCE_STYLE if args.preset else DEFAULT_STYLE
+    reports.write_reports(spark, args.mart_dir, args.output_dir, style).show(truncate=False)
 
 
 def _query(spark: SparkSession, args: argparse.Namespace) -> None:
     """Run one query over a folder of Parquet tables."""
     result = getattr(queries, args.name)(spark, args.data_dir)
     if args.output:
-        save(result, args.output)
+        result.write.parquet(args.output)
     else:
         result.show()
 
@@ -72,11 +73,12 @@ def _parser() -> argparse.ArgumentParser:
     command = add("harmonized-mart", _harmonized_mart, "input_dir", "mart_dir")
     command.add_argument("--rules", help="folder of rule tables to use instead of the preset")
     command.add_argument("--resume", action="store_true", help="finish an interrupted build")
-    add("reports", _reports, "mart_dir", "output_dir")
+    command = add("reports", _reports, "mart_dir", "output_dir")
+    command.add_argument("--preset", action="store_true", help="use the preset's report style")
     command = add("query", _query)
     command.add_argument("name", choices=queries.__all__, metavar="name", help="%(choices)s")
     command.add_argument("data_dir")
-    command.add_argument("--output", help="write Parquet here instead of printing a few rows")
+    command.add_argument("--output", help="new folder for the result; else a few rows are printed")
     return parser
 
 

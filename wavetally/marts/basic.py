@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from wavetally.folders import scratch_folder, work_folder
 from wavetally.marts.store import TableStore
 from wavetally.operators.frames import project, summarize
+from wavetally.operators.numbering import count_ids
 from wavetally.parallel import in_parallel
 from wavetally.plans.answers import Segment, long_answers, segment_answers
 from wavetally.plans.questions import list_questions
@@ -127,12 +128,9 @@ def load_export(
 
 def load_totals(responses: DataFrame) -> DataFrame:
     """Give control totals per wave and question, to reconcile a mart with its deliveries."""
-    return summarize(
-        responses,
-        ["responded_in", "question_index"],
-        answer_count="count(*)",
-        respondent_count="count(DISTINCT respondent_id)",
-        last_respondent_id="max(respondent_id)",
+    totals = count_ids(responses, ["responded_in", "question_index"], "respondent_id")
+    return totals.withColumnsRenamed(
+        {"row_count": "answer_count", "id_count": "respondent_count", "last": "last_respondent_id"}
     )
 
 

@@ -10,7 +10,6 @@ from pyspark.sql import functions as F
 from wavetally.folders import stage
 from wavetally.functions.sql import Sql, bisect, constant_array, over, switch
 from wavetally.operators.frames import project, summarize
-from wavetally.operators.joins import fetch_if_small
 
 ROWS_PER_RANGE = 1_000_000
 RANGES_PER_CORE = 4
@@ -125,9 +124,30 @@ def number_in_order(rows: DataFrame, order: Sequence[Sql], name: str) -> DataFra
 
     One window does it for a table of measured small size, a distributed sort for any other.
     """
-    small = fetch_if_small(rows)
-    if small is not None:
-        return project(small, "*", **{name: f"bigint(row_number() {over([], ', '.join(order))})"})
-    ordered = rows.orderBy(*map(F.expr, order)).withColumn(name, F.monotonically_increasing_id())
+    stored = stage(rows)
+    if stored.count() <= ROWS_PER_RANGE:
+        return project(stored, "*", **{name: f"bigint(row_number() {over([], ', '.join(order))})"})
+    ordered = stored.orderBy(*map(F.expr, order)).withColumn(name, F.monotonically_increasing_id())
     numbered, _ = close_gaps(stage(ordered), name)
     return numbered
+
+
+def count_ids(rows: DataFrame, keys: Sequence[str], column: str) -> DataFrame:
+    """Give each group's ``row_count``, its exact ``id_count`` and its ``last`` id.
+
+    Ids lie close together, so 64 of them are shuffled as one bit mask.
+    """
+    masks = summarize(
+        project(rows, *keys, column, word=f"shiftright({column}, 6)"),
+        [*keys, "word"],
+        size="count(*)",
+        mask=f"bit_or(shiftleft(1L, int({column} & 63)))",
+        last=f"max({column})",
+    )
+    return summarize(
+        masks,
+        keys,
+        row_count="coalesce(sum(size), 0)",
+        id_count="coalesce(sum(bit_count(mask)), 0)",
+        last="max(last)",
+    )

@@ -33,16 +33,20 @@ def co_occurrence(stacks: DataFrame, keys: Sequence[str]) -> DataFrame:
     counts = summarize(
         pairs, [*keys, "tool_a", "tool_b"], both_count="count(*)", leads="count_if(slot_b = 0)"
     )
-    users = "max(if(tool_a = tool_b, both_count, NULL))"
+    among_single_tools = over([*keys, "nullif(tool_a, tool_b)"])
+
+    def of_tool(measure: Sql, tool: str) -> Sql:
+        return f"max(if(tool_a = tool_b, {measure}, NULL)) {over([*keys, tool])}"
+
     return project(
-        counts,
+        project(counts, "*", stacks=f"sum(leads) {among_single_tools}"),
         *keys,
         "tool_a",
         "tool_b",
         "both_count",
-        stack_count=f"sum(leads) {over(keys)}",
-        count_a=f"{users} {over([*keys, 'tool_a'])}",
-        count_b=f"{users} {over([*keys, 'tool_b'])}",
+        stack_count=of_tool("stacks", "tool_a"),
+        count_a=of_tool("both_count", "tool_a"),
+        count_b=of_tool("both_count", "tool_b"),
     )
 
 

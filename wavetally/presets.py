@@ -5,6 +5,7 @@ The command line uses them when it is given no rule tables.
 
 from collections.abc import Sequence
 
+from wavetally.plans.cohort import ReportStyle
 from wavetally.rules import CountryFixes, Recodes, Rules
 
 # Answers that were renamed or shortened between waves, by canonical question.
@@ -195,3 +196,20 @@ DATA_SCIENCE_RULES = Rules(
     country_fixes=COUNTRY_FIXES,
     usd_rates={currency: 1 / units for currency, units in UNITS_PER_USD.items()} | USD_PER_UNIT,
 )
+
+# The report categories of two questions in this questionnaire's own crosswalk (work and
+# resources), and two respellings that keep short labels apart on a chart axis.
+DATA_SCIENCE_STYLE = ReportStyle(
+    category_moves={
+        "industry": "職業與工作相關分析",
+        "first_started_helpful": "外部資源與趨勢追蹤",
+    },
+    relabels={
+        "Visual Studio": "Visual\N{IDEOGRAPHIC SPACE}Studio",
+        "Build and/or run the data infrastructure that my business uses for storing, analyzing, "
+        "and operationalizing data": (
+            "Build or/and run the data infrastructure that my business uses for storing, "
+            "analyzing, and operationalizing data"
+        ),
+    },
+)

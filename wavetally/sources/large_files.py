@@ -1,0 +1,86 @@
+"""Cutting of very large CSV files into records, with many tasks per file.
+
+Spark's CSV reader gives a whole file to one task if fields may hold line breaks. Here files
+are read as plain lines, in splits. A line begins a record if an even number of quotes comes
+before it, so one count of quotes per split tells every split where its records begin. This
+holds for any file that uses quotes only in quoted fields.
+"""
+
+from pyspark.sql import DataFrame, SparkSession
+
+from wavetally.errors import InputError
+from wavetally.folders import child, save
+from wavetally.functions.sql import Sql, over
+from wavetally.operators.frames import project, summarize
+from wavetally.operators.joins import as_dimension
+from wavetally.operators.numbering import RUN_BITS
+
+_SPLIT = ["file_name", "split_start"]
+
+
+def _glued(order: Sql) -> Sql:
+    return rf"array_join(sort_array(collect_list(struct({order}, text))).text, '\n')"
+
+
+def split_records(spark: SparkSession, path: str, work_dir: str) -> DataFrame:
+    """Give the ``file_pos`` and ``record_text`` of all records, and which one ``opens_file``.
+
+    Positions ascend through the files in name order, consecutively within a split. Blank
+    lines are skipped. The result is read from ``work_dir``.
+    """
+    lines = project(
+        spark.read.text(path, lineSep="\n"),
+        file_name="_metadata.file_name",
+        split_start="_metadata.file_block_start",
+        serial="monotonically_increasing_id()",
+        text="value",
+        quotes="""octet_length(value) - octet_length(replace(value, '"', ''))""",
+    )
+    pieces = save(_pieces(lines), child(work_dir, "pieces"))
+    whole, cut = pieces.where("begins AND ends"), pieces.where("NOT (begins AND ends)")
+
+    # At most two pieces per split are parts of a record that crosses into the next split.
+    first_piece = f"max(if(begins, file_pos, NULL)) {over(['file_name'], 'file_pos')}"
+    mended = summarize(
+        project(cut, "*", record_pos=first_piece),
+        ["record_pos"],
+        text=_glued("file_pos"),
+        opens_file="bool_or(opens_file)",
+        ends="bool_or(ends)",
+    ).withColumnRenamed("record_pos", "file_pos")
+    if not mended.where("NOT ends").isEmpty():
+        raise InputError(f"a file of {path} ends inside a quoted field, or has a stray quote")
+    return project(
+        whole.unionByName(mended, allowMissingColumns=True),
+        "file_pos",
+        r"if(endswith(text, '\r'), left(text, length(text) - 1), text) AS record_text",
+        "opens_file",
+    )
+
+
+def _pieces(lines: DataFrame) -> DataFrame:
+    """Join the lines of each record as far as they lie in one split."""
+    splits = project(
+        summarize(lines, _SPLIT, quotes="sum(quotes)"),
+        *_SPLIT,
+        split_no=f"bigint(row_number() {over([], ', '.join(_SPLIT))})",
+        earlier_quotes=f"sum(quotes) {over(['file_name'], 'split_start')} - quotes",
+    )
+    in_split = over(["split_no"], "serial")
+    counted = project(
+        lines.join(as_dimension(splits), _SPLIT, "left"),
+        "*",
+        line_no=f"row_number() {in_split}",
+        quotes_so_far=f"earlier_quotes + sum(quotes) {in_split}",
+    )
+    first_line = f"max(if((quotes_so_far - quotes) % 2 = 0, line_no, 0)) {in_split}"
+    pieces = summarize(
+        project(counted, "*", first_line=first_line),
+        ["split_no", *_SPLIT, "first_line"],
+        text=_glued("line_no"),
+        opens_file="split_start = 0 AND first_line = 1",
+        begins="first_line > 0",
+        ends="max(quotes_so_far) % 2 = 0",
+    ).where(r"NOT (begins AND text IN ('', '\r'))")
+    piece_no = f"row_number() {over(['split_no'], 'first_line')}"
+    return project(pieces, "*", file_pos=f"shiftleft(split_no, {RUN_BITS}) + {piece_no}")
