@@ -67,6 +67,11 @@ def assert_same_rows(table: DataFrame, expected: Iterable[dict]) -> None:
     assert len(actual) == len(wanted), f"got {len(actual)} rows, expected {len(wanted)}"
 
 
+def physical_plan(table: DataFrame) -> str:
+    """Give the plan that Spark runs for a result."""
+    return table._jdf.queryExecution().executedPlan().toString()
+
+
 def file_stamps(folder: Path) -> dict[Path, int]:
     """Record when each file below a folder was written, to show later that it is untouched."""
     return {file: file.stat().st_mtime_ns for file in folder.rglob("*") if file.is_file()}

@@ -7,7 +7,7 @@ import pytest
 
 from tests.support import assert_same_rows, expected_for, tuples_of
 from wavetally import queries
-from wavetally.operators import itemsets
+from wavetally.operators import itemsets, raking
 from wavetally.operators.frames import constant_table
 from wavetally.plans.tools import MIN_SUPPORT
 from wavetally.plans.weighting import attach_weights, fit_weights
@@ -45,7 +45,8 @@ def test_raking_weights(spark, data_dir):
 
 
 @pytest.mark.usefixtures("nothing_is_small")
-def test_raking_a_cell_table_that_is_too_large_for_one_task(spark, awkward_dir):
+def test_raking_a_cell_table_that_is_too_large_for_one_task(spark, awkward_dir, monkeypatch):
+    monkeypatch.setattr(raking, "MAX_CELLS_PER_TASK", 0)
     profiles = queries.respondent_profile(spark, awkward_dir)
     weighted = attach_weights(profiles, fit_weights(profiles, sweeps=2)).select("id", "weight")
     wanted = rake_by_hand(expected_for(awkward_dir).rows("respondent_profile"), sweeps=2)

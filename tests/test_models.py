@@ -18,7 +18,10 @@ from wavetally.models.salary import estimate_salaries
 from wavetally.models.titles import predict_titles
 from wavetally.operators.frames import constant_table
 from wavetally.plans.suggestions import suggest_rules
+from wavetally.rules import Crosswalk, CrosswalkEntry, Recodes
 from wavetally.sources.tables import load_study
+from wavetally.study import Study
+from wavetally.waves import Wave, Waves
 
 
 def stacks_in(data_dir):
@@ -187,6 +190,33 @@ def test_a_withheld_crosswalk_and_its_recodes_are_recovered(spark, medium_dir):
         entry.codes[2022]: entry.name for entry in recurring
     }
     assert {row.status for row in entries} == {"new"}
+    assert all(0 < row.score <= 1 for row in proposals)
+
+    needed = expected_for(medium_dir).rows("recode_audit", rest="WHERE hits_2022 > 0")
+    statuses = Counter(row.status for row in proposals if row.kind == "recode")
+    assert statuses["listed"] >= 0.75 * len(needed)
+    assert statuses["conflict"] <= 0.05 * len(needed)
+
+
+def test_a_reworded_question_and_renamed_answers_are_matched(spark):
+    def wave(year, texts, *forms):
+        rows = [(position, *row) for position, row in enumerate([texts, *forms])]
+        table = constant_table(spark, rows, file_pos="bigint", q1="string", q2="string")
+        return Wave.from_table(year, table)
+
+    editors = [("Quill", "Yes"), ("Slate", None), ("Notebook Classic", "No")]
+    renamed = [("Yes", " quill"), (None, "Slate"), ("N/A", "Notebook Classic (web)"), (None, "Zed")]
+    waves = [
+        wave(2020, ("Which editor do you use?", "May we write to you?"), *editors),
+        wave(2021, (None, "Which editor do you use most often?"), *renamed),
+    ]
+    crosswalk = Crosswalk([CrosswalkEntry("editor", "tools", "Editor", "S", {2020: "Q1"})], None)
+    proposals = suggest_rules(Study(Waves(waves), crosswalk, Recodes()), 2021)
+    assert tuples_of(proposals.select("kind", "source", "proposal")) == [
+        ("crosswalk", "Q2", "editor"),
+        ("recode", " quill", "Quill"),
+        ("recode", "Notebook Classic (web)", "Notebook Classic"),
+    ]
 
 
 def test_rules_cannot_be_proposed_for_the_first_wave(spark, awkward_dir):

@@ -5,7 +5,7 @@ import random
 import numpy as np
 import pytest
 
-from tests.support import tuples_of
+from tests.support import physical_plan, tuples_of
 from wavetally.errors import InputError
 from wavetally.operators import joins
 from wavetally.operators.frames import constant_table, project
@@ -16,10 +16,6 @@ from wavetally.operators.ranking import top_with_remainder
 from wavetally.operators.reshape import column_names, multi_hot, pivot_keys
 
 
-def physical_plan(table):
-    return table._jdf.queryExecution().executedPlan().toString()
-
-
 def numbering_of(spark, positions):
     shuffled = random.Random(0).sample(positions, len(positions))
     table = constant_table(spark, [(1, at) for at in shuffled], wave="int", file_pos="bigint")

@@ -16,7 +16,7 @@ MAX_BROADCAST_ROWS = 50_000
 MAX_BROADCAST_BYTES = 16 * 1024 * 1024
 
 
-def fetch_if_small(table: DataFrame) -> DataFrame | None:
+def _fetch_if_small(table: DataFrame) -> DataFrame | None:
     """Compute a table into memory if it is within the broadcast limits; else give ``None``."""
     head = table.limit(MAX_BROADCAST_ROWS + 1).toArrow()
     if head.num_rows > MAX_BROADCAST_ROWS or head.nbytes > MAX_BROADCAST_BYTES:
@@ -26,7 +26,7 @@ def fetch_if_small(table: DataFrame) -> DataFrame | None:
 
 def compute_once(table: DataFrame) -> DataFrame:
     """Materialize a summary that several branches of a plan read, in memory if it is small."""
-    small = fetch_if_small(table)
+    small = _fetch_if_small(table)
     return stage(table) if small is None else small
 
 
@@ -36,7 +36,7 @@ def as_dimension(table: DataFrame) -> DataFrame:
     A small table is broadcast. A larger one is staged and merge-joined: with a plain scan
     on this side, adaptive execution can split the partitions of a hot key on the other.
     """
-    small = fetch_if_small(table)
+    small = _fetch_if_small(table)
     return stage(table).hint("merge") if small is None else F.broadcast(small)
 
 

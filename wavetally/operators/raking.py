@@ -15,7 +15,9 @@ from pyspark.sql import functions as F
 
 from wavetally.folders import child, save, scratch_folder, stage
 from wavetally.operators.frames import project, summarize
-from wavetally.operators.joins import as_dimension, fetch_if_small
+from wavetally.operators.joins import as_dimension
+
+MAX_CELLS_PER_TASK = 500_000
 
 
 def rake(cells: DataFrame, group: str, traits: Sequence[str], sweeps: int) -> DataFrame:
@@ -24,12 +26,9 @@ def rake(cells: DataFrame, group: str, traits: Sequence[str], sweeps: int) -> Da
     A cell table of measured small size is fitted with one task per group. A larger one is
     fitted with one distributed aggregation per step.
     """
-    small = fetch_if_small(cells)
-    if small is None:
-        fitted = _rake_by_joins(project(cells, "*", weight="1D"), group, traits, sweeps)
-    else:
-        fitted = _rake_per_group(project(small, "*", weight="1D"), group, traits, sweeps)
-    return fitted.select(group, *traits, "weight")
+    stored = stage(project(cells, "*", weight="1D"))
+    fit = _rake_per_group if stored.count() <= MAX_CELLS_PER_TASK else _rake_by_joins
+    return fit(stored, group, traits, sweeps).select(group, *traits, "weight")
 
 
 def _rake_per_group(cells: DataFrame, group: str, traits: Sequence[str], sweeps: int) -> DataFrame:

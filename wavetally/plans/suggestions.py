@@ -58,21 +58,24 @@ def match_codes(
     new_questions: DataFrame, known_questions: DataFrame, new: DataFrame, known: DataFrame
 ) -> DataFrame:
     """Pair each new code with the canonical ``question`` whose best match it is in turn."""
-    words = r"regexp_extract_all(lower(question_description), r'[\p{L}\p{N}]+', 0)"
-    wordings = _similarity(
-        _equal_weights(new_questions, ["question_index AS code", "question_description"], words),
-        _equal_weights(
-            known_questions, ["question_index AS question", "question_description AS known"], words
-        ),
-        on=[],
-        by=["code", "question", "question_description", "known"],
-    )
+
+    def words(questions: DataFrame, name: str) -> DataFrame:
+        text = f"{name}_text"
+        texts = project(questions, f"question_index AS {name}", f"question_description AS {text}")
+        found = rf"regexp_extract_all(lower({text}), r'[\p{{L}}\p{{N}}]+', 0)"
+        return _equal_weights(texts.distinct(), [name, text], found)
 
     def distribution(labels: DataFrame, name: str) -> DataFrame:
         tokens = project(labels, f"question_index AS {name}", "share", token="folded")
         return summarize(tokens, [name, "token"], weight="sum(share)")
 
     pair = ["code", "question"]
+    wordings = _similarity(
+        words(new_questions, "code"),
+        words(known_questions, "question"),
+        on=[],
+        by=[*pair, "code_text", "question_text"],
+    )
     answers = _similarity(distribution(new, "code"), distribution(known, "question"), [], pair)
     evidence = summarize(wordings, pair, score="max(score)").unionByName(answers)
     ranked = project(
