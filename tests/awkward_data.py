@@ -31,7 +31,7 @@ HOSTILE_TEXTS = [
     "\n",
     "\r",
     "\ttab\t",
-    "nul\0byte",
+    "nul\0byte, quoted",
     "\0",
     "#comment",
     "it's ${spark.app.name}",

@@ -51,7 +51,7 @@ def test_positions_without_gaps_are_numbered_without_a_window(spark):
 
 
 def test_a_large_table_is_numbered_without_a_window(spark):
-    size = ROWS_PER_RANGE + 1
+    size = 5 * ROWS_PER_RANGE
     numbered = number_in_order(spark.range(size), ["-id"], "number")
     assert "Window" not in physical_plan(numbered)
     assert numbered.where(f"number = {size} - id").count() == size

@@ -3,6 +3,7 @@
 import csv
 import io
 import re
+from itertools import product
 from pathlib import Path
 
 import pytest
@@ -48,7 +49,8 @@ def ingest(spark, tmp_path, files, headers=None):
 
 @pytest.mark.usefixtures("either_reader")
 def test_every_cell_survives_export_and_ingest(spark, tmp_path):
-    cells = [(text, None, text) for text in HOSTILE_TEXTS] + [(None, None, None)] * 2
+    jumbles = ["".join(chars) for chars in product('",\\\r\n\0 a', repeat=3)]
+    cells = [(text, None, text) for text in HOSTILE_TEXTS + jumbles] + [(None, None, None)] * 2
     rows = [(-3, "First?", None, "Last?")] + [(2**33 * n, *row) for n, row in enumerate(cells)]
     table = constant_table(spark, rows[::-1], file_pos="bigint", a="string", b="string", c="string")
     write_export(table, str(tmp_path / "export"))

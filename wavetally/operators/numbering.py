@@ -11,7 +11,7 @@ from wavetally.folders import stage
 from wavetally.functions.sql import Sql, bisect, constant_array, over, switch
 from wavetally.operators.frames import project, summarize
 
-ROWS_PER_RANGE = 1_000_000
+ROWS_PER_RANGE = 200_000
 RANGES_PER_CORE = 4
 MAX_RANGES = 50_000
 SAMPLES_PER_RANGE = 100

@@ -9,6 +9,7 @@ from collections.abc import Sequence
 from dataclasses import replace
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from wavetally.errors import InputError
 from wavetally.functions.labels import folded
@@ -31,9 +32,9 @@ MIN_OPTION_SHARE = 0.001
 
 def _label_shares(answers: DataFrame) -> DataFrame:
     counts = compute_once(summarize(answers, ["question_index", "response"], answers="count(*)"))
-    totals = summarize(counts, ["question_index"], total="sum(answers)")
+    one_row_per_question = F.broadcast(summarize(counts, ["question_index"], total="sum(answers)"))
     return project(
-        counts.join(totals.hint("broadcast"), "question_index"),
+        counts.join(one_row_per_question, "question_index"),
         "question_index",
         "response",
         folded=folded("response"),
@@ -96,8 +97,8 @@ def match_labels(matches: DataFrame, new: DataFrame, known: DataFrame) -> DataFr
     that the new wave no longer has.
     """
     keys = ["question", "folded"]
-    codes = project(matches, "question", question_index="code")
-    labels = new.join(codes.hint("broadcast"), "question_index")
+    one_row_per_question = F.broadcast(project(matches, "question", question_index="code"))
+    labels = new.join(one_row_per_question, "question_index")
     targets = first_per_key(
         project(known, "folded", "share", question="question_index", proposal="response"),
         keys,

@@ -1,6 +1,8 @@
 """A Spark session with settings that suit the library. Any other session works too."""
 
-from collections.abc import Mapping
+from collections.abc import Iterator, Mapping
+from contextlib import contextmanager
+from threading import RLock
 
 from pyspark.sql import SparkSession
 
@@ -14,8 +16,22 @@ RECOMMENDED_CONF = {
     "spark.ui.enabled": "false",
 }
 
+_conf_lock = RLock()
+
 
 def create_session(name: str = "wavetally", conf: Mapping[str, str] | None = None) -> SparkSession:
     """Get or create a session with the recommended settings, overridden by ``conf``."""
     settings = {**RECOMMENDED_CONF, **(conf or {})}
     return SparkSession.builder.appName(name).config(map=settings).getOrCreate()
+
+
+@contextmanager
+def temporary_conf(spark: SparkSession, key: str, value: str) -> Iterator[None]:
+    """Change a session setting for the length of a block, one thread at a time."""
+    with _conf_lock:
+        before = spark.conf.get(key)
+        spark.conf.set(key, value)
+        try:
+            yield
+        finally:
+            spark.conf.set(key, before)

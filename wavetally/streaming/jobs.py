@@ -16,6 +16,7 @@ from wavetally.operators.frames import project, summarize
 from wavetally.operators.joins import as_dimension
 from wavetally.operators.ranking import top_answers
 from wavetally.plans.enrichment import PAY_QUESTIONS, flag_salaries
+from wavetally.session import temporary_conf
 from wavetally.streaming.sinks import BatchFolders, UpsertTable
 from wavetally.study import Form, Study
 from wavetally.waves import Waves
@@ -46,16 +47,22 @@ class LiveTable(ABC):
     def _writer(self) -> DataStreamWriter:
         """Attach the sink to the stream."""
 
-    def start(self, interval: str = "1 minute") -> StreamingQuery:
-        """Keep the table current in the background."""
-        return self._start(processingTime=interval)
+    def start(self, interval: str = "1 minute", partitions: int | None = None) -> StreamingQuery:
+        """Keep the table current in the background.
 
-    def catch_up(self) -> None:
+        The first start fixes for good how many ``partitions`` hold the stream's state. The
+        default is the session's number of shuffle partitions.
+        """
+        return self._start(partitions, processingTime=interval)
+
+    def catch_up(self, partitions: int | None = None) -> None:
         """Process everything that has arrived so far, then stop."""
-        self._start(availableNow=True).awaitTermination()
+        self._start(partitions, availableNow=True).awaitTermination()
 
-    def _start(self, **trigger: str | bool) -> StreamingQuery:
-        return self._writer().trigger(**trigger).start(checkpointLocation=self.progress_dir)
+    def _start(self, partitions: int | None, **trigger: str | bool) -> StreamingQuery:
+        setting = "spark.sql.shuffle.partitions"
+        with temporary_conf(self.spark, setting, str(partitions or self.spark.conf.get(setting))):
+            return self._writer().trigger(**trigger).start(checkpointLocation=self.progress_dir)
 
 
 class AppendedTable(LiveTable):
