@@ -49,6 +49,12 @@ def deserted_dir(tmp_path_factory):
     return write_awkward_study(tmp_path_factory.mktemp("deserted"), sizes=(0, 0, 0))
 
 
+@pytest.fixture(scope="session")
+def scarce_dir(tmp_path_factory):
+    """The awkward study with five respondents, none of them in the first wave."""
+    return write_awkward_study(tmp_path_factory.mktemp("scarce"), sizes=(0, 4, 1))
+
+
 @pytest.fixture
 def nothing_is_small(monkeypatch):
     """Send every size-checked step down its route for tables too large to broadcast."""

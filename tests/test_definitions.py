@@ -1,9 +1,12 @@
 """Every query with an exact result must agree with its plain SQL definition."""
 
+from functools import partial
+
 import pytest
 
 from tests.support import assert_same_rows, expected_for
 from wavetally.marts import basic, reports, trends
+from wavetally.parallel import in_parallel
 from wavetally.plans import (
     answers,
     associations,
@@ -84,11 +87,18 @@ def name_of(query):
     return query.__name__
 
 
+def check(spark, query, data_dir):
+    try:
+        assert_same_rows(query(spark, data_dir), expected_for(data_dir).rows(name_of(query)))
+    except Exception as error:
+        error.add_note(f"on the data in {data_dir}")
+        raise
+
+
 @pytest.mark.parametrize("query", QUERIES, ids=name_of)
-@pytest.mark.parametrize("data", ["awkward_dir", "deserted_dir", "small_dir"])
-def test_query_matches_its_definition(spark, request, data, query):
-    data_dir = request.getfixturevalue(data)
-    assert_same_rows(query(spark, data_dir), expected_for(data_dir).rows(name_of(query)))
+def test_query_matches_its_definition(spark, awkward_dir, deserted_dir, small_dir, query):
+    folders = (awkward_dir, deserted_dir, small_dir)
+    in_parallel(spark, *(partial(check, spark, query, data_dir) for data_dir in folders))
 
 
 @pytest.mark.usefixtures("nothing_is_small")
@@ -96,4 +106,4 @@ def test_query_matches_its_definition(spark, request, data, query):
     "query", [enrichment.enriched_respondents, salaries.salary_by_experience], ids=name_of
 )
 def test_result_is_the_same_when_dimensions_are_too_large_to_broadcast(spark, awkward_dir, query):
-    assert_same_rows(query(spark, awkward_dir), expected_for(awkward_dir).rows(name_of(query)))
+    check(spark, query, awkward_dir)

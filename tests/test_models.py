@@ -42,7 +42,8 @@ def stack_table(spark, stacks):
         queries.next_tool_suggestions,
     ],
 )
-def test_no_respondents_give_no_rows(spark, deserted_dir, query):
+def test_models_cope_with_few_respondents_or_none(spark, scarce_dir, deserted_dir, query):
+    assert {row.id for row in query(spark, scarce_dir).collect()} >= set(stacks_in(scarce_dir))
     assert query(spark, deserted_dir).collect() == []
 
 

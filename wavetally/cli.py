@@ -12,15 +12,20 @@ from wavetally.plans.answers import Segment
 from wavetally.plans.cohort import DEFAULT_STYLE
 from wavetally.presets import DATA_SCIENCE_RULES, DATA_SCIENCE_STYLE
 from wavetally.session import create_session
+from wavetally.settings import DEFAULT_SETTINGS, Settings
 from wavetally.sources.tables import load_rules
 
 Job = Callable[[SparkSession, argparse.Namespace], None]
 
 
+def _settings(args: argparse.Namespace) -> Settings:
+    return Settings(years=tuple(args.years))
+
+
 def _basic_mart(spark: SparkSession, args: argparse.Namespace) -> None:
     """Build the basic mart from CSV exports."""
     segment = Segment(args.country, basic.COUNTRY_CODES) if args.country else None
-    basic.build_basic_mart(spark, args.input_dir, args.mart_dir, segment)
+    basic.build_basic_mart(spark, args.input_dir, args.mart_dir, segment, _settings(args))
 
 
 def _load_wave(spark: SparkSession, args: argparse.Namespace) -> None:
@@ -36,7 +41,9 @@ def _trends(spark: SparkSession, args: argparse.Namespace) -> None:
 def _harmonized_mart(spark: SparkSession, args: argparse.Namespace) -> None:
     """Build the harmonized mart from CSV exports and lookup files."""
     rules = load_rules(spark, args.rules) if args.rules else DATA_SCIENCE_RULES
-    harmonized.build_harmonized_mart(spark, args.input_dir, rules, args.mart_dir, args.resume)
+    harmonized.build_harmonized_mart(
+        spark, args.input_dir, rules, args.mart_dir, args.resume, _settings(args)
+    )
 
 
 def _reports(spark: SparkSession, args: argparse.Namespace) -> None:
@@ -65,12 +72,19 @@ def _parser() -> argparse.ArgumentParser:
             command.add_argument(folder)
         return command
 
-    command = add("basic-mart", _basic_mart, "input_dir", "mart_dir")
+    def add_build(name: str, job: Job) -> argparse.ArgumentParser:
+        command = add(name, job, "input_dir", "mart_dir")
+        command.add_argument(
+            "--years", type=int, nargs="+", default=DEFAULT_SETTINGS.years, help="waves to read"
+        )
+        return command
+
+    command = add_build("basic-mart", _basic_mart)
     command.add_argument("--country", help="keep only the respondents of this country")
     command = add("load-wave", _load_wave, "input_dir", "mart_dir")
     command.add_argument("year", type=int)
     add("trends", _trends, "mart_dir", "output_dir")
-    command = add("harmonized-mart", _harmonized_mart, "input_dir", "mart_dir")
+    command = add_build("harmonized-mart", _harmonized_mart)
     command.add_argument("--rules", help="folder of rule tables to use instead of the preset")
     command.add_argument("--resume", action="store_true", help="finish an interrupted build")
     command = add("reports", _reports, "mart_dir", "output_dir")

@@ -28,11 +28,12 @@ def cluster_stacks(stacks: DataFrame, clusters: int = CLUSTERS) -> DataFrame:
     first fit stops early. If it leaves a cluster needlessly empty, or too many people nearer
     to another cluster, k-means is run to convergence from new starting points.
     """
-    vocabulary = fit_vocabulary(stacks, "stack", MAX_FEATURES)
-    if not vocabulary.vocabulary:
-        return _distances(project(stacks, "*", cluster_no="0"), clusters).drop("is_settled")
+    kinds = stage(summarize(stacks, ["stack"], people="count(*)"))
+    clusters = min(clusters, kinds.count())
+    if clusters < 2:
+        return _distances(project(stacks, "*", cluster_no="0"), 1).drop("is_settled")
 
-    points = vocabulary.transform(summarize(stacks, ["stack"], people="count(*)"))
+    vocabulary = fit_vocabulary(kinds, "stack", MAX_FEATURES)
     for start in range(MAX_STARTS):
         model = KMeans(
             k=clusters,
@@ -42,7 +43,7 @@ def cluster_stacks(stacks: DataFrame, clusters: int = CLUSTERS) -> DataFrame:
             seed=start,
             maxIter=MAX_ITERATIONS,
             tol=0.0 if start else CENTRE_TOLERANCE,
-        ).fit(points)
+        ).fit(vocabulary.transform(kinds))
         result = stage(_distances(model.transform(vocabulary.transform(stacks)), clusters))
         if _is_acceptable(result, clusters):
             break

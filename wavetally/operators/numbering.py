@@ -70,7 +70,7 @@ def plan_numbering(positions: DataFrame, group: str, extents: Mapping[int, Exten
     sizes = _range_sizes(positions, group, cuts)
     fair_size = max(total / ranges, SAMPLES_PER_RANGE)
     if max(sizes.values(), default=0) > TOLERATED_IMBALANCE * fair_size:
-        cuts = _quantile_cuts(positions, total, ranges)
+        cuts = quantile_cuts(positions, total, ranges)
         sizes = _range_sizes(positions, group, cuts)
 
     rows_before = {}
@@ -87,9 +87,11 @@ def _even_cuts(extents: Sequence[Extent], ranges: int) -> list[int]:
     return [low + span * step // ranges for step in range(1, ranges)]
 
 
-def _quantile_cuts(positions: DataFrame, total: int, ranges: int) -> list[int]:
-    """Estimate cuts from a sample. They affect only the balance of tasks, not the numbers."""
-    sample = positions.sample(fraction=min(1.0, ranges * SAMPLES_PER_RANGE / total), seed=0)
+def quantile_cuts(positions: DataFrame, total: int, ranges: int) -> list[int]:
+    """Estimate where to cut ``file_pos`` into equal ranges. This affects only task sizes."""
+    if ranges < 2:
+        return []
+    sample = positions.select("file_pos").sample(min(1.0, ranges * SAMPLES_PER_RANGE / total), 0)
     shares = constant_array((step / ranges for step in range(1, ranges)), "double")
     return project(sample, f"percentile_approx(file_pos, {shares}, {10 * ranges})").first()[0]
 

@@ -13,6 +13,10 @@ RECOMMENDED_CONF = {
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     # Sketches are kept per country or question; below this many groups they need no sort.
     "spark.sql.objectHashAggregate.sortBased.fallbackThreshold": "1024",
+    # Live counts keep one entry per distinct free-text answer, which must not live on the heap.
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
     "spark.ui.enabled": "false",
 }
 
