@@ -33,7 +33,7 @@ def small_dir():
 
 @pytest.fixture(scope="session")
 def medium_dir():
-    """Ten thousand respondents, enough to judge a model on held-out rows."""
+    """Ten thousand respondents, enough to score a model on held-out rows."""
     return str(Path(os.environ["TEST_DATA_DIR"]) / "sf0.01")
 
 

@@ -84,6 +84,11 @@ def test_basic_mart_and_trends_from_csv_files(spark, awkward_dir, files_dir, tmp
     assert order and order == sorted(order)
 
 
+def test_the_command_line_reports_an_absent_mart(spark, tmp_path):
+    with pytest.raises(SystemExit, match="absent or not completely written"):
+        main(["trends", str(tmp_path / "mart"), str(tmp_path / "output")])
+
+
 def test_a_rebuild_drops_waves_that_are_gone(spark, awkward_dir, tmp_path):
     waves = load_waves(spark, awkward_dir)
     basic.store_basic_mart(waves, str(tmp_path))

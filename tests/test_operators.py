@@ -10,7 +10,7 @@ from wavetally.errors import InputError
 from wavetally.operators import joins
 from wavetally.operators.frames import constant_table, project
 from wavetally.operators.impute import fill_in_turn, fill_with_group_means
-from wavetally.operators.numbering import ROWS_PER_RANGE, Extent, number_in_order, plan_numbering
+from wavetally.operators.numbering import Extent, number_in_order, plan_numbering
 from wavetally.operators.quantiles import describe, histogram, quantile
 from wavetally.operators.ranking import top_with_remainder
 from wavetally.operators.reshape import column_names, multi_hot, pivot_keys
@@ -51,7 +51,7 @@ def test_positions_without_gaps_are_numbered_without_a_window(spark):
 
 
 def test_a_large_table_is_numbered_without_a_window(spark):
-    size = 5 * ROWS_PER_RANGE
+    size = 1_000_000
     numbered = number_in_order(spark.range(size), ["-id"], "number")
     assert "Window" not in physical_plan(numbered)
     assert numbered.where(f"number = {size} - id").count() == size

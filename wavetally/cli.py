@@ -7,6 +7,7 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import SparkSession
 
 from wavetally import queries
+from wavetally.errors import WavetallyError
 from wavetally.marts import basic, harmonized, reports, trends
 from wavetally.plans.answers import Segment
 from wavetally.plans.cohort import DEFAULT_STYLE
@@ -101,4 +102,7 @@ def main(argv: Sequence[str] | None = None) -> None:
     args = _parser().parse_args(argv)
     logging.basicConfig(format="%(levelname)s %(name)s: %(message)s")
     logging.getLogger("wavetally").setLevel(logging.INFO)
-    args.job(SparkSession.getActiveSession() or create_session(), args)
+    try:
+        args.job(SparkSession.getActiveSession() or create_session(), args)
+    except WavetallyError as error:
+        raise SystemExit(f"wavetally: {error}") from error

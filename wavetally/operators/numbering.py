@@ -124,12 +124,9 @@ def close_gaps(stored: DataFrame, serial: str) -> tuple[DataFrame, int]:
 def number_in_order(rows: DataFrame, order: Sequence[Sql], name: str) -> DataFrame:
     """Number all rows from 1 by ascending expressions that leave no ties.
 
-    One window does it for a table of measured small size, a distributed sort for any other.
+    The rows are sorted across tasks and stored, so that their serial numbers stay fixed.
     """
-    stored = stage(rows)
-    if stored.count() <= ROWS_PER_RANGE:
-        return project(stored, "*", **{name: f"bigint(row_number() {over([], ', '.join(order))})"})
-    ordered = stored.orderBy(*map(F.expr, order)).withColumn(name, F.monotonically_increasing_id())
+    ordered = rows.orderBy(*map(F.expr, order)).withColumn(name, F.monotonically_increasing_id())
     numbered, _ = close_gaps(stage(ordered), name)
     return numbered
 

@@ -4,11 +4,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wavetally.economy import Economy
+from wavetally.folders import stage
 from wavetally.functions.classify import income_band
-from wavetally.functions.sql import constant_array, literal, looked_up, over, replaced
+from wavetally.functions.sql import constant_array, literal, looked_up, replaced
 from wavetally.operators.frames import distinct_values, project, summarize, union_all
 from wavetally.operators.impute import fill_in_turn, fill_with_group_means
-from wavetally.operators.joins import compute_once
+from wavetally.operators.numbering import number_in_order
 from wavetally.operators.ranking import first_per_key
 from wavetally.operators.reshape import pivot_values
 from wavetally.plans.wages import BASE_WAGE, recent_local_wages, wages_by_country
@@ -103,21 +104,18 @@ def fill_wages_in_order(submissions: DataFrame, economy: Economy) -> DataFrame:
     named = submissions.where("country IS NOT NULL")
     per_wave = summarize(named, ["country", "surveyed_in"], file_pos="min(file_pos)")
     first_seen = summarize(per_wave, ["country"], first_seen="min(struct(surveyed_in, file_pos))")
-    countries = compute_once(describe_countries(first_seen, economy))
+    countries = stage(describe_countries(first_seen, economy))
 
     observed = project(countries.where("wage_source = 'observed'"), "*", value="annual_salary")
-    waiting = project(
-        countries.where("wage_source != 'observed' AND area IS NOT NULL"),
-        "*",
-        turn=f"row_number() {over([], 'first_seen')}",
-    )
+    unfilled = countries.where("wage_source != 'observed' AND area IS NOT NULL")
+    waiting = number_in_order(unfilled, ["first_seen"], "turn")
     fills = fill_in_turn(observed, waiting, group="gdp_group", subgroup="area")
     visits = waiting.select("country", "turn").join(fills, "turn", "left")
     filled = "if(wage_source = 'observed', annual_salary, value)"
     return project(
         countries.join(visits, "country", "left"),
         "country",
-        fill_no="turn",
+        fill_no="int(turn)",
         annual_salary=filled,
         difference_ratio=f"try_divide({filled}, annual_salary)",
     )

@@ -40,7 +40,7 @@ def country_dimension(study: Study, economy: Economy) -> DataFrame:
 
 
 def flag_salaries(rows: DataFrame, countries: DataFrame, limits: SalaryLimits) -> DataFrame:
-    """Judge the salary of each row that has the ``PAY_QUESTIONS``, in a batch or a stream.
+    """Assess the salary of each row that has the ``PAY_QUESTIONS``, in a batch or a stream.
 
     Adds salary and experience as numbers, the columns of the ``countries`` dimension, the
     ``reason`` and the ``salary_group``.

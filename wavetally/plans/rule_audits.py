@@ -46,7 +46,7 @@ def _verdicts(crosswalk: Crosswalk, wave: Wave) -> Iterator[tuple[str, int, str,
 
 
 def validate_crosswalk(waves: Waves, crosswalk: Crosswalk) -> DataFrame:
-    """Judge every entry against every wave's columns, and count the answers it brings in."""
+    """Check every entry against every wave's columns, and count the answers it brings in."""
 
     def claimed_cells(wave: Wave) -> list[Cell]:
         names = crosswalk.names(wave.year)

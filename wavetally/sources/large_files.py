@@ -13,7 +13,7 @@ from wavetally.folders import child, save
 from wavetally.functions.sql import Sql, over
 from wavetally.operators.frames import project, summarize
 from wavetally.operators.joins import as_dimension
-from wavetally.operators.numbering import RUN_BITS
+from wavetally.operators.numbering import RUN_BITS, number_in_order
 
 _SPLIT = ["file_name", "split_start"]
 
@@ -61,9 +61,9 @@ def split_records(spark: SparkSession, path: str, work_dir: str) -> DataFrame:
 def _pieces(lines: DataFrame) -> DataFrame:
     """Join the lines of each record as far as they lie in one split."""
     splits = project(
-        summarize(lines, _SPLIT, quotes="sum(quotes)"),
+        number_in_order(summarize(lines, _SPLIT, quotes="sum(quotes)"), _SPLIT, "split_no"),
         *_SPLIT,
-        split_no=f"bigint(row_number() {over([], ', '.join(_SPLIT))})",
+        "split_no",
         earlier_quotes=f"sum(quotes) {over(['file_name'], 'split_start')} - quotes",
     )
     in_split = over(["split_no"], "serial")

@@ -60,6 +60,7 @@ class Wave:
             "count(*)", "coalesce(min(file_pos), 0)", "coalesce(max(file_pos), 0)"
         ).first()
         cells = text_array([quoted(name) for name in table.columns if name != "file_pos"])
+        # Positions are unique, so the scan may stop as soon as it has found the one row.
         text_row = project(table.where(f"file_pos = {first}L"), cells=cells).limit(1)
         texts = project(text_row, "posexplode(cells) AS (slot, header_text)")
         return cls(
