@@ -101,6 +101,11 @@ def test_query_matches_its_definition(spark, awkward_dir, deserted_dir, small_di
     in_parallel(spark, *(partial(check, spark, query, data_dir) for data_dir in folders))
 
 
+def test_copies_are_merged_across_blocks(spark, awkward_dir, monkeypatch):
+    monkeypatch.setattr(quality, "COPY_BLOCK_SIZE", 7)
+    check(spark, quality.duplicate_submissions, awkward_dir)
+
+
 @pytest.mark.usefixtures("nothing_is_small")
 @pytest.mark.parametrize(
     "query", [enrichment.enriched_respondents, salaries.salary_by_experience], ids=name_of

@@ -42,6 +42,15 @@ def test_wages_are_written_for_all_years_with_their_conflicts(spark, awkward_dir
     assert {row.country for row in conflicts.collect()} == {"Taiwan", "Alba"}
 
 
+def test_students_with_a_title_are_reported(spark, awkward_dir, tmp_path):
+    untitled = queries.students_without_title(spark, awkward_dir, str(tmp_path)).count()
+    wanted = expected_for(awkward_dir).query(
+        f"SELECT count(*) AS students, students - {untitled} AS titled "
+        "FROM wave_2022 WHERE q5 = 'Yes'"
+    )
+    assert_same_rows(spark.read.parquet(str(tmp_path / "student_titles")), wanted)
+
+
 def test_the_command_line_writes_a_query(spark, awkward_dir, tmp_path):
     main(["query", "salary_scale", awkward_dir, "--output", str(tmp_path / "scale")])
     written = spark.read.parquet(str(tmp_path / "scale"))

@@ -1,5 +1,7 @@
 """Types of respondents, found by k-means on their tool stacks."""
 
+import logging
+
 from pyspark.ml.clustering import KMeans
 from pyspark.sql import DataFrame, SparkSession
 
@@ -13,6 +15,8 @@ from wavetally.operators.shares import choice_shares
 from wavetally.plans.tools import tool_stack
 from wavetally.sources.tables import load_study
 
+log = logging.getLogger(__name__)
+
 CLUSTERS = 6
 MAX_FEATURES = 10_000
 MAX_ITERATIONS = 100
@@ -47,6 +51,8 @@ def cluster_stacks(stacks: DataFrame, clusters: int = CLUSTERS) -> DataFrame:
         result = stage(_distances(model.transform(vocabulary.transform(stacks)), clusters))
         if _is_acceptable(result, clusters):
             break
+    else:
+        log.warning("no k-means start passed the checks; the last result is used")
     return result.drop("is_settled")
 
 

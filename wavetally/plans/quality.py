@@ -14,7 +14,7 @@ from wavetally.sources.tables import load_waves
 from wavetally.waves import Cell, Wave, Waves, group_cells
 
 # Copies of one form are grouped within blocks of this many respondents before they are merged.
-COPY_BLOCK_SIZE = 1_000_000
+COPY_BLOCK_SIZE = 100_000
 
 
 def count_lost_cells(waves: Waves) -> DataFrame:

@@ -36,6 +36,8 @@ def split_records(spark: SparkSession, path: str, work_dir: str) -> DataFrame:
         text="value",
         quotes="""octet_length(value) - octet_length(replace(value, '"', ''))""",
     )
+    # Where Spark cuts the splits depends on the cores it has, so the files are scanned only once.
+    lines = save(lines, child(work_dir, "lines"))
     pieces = save(_pieces(lines), child(work_dir, "pieces"))
     whole, cut = pieces.where("begins AND ends"), pieces.where("NOT (begins AND ends)")
 
