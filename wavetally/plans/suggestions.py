@@ -12,11 +12,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wavetally.errors import InputError
+from wavetally.folders import stage
 from wavetally.functions.labels import folded
 from wavetally.functions.sql import Sql, literal, looked_up, over
 from wavetally.operators.frames import project, summarize
 from wavetally.operators.joins import compute_once
 from wavetally.operators.ranking import first_per_key
+from wavetally.operators.reshape import unpack
 from wavetally.parallel import in_parallel
 from wavetally.plans.questions import list_canonical_questions, list_questions
 from wavetally.sources.tables import load_study
@@ -31,7 +33,7 @@ MIN_OPTION_SHARE = 0.001
 
 
 def _label_shares(answers: DataFrame) -> DataFrame:
-    counts = compute_once(summarize(answers, ["question_index", "response"], answers="count(*)"))
+    counts = stage(summarize(answers, ["question_index", "response"], answers="count(*)"))
     one_row_per_question = F.broadcast(summarize(counts, ["question_index"], total="sum(answers)"))
     return project(
         counts.join(one_row_per_question, "question_index"),
@@ -43,8 +45,10 @@ def _label_shares(answers: DataFrame) -> DataFrame:
 
 
 def _equal_weights(rows: DataFrame, kept: Sequence[Sql], tokens: Sql) -> DataFrame:
-    listed = project(rows, "*", tokens=f"array_distinct({tokens})")
-    return project(listed, *kept, token="explode(tokens)", weight="1 / size(tokens)")
+    listed = project(
+        rows, *kept, tokens=f"array_distinct({tokens})", weight="try_divide(1, size(tokens))"
+    )
+    return unpack(listed, "tokens", "token", keep="token IS NOT NULL").drop("slot")
 
 
 def _similarity(
@@ -107,11 +111,10 @@ def match_labels(matches: DataFrame, new: DataFrame, known: DataFrame) -> DataFr
     twins = project(labels.join(targets, keys), "question", "response", "proposal", score="1D")
 
     def trigrams(options: DataFrame, label: str) -> DataFrame:
-        starts = "sequence(1, greatest(length(folded) - 2, 1))"
         return _equal_weights(
             options.where(f"share >= {literal(MIN_OPTION_SHARE)}"),
             ["question", label],
-            f"transform({starts}, start -> substring(folded, start, 3))",
+            "regexp_extract_all(folded, '(?=(...))', 1)",
         )
 
     renamed = _similarity(
@@ -144,8 +147,8 @@ def suggest_rules(study: Study, year: int) -> DataFrame:
         study.spark,
         lambda: compute_once(list_questions(wave)),
         lambda: compute_once(canonical.where(canonical.question_index.isin(names))),
-        lambda: compute_once(_label_shares(wave.melt())),
-        lambda: compute_once(_label_shares(replace(study, waves=earlier).answers(only=names))),
+        lambda: _label_shares(wave.melt()),
+        lambda: _label_shares(replace(study, waves=earlier).answers(only=names)),
     )
     matches = compute_once(match_codes(new_questions, known_questions, new, known))
     entries = project(

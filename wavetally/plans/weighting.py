@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from wavetally.folders import stage
 from wavetally.functions.sql import over
 from wavetally.operators.frames import project, summarize
-from wavetally.operators.joins import as_dimension, compute_once
+from wavetally.operators.joins import as_dimension
 from wavetally.operators.raking import rake
 from wavetally.operators.shares import choice_shares
 from wavetally.sources.tables import load_study
@@ -35,7 +35,7 @@ def fit_weights(
     the values that occur in it allow.
     """
     margins = _margin_names(traits)
-    counted = compute_once(
+    counted = stage(
         summarize(_with_margins(profiles, traits), ["surveyed_in", *margins], people="count(*)")
     )
     cells, in_wave = counted, over(["surveyed_in"])
