@@ -27,15 +27,16 @@ def altered_copy(spark, data_dir, folder, table, **columns):
 def test_sample_is_bounded_repeatable_and_keeps_rare_labels(spark):
     rows = spark.range(9000).selectExpr("least(id, 6000) AS n", "if(id < 3, 'rare', 'usual') label")
     sample = tuples_of(sample_per_label(rows, "n", 50).select("label", "n", "population"))
-    assert [(label, size) for label, _, size in sample] == [("rare", 3)] * 3 + [("usual", 5998)] * 50
+    assert [row[::2] for row in sample] == [("rare", 3)] * 3 + [("usual", 5998)] * 50
     again = sample_per_label(rows.repartition(5), "n", 50)
     assert tuples_of(again.select("label", "n", "population")) == sample
 
 
 def test_quality_is_accurate_and_calibrated_on_held_out_rows(spark, medium_dir):
-    scored = quality_scores(spark, medium_dir).join(read_table(spark, medium_dir, "labels"), "doc_id")
-    measures = ("avg(int(predicted = quality))", "avg(pow(score - quality, 2))", "avg(score - quality)")
-    accuracy, brier, bias = scored.where("held_out").selectExpr(*measures).first()
+    labels = read_table(spark, medium_dir, "labels")
+    judged = quality_scores(spark, medium_dir).join(labels, "doc_id").where("held_out")
+    measures = ("int(predicted = quality)", "pow(score - quality, 2)", "score - quality")
+    accuracy, brier, bias = judged.selectExpr(*(f"avg({one})" for one in measures)).first()
     assert accuracy >= 0.96 and brier <= 0.03 and abs(bias) <= 0.05
 
 

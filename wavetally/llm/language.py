@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from wavetally.folders import scratch_folder
 from wavetally.llm.arrays import GOLDEN, list_array, owners_of, runs, slabs, struct_array
 from wavetally.llm.corpus import hash_part, map_texts, store, whole_text, with_fields
-from wavetally.llm.training import CALIBRATES, log_softmax, minimize, sample_per_label
+from wavetally.llm.training import log_softmax, minimize, sample_per_label
 from wavetally.operators.frames import summarize
 
 UNDETERMINED = "und"
@@ -26,6 +26,8 @@ TRAINING_SHARDS = 8
 
 _FEATURES = 1 << FEATURE_BITS
 _LETTER = r"\p{L}"
+# One sampled text in five is kept from the weights, for the temperature.
+_CALIBRATES = "pmod(xxhash64(text, 'calibration'), 5) = 0"
 
 
 def _ngram_counts(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -179,10 +181,10 @@ class LanguageModel:
         distinct texts of each language, and a language with fewer than 20 gives none of them to
         the temperature. Without any usable row, the model knows no language.
         """
-        usable = docs.select(whole_text().alias("text"), F.col("lang").cast("string").alias("label"))
+        usable = docs.select(whole_text().alias("text"), F.expr("string(lang) AS label"))
         usable = usable.where(F.col("label").isNotNull() & F.col("text").rlike(_LETTER))
         idf = _inverse_document_frequencies(usable)
-        calibrates = F.expr(f"{CALIBRATES} AND least(population, {max_rows_per_language}) >= 20")
+        calibrates = F.expr(f"{_CALIBRATES} AND least(population, {max_rows_per_language}) >= 20")
 
         with scratch_folder(docs.sparkSession, "language") as folder:
             sample = store(sample_per_label(usable, "text", max_rows_per_language), folder)

@@ -1,14 +1,16 @@
 """Score the quality of a text by which of two Zstandard dictionaries compresses it better.
 
 One dictionary is built from good texts and one from bad texts. The *advantage* of a text is
-``(bad - good) / (bad + good)`` for its two compressed sizes. Platt scaling, fitted on labelled
-texts that neither dictionary has seen, turns it into the probability that the text is good.
+``(bad - good) / (bad + good)`` for its two compressed sizes, and Platt scaling turns it into the
+probability that the text is good. The scaling is cross-fitted: every labelled text is measured
+with dictionaries that were built without its fold.
 
 A text that only repeats itself needs neither dictionary, so its advantage is near zero however
 bad it is. The scaling therefore has a second term, for the ratio of compressed to raw size.
 """
 
 from dataclasses import dataclass
+from zlib import crc32
 
 import numpy as np
 import pyarrow as pa
@@ -17,15 +19,16 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from wavetally.folders import scratch_folder
-from wavetally.llm.corpus import map_texts, store, whole_text
-from wavetally.llm.training import CALIBRATES, minimize, sample_per_label
-from wavetally.operators.frames import project
+from wavetally.llm.corpus import hash_part, map_texts, store, whole_text
+from wavetally.llm.training import minimize, sample_per_label
+from wavetally.operators.frames import project, union_all
 
 # Losing a good text costs more than keeping a bad one, so the bar is below even odds.
 MIN_QUALITY = 0.3
 # A long text would mostly refer to itself, so texts are compressed in frames of this size.
 FRAME_BYTES = 1024
 COMPRESSION_LEVEL = 3
+FOLDS = 5
 
 # The weights of the advantage, the ratio and a constant before any text has been calibrated on.
 _DEFAULT_CURVE = (20.0, 0.0, 0.0)
@@ -36,13 +39,31 @@ def _frames(text: bytes) -> list[bytes]:
     return [text[start : start + FRAME_BYTES] for start in range(0, len(text), FRAME_BYTES)]
 
 
-def _build_dictionary(texts: list[bytes], size: int) -> bytes:
+def _build_dictionary(excerpts: list[bytes], size: int) -> bytes:
     """Build a dictionary. Text that is too little to choose from is its own dictionary."""
-    frames = [frame for text in texts for frame in _frames(text)]
-    if sum(map(len, frames)) <= max(size, 16 * FRAME_BYTES):
-        return b"".join(frames)
-    built = zstandard.train_dictionary(size, frames, k=200, d=6, level=COMPRESSION_LEVEL)
-    return built.as_bytes()
+    if len(excerpts) < 16 or sum(map(len, excerpts)) <= size:
+        return b"".join(excerpts)
+    return zstandard.train_dictionary(size, excerpts, k=50, d=6, level=COMPRESSION_LEVEL).as_bytes()
+
+
+def _dictionaries(sample: DataFrame, size: int, excerpt_bytes: int) -> list[tuple[bytes, bytes]]:
+    """Give the good and the bad dictionary without each fold in turn, and last with all folds."""
+
+    def build(rows: pa.Table) -> pa.Table:
+        folds, excerpts = rows["fold"].to_pylist(), rows["excerpt"].to_pylist()
+        mixed = sorted(zip(map(crc32, excerpts), excerpts, folds))
+        others = ([one for _, one, fold in mixed if fold != out] for out in range(FOLDS + 1))
+        built = [_build_dictionary(own, size) for own in others]
+        return pa.table({"label": rows["label"][:1], "built": [built]})
+
+    # Every text has the same say, or a few long ones would fill the dictionaries.
+    start = f"greatest(length(data) DIV 4 * quarter - {excerpt_bytes // 2}, 0) + 1"
+    cut = f"transform(array(1, 3), quarter -> substring(data, {start}, {excerpt_bytes}))"
+    texts = project(sample.where("text != ''"), "label", "fold", data="binary(text)")
+    listed = project(texts, "label", "fold", excerpt=f"explode(array_distinct({cut}))")
+    built = listed.groupBy("label").applyInArrow(build, "label int, built array<binary>")
+    by_label = dict(built.collect())
+    return list(zip(*(map(bytes, by_label.get(label, [b""] * (FOLDS + 1))) for label in (1, 0))))
 
 
 def _compressed_sizes(texts: list[bytes], dictionary: bytes) -> np.ndarray:
@@ -100,35 +121,34 @@ class QualityModel:
         labels: DataFrame,
         max_rows_per_label: int = 4000,
         dictionary_bytes: int = 16 * 1024,
+        excerpt_bytes: int = 512,
     ) -> "QualityModel":
         """Learn from the documents that ``labels`` (``doc_id``, ``quality``) marks 1 or 0.
 
-        At most ``max_rows_per_label`` documents of each label are used. Other and null labels,
-        and labels without a document, are ignored, and repeated rows count once. A label without
-        texts gets an empty dictionary. Unless some texts are left to calibrate on, the default
-        curve stays, so a model without any labels scores every text 0.5.
+        At most ``max_rows_per_label`` documents of each label are used. Each gives the dictionaries
+        two excerpts of ``excerpt_bytes``, and is measured whole for the curve. Other and null
+        labels, and labels without a document, are ignored, and repeated rows count once. A label
+        without texts gets an empty dictionary, and a model without labels scores every text 0.5.
         """
         labels = labels.where("quality IN (0, 1) AND doc_id IS NOT NULL")
         chosen = sample_per_label(
             project(labels, "doc_id", label="int(quality)"), "doc_id", max_rows_per_label
         )
         texts = docs.select("doc_id", whole_text().alias("text"))
+        labelled = texts.join(F.broadcast(chosen), "doc_id").distinct()
 
-        def build(rows: pa.Table) -> pa.Table:
-            ordered = rows.sort_by([("doc_id", "ascending"), ("text", "ascending")])
-            built = _build_dictionary(ordered["text"].cast("binary").to_pylist(), dictionary_bytes)
-            return pa.table({"label": rows["label"][:1], "dictionary": [built]})
+        def measured(fold: int) -> DataFrame:
+            unaware = dictionaries[fold]
+            terms = map_texts(lambda texts: pa.array(list(_terms(texts, unaware))), "array<double>")
+            return sample.where(f"fold = {fold}").select(terms, "label", "population")
 
         with scratch_folder(docs.sparkSession, "quality") as folder:
-            sample = store(texts.join(F.broadcast(chosen), "doc_id").distinct(), folder)
-            by_label = sample.where(f"NOT {CALIBRATES}").groupBy("label")
-            built = dict(by_label.applyInArrow(build, "label int, dictionary binary").collect())
-            both = bytes(built.get(1, b"")), bytes(built.get(0, b""))
-            terms = map_texts(lambda texts: pa.array(list(_terms(texts, both))), "array<double>")
-            points = sorted(sample.where(CALIBRATES).select(terms, "label", "population").collect())
+            sample = store(labelled.withColumn("fold", hash_part("text", FOLDS)), folder)
+            dictionaries = _dictionaries(sample, dictionary_bytes, excerpt_bytes)
+            points = sorted(union_all(map(measured, range(FOLDS))).collect())
         if not points:
-            return cls(*both)
-        return cls(*both, tuple(_platt_scaling(*map(np.array, zip(*points)))))
+            return cls(*dictionaries[FOLDS])
+        return cls(*dictionaries[FOLDS], tuple(_platt_scaling(*map(np.array, zip(*points)))))
 
     def score(self, docs: DataFrame) -> DataFrame:
         """Add ``quality_score``: the probability, from its text alone, that a document is good.

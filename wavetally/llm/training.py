@@ -8,9 +8,6 @@ from pyspark.sql import DataFrame
 from wavetally.operators.frames import project, summarize
 from wavetally.operators.joins import as_dimension
 
-# One sampled text in five calibrates the scores. Copies of a text fall on the same side.
-CALIBRATES = "pmod(xxhash64(text, 'calibration'), 5) = 0"
-
 
 def sample_per_label(rows: DataFrame, by: str, limit: int) -> DataFrame:
     """Draw at most ``limit`` distinct rows of each non-null ``label``, the same in every run.
