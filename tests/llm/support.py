@@ -25,7 +25,8 @@ def corpus(spark: SparkSession, rows: Iterable[tuple[int | None, str | None]]) -
 
 def with_clashes(table: DataFrame) -> DataFrame:
     """Add columns whose names could be mistaken for an operator's own."""
-    return table.withColumns({name: F.lit("mine") for name in CLASHING_NAMES})
+    names = [name for name in CLASHING_NAMES if name not in table.columns]
+    return table.withColumns(dict.fromkeys(names, F.lit("mine")))
 
 
 def prose(seed: int, words: int, vocabulary: int = 5000) -> str:

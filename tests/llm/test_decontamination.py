@@ -91,9 +91,8 @@ def test_items_are_split_at_their_answer(spark):
 
 def test_odd_rows(spark):
     item = prose(1, 12)
-    odd_items = [(1, item, None), (1, item, None), (2, None, None), (3, "", ""), (4, "too", "short")]
-    items = with_clashes(spark.createDataFrame(odd_items, ITEMS).withColumnRenamed("item_id", "n"))
-    items = items.withColumn("item_id", items.n)
+    odd_items = [*[(1, item, None)] * 2, (2, None, None), (3, "", ""), (4, "too", "short")]
+    items = with_clashes(spark.createDataFrame(odd_items, ITEMS))
     rows = [(1, None), (2, ""), (3, item), (3, item), (None, item), (4, "too short")]
     docs = with_clashes(corpus(spark, [*rows, (5, f"{prose(2, 200_000)} {item}")]))
     leaks = find_leaks(docs, items).select("doc_id", "item_id", "answer_overlap")

@@ -60,7 +60,7 @@ def test_each_notice_beats_those_that_resemble_it(spark):
 def test_edits_shift_the_diagonal_and_are_counted(spark):
     words = [word.decode() for word in words_of(NOTICES[0].text)]
     damaged = [*words[:8], "two", "more", *words[8:20], *words[21:35], "other", *words[36:]]
-    reordered = [word for n in range(0, 60, 12) for word in words[n + 6 : n + 12] + words[n : n + 6]]
+    reordered = sum((words[n + 6 : n + 12] + words[n : n + 6] for n in range(0, 60, 12)), [])
     texts = [damaged, reordered, words[:20], words + words]
     docs = corpus(spark, enumerate(map(" ".join, texts)))
     found = [row[1] for row in tuples_of(scan_licenses(docs).select("doc_id", "licenses"))]

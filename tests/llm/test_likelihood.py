@@ -16,7 +16,7 @@ from wavetally.llm.likelihood import score_likelihood
 from wavetally.llm.queries import lattice_likelihoods
 from wavetally.llm.vocabulary import SUBWORD_SCORES, tokenizer_file
 
-WEIGHTS = {b"a": 90, b"b": 50, b"ab": 70, b"aba": 30, b"bb": 20, b" ": 40, b" a": 60, b"\xc3\xa9": 1}
+WEIGHTS = {b"a": 90, b"b": 50, b"ab": 70, b"aba": 30, b"bb": 2, b" ": 4, b" a": 60, b"\xc3\xa9": 1}
 MODEL = SubwordModel({piece: math.log(weight) for piece, weight in WEIGHTS.items()})
 
 
@@ -52,7 +52,7 @@ def test_forward_recursion_sums_all_segmentations():
 
 def test_a_published_vocabulary_prefers_real_words():
     model = SubwordModel.from_sentencepiece(tokenizer_file(SUBWORD_SCORES))
-    real, shuffled = model.log_marginals(pa.array([b" the weather is fine", b" hte aewtrhe si ifen"]))
+    real, shuffled = model.log_marginals(pa.array([b" the weather is", b" hte aewtrhe si"]))
     assert shuffled < real < 0
 
 

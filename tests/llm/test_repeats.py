@@ -97,6 +97,6 @@ def test_query_matches_a_dictionary_of_windows(spark, medium_dir):
     rows = stored_rows(medium_dir, "documents", "doc_id", "text")
     expected = []
     for doc_id, spans, kept in by_dictionary(rows, 50):
-        removed = sum(end - start for start, end in spans)
-        expected.append((doc_id, len(kept) + removed, removed, len(spans), sha256(kept).hexdigest()))
+        removed, digest = sum(end - start for start, end in spans), sha256(kept).hexdigest()
+        expected.append((doc_id, len(kept) + removed, removed, len(spans), digest))
     assert tuples_of(repeated_passages(spark, medium_dir)) == in_order(expected)

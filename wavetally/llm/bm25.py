@@ -62,7 +62,8 @@ class Bm25Index:
         Query i is the set of terms in ``hashes[starts[i] : starts[i] + lengths[i]]``.
         """
         terms = self._vocabulary.get_indexer(hashes)[ranges(starts, lengths)]
-        queries, cursors = self._sort(owners_of(lengths)[terms >= 0], self._heads[terms[terms >= 0]])
+        known = terms >= 0
+        queries, cursors = self._sort(owners_of(lengths)[known], self._heads[terms[known]])
         distinct = changes(queries, cursors)
         needed = threshold - _ROUNDING
         queries, cursors = self._start(queries[distinct], cursors[distinct], needed)

@@ -120,9 +120,9 @@ class BpeVocabulary:
             for cut in range(1, len(piece))
             if piece[:cut] in ranks and piece[cut:] in ranks
         ]
-        columns = np.array(merges, np.int32).reshape(-1, 3).T
+        columns = zip(("token", "following", "merged"), np.array(merges, np.int32).reshape(-1, 3).T)
         pieces = {"id": pa.array(ranks.values(), pa.int32()), "piece": list(ranks)}
-        return cls(pa.table(pieces), pa.table([*columns], ["token", "following", "merged"]), pattern)
+        return cls(pa.table(pieces), pa.table(dict(columns)), pattern)
 
     @classmethod
     def from_file(cls, path: str | Path, pattern: str = SPLIT_PATTERN) -> "BpeVocabulary":
@@ -155,7 +155,7 @@ class _Codec:
         self._trie: PieceTrie | None = None
         self._database = duckdb.connect(config={"threads": 1, "temp_directory": ""})
         self._database.from_arrow(vocabulary.merges).create("merges")
-        self._database.from_arrow(vocabulary.pieces).select("id, hex(piece) AS hex").create("pieces")
+        self._database.from_arrow(vocabulary.pieces).select("id, hex(piece) hex").create("pieces")
 
     def close(self) -> None:
         self._database.close()
@@ -231,7 +231,8 @@ class _Codec:
         texts = [pa.array([], pa.binary())]
         for batch in batches(lengths, QUERY_ROWS):
             flat, sizes = ids[batch].flatten().fill_null(-1).to_numpy(), lengths[batch]
-            done = self._query(_DECODE, "tokens", doc=owners_of(sizes), pos=ranges(0, sizes), id=flat)
+            tokens = {"doc": owners_of(sizes), "pos": ranges(0, sizes), "id": flat}
+            done = self._query(_DECODE, "tokens", **tokens)
             empty = pa.repeat(b"", len(sizes))
             texts.append(_fill_in(empty, done["doc"].to_numpy(), done["decoded"].combine_chunks()))
         return pa.concat_arrays(texts)

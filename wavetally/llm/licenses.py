@@ -40,7 +40,8 @@ def _grams(texts: DataFrame, width: int, position: str) -> DataFrame:
     # The outer form keeps Catalyst from splitting the text once more to test for an empty list.
     places = texts.selectExpr("*", f"posexplode_outer(words) AS ({position}, word)")
     gram = ", ".join(f"get(words, {position} + {step})" for step in range(width))
-    return project(places.where(f"{position} + {width} <= size(words)"), "*", gram=f"xxhash64({gram})")
+    whole = places.where(f"{position} + {width} <= size(words)")
+    return project(whole, "*", gram=f"xxhash64({gram})")
 
 
 def _template_table(spark: SparkSession, templates: Sequence[Template]) -> tuple[DataFrame, int]:
@@ -113,7 +114,9 @@ def _verify(bands: DataFrame, templates: DataFrame, width: int) -> DataFrame:
         end="start + size(span)",
         edits=f"levenshtein({as_letters('span')}, {as_letters('words')})",
     )
-    return project(measured, "*", similarity="(length - edits) / length", merit="length - 2 * edits")
+    return project(
+        measured, "*", similarity="(length - edits) / length", merit="length - 2 * edits"
+    )
 
 
 def _best_matches(matches: DataFrame) -> DataFrame:

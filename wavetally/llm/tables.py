@@ -1,20 +1,19 @@
-"""The tables of a corpus folder, each stored as ``<name>.parquet``."""
+"""The tables of a corpus folder, each stored as ``<name>.parquet``.
+
+- ``documents``: ``doc_id``, ``text``, ``lang``, ``n_chars`` and any others.
+- ``labels``: ``doc_id`` and ``quality`` (1 or 0), for some of the documents.
+- ``benchmark``: ``item_id`` and ``text`` of the test items that must not be trained on.
+- ``embeddings``: ``vec_id`` and ``embedding``.
+"""
 
 from pyspark.sql import DataFrame, SparkSession
 
 from wavetally.folders import child
 
-SCHEMAS = {
-    "documents": "doc_id long, text string, lang string, source string, n_chars long",
-    "labels": "doc_id long, quality int",
-    "benchmark": "item_id long, text string",
-    "embeddings": "vec_id long, embedding array<double>",
-}
-
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """Read one table of a corpus folder."""
-    return spark.read.schema(SCHEMAS[name]).parquet(child(data_dir, f"{name}.parquet"))
+    return spark.read.parquet(child(data_dir, f"{name}.parquet"))
 
 
 def read_documents(spark: SparkSession, data_dir: str) -> DataFrame:
