@@ -1,16 +1,18 @@
 """Building, rebuilding, updating and resuming the stored marts."""
 
 from dataclasses import replace
+from shutil import copytree, ignore_patterns
 
 import pytest
 from pyspark.errors import SparkRuntimeException
 
 from tests.support import assert_same_rows, expected_for, file_stamps, tuples_of
 from wavetally.cli import main
-from wavetally.errors import IncompleteTableError
+from wavetally.errors import IncompleteTableError, InputError
 from wavetally.marts import basic, harmonized, recoding, reports, trends
-from wavetally.marts.store import RECEIPT_FILE, TableStore
+from wavetally.marts.store import TableStore
 from wavetally.operators.frames import constant_table
+from wavetally.operators.reshape import ticked_answers
 from wavetally.rules import Recodes
 from wavetally.settings import DEFAULT_SETTINGS
 from wavetally.sources.exports import export_path, write_export
@@ -64,8 +66,29 @@ def assert_basic_views(spark, data_dir):
 
 def assert_harmonized_mart(spark, mart_dir, data_dir):
     tables = harmonized.open_harmonized_mart(spark, str(mart_dir))
+    expected = expected_for(data_dir)
     for name, definition in STORED_TABLES.items():
-        assert_same_rows(tables[name], expected_for(data_dir).rows(*definition))
+        wanted = expected.rows(*definition)
+        is_wider = name in ("skills", "countries")
+        assert_same_rows(tables[name].select(*wanted[0]) if is_wider else tables[name], wanted)
+    assert tables["skills"].where(f"languages != {ticked_answers(tables['skills'])}").isEmpty()
+    years = expected.rows("wage_currencies", "DISTINCT obs_year")
+    assert {f"wage_{row['obs_year']}" for row in years} <= set(tables["countries"].columns)
+
+
+def failing(table):
+    """Make a table whose tasks fail, as if its input were lost half way."""
+    return table.where("if(rand() < 2, raise_error('lost'), true)")
+
+
+def fail_writes(monkeypatch, method, *names):
+    """Make a method of the store fail while it writes the named tables."""
+    write = getattr(TableStore, method)
+
+    def attempt(store, name, table, *rest):
+        write(store, name, failing(table) if name in names else table, *rest)
+
+    monkeypatch.setattr(TableStore, method, attempt)
 
 
 def test_basic_mart_and_trends_from_csv_files(spark, awkward_dir, files_dir, tmp_path):
@@ -110,6 +133,17 @@ def test_a_delivery_replaces_only_its_own_wave(spark, awkward_dir, deserted_dir,
     assert file_stamps(tmp_path / "responses/responded_in=2020") == untouched
 
 
+def test_a_failed_delivery_leaves_the_mart_as_it_was(
+    spark, awkward_dir, small_dir, tmp_path, monkeypatch
+):
+    basic.load_delivery(load_waves(spark, awkward_dir), str(tmp_path))
+    fail_writes(monkeypatch, "replace_waves", "responses")
+    with pytest.raises(SparkRuntimeException):
+        basic.load_delivery(load_waves(spark, small_dir).only(2021), str(tmp_path))
+    basic.open_basic_mart(spark, str(tmp_path))
+    assert_basic_views(spark, awkward_dir)
+
+
 def test_trend_report_uses_a_mart_that_exists(spark, awkward_dir, tmp_path):
     basic.store_basic_mart(load_waves(spark, awkward_dir), str(tmp_path))
     report = trends.trend_report(spark, "no such folder", mart_dir=str(tmp_path))
@@ -133,14 +167,51 @@ def test_harmonized_mart_and_reports_from_csv_files(spark, awkward_dir, files_di
     }.items():
         wanted = expected_for(awkward_dir).rows(definition)
         assert_same_rows(spark.read.parquet(str(output / folder)).select(*wanted[0]), wanted)
-
-
-def test_a_resumed_build_keeps_finished_tables_and_redoes_the_rest(spark, awkward_dir, tmp_path):
+    wide = spark.read.parquet(str(output / "salary_by_experience_wide"))
+    areas = expected_for(awkward_dir).rows("salary_by_experience", "DISTINCT area")
+    assert len(wide.columns) == 2 + len(areas)
+
+
+def test_an_added_wave_gives_the_mart_of_a_full_build(
+    spark, awkward_dir, files_dir, tmp_path, monkeypatch
+):
+    mart, delivery = tmp_path / "mart", tmp_path / "delivery"
+    copytree(files_dir, delivery, ignore=ignore_patterns("wave_2020.csv", "wave_2021.csv"))
+    rules, add = ["--rules", awkward_dir], ["add-wave", str(delivery), str(mart)]
+    main(["harmonized-mart", files_dir, str(mart), *rules, "--years", "2020", "2021"])
+    store, earlier_answers = TableStore(spark, str(mart)), file_stamps(mart / "answers")
+    totals = tuples_of(harmonized.table_totals(store))
+
+    with pytest.raises(SystemExit, match="other rules"):
+        main([*add, "2022"])
+    with pytest.raises(SystemExit, match="precedes"):
+        main([*add, "2020", *rules])
+    with monkeypatch.context() as patch, pytest.raises(SparkRuntimeException):
+        fail_writes(patch, "write", "profiles")
+        main([*add, "2022", *rules])
+    assert tuples_of(harmonized.table_totals(store)) == totals
+
+    for _ in range(2):
+        main([*add, "2022", *rules])
+        assert_harmonized_mart(spark, mart, awkward_dir)
+    assert earlier_answers.items() <= file_stamps(mart).items()
+
+
+def test_a_resumed_build_keeps_finished_tables_and_refuses_other_inputs(
+    spark, awkward_dir, scarce_dir, tmp_path, monkeypatch
+):
     study, economy = load_study_and_economy(spark, awkward_dir)
     store = TableStore(spark, str(tmp_path))
-    harmonized.store_harmonized_mart(study, economy, store)
-    spark.range(3).write.parquet(store.path("profiles"), mode="overwrite")
-    (tmp_path / "skills" / RECEIPT_FILE).unlink()
+    with monkeypatch.context() as patch, pytest.raises(SparkRuntimeException):
+        fail_writes(patch, "write", "profiles", "skills")
+        harmonized.store_harmonized_mart(study, economy, store)
+    for changed in [
+        (replace(study, recodes=Recodes()), economy),
+        (study, replace(economy, usd_rates={})),
+        (study, replace(economy, gdp_points=read_table(spark, scarce_dir, "gdp_points"))),
+    ]:
+        with pytest.raises(InputError, match="other inputs or rules"):
+            harmonized.store_harmonized_mart(*changed, store, resume=True)
     finished = file_stamps(tmp_path / "answers") | file_stamps(tmp_path / "countries")
     with pytest.raises(IncompleteTableError, match="profiles"):
         harmonized.open_harmonized_mart(spark, str(tmp_path))
@@ -159,19 +230,22 @@ def test_tables_of_an_earlier_build_do_not_count_as_complete(spark, tmp_path):
     assert not store.is_complete("numbers")
 
 
-def test_a_failed_wave_keeps_its_table_incomplete_until_it_is_loaded_again(spark, tmp_path):
+def test_waves_are_replaced_together_or_not_at_all(spark, tmp_path):
     store = TableStore(spark, str(tmp_path))
     rows = constant_table(spark, [(1, "a"), (2, "b")], wave="int", answer="string")
-    failing = rows.selectExpr("wave", "string(raise_error('lost')) AS answer")
+    half_lost = rows.selectExpr("wave", "if(wave = 1, 'new', raise_error('lost')) AS answer")
     with pytest.raises(SparkRuntimeException):
-        store.replace_waves("answers", failing, "wave", [1])
-    store.replace_waves("answers", rows, "wave", [2])
+        store.replace_waves("answers", half_lost, "wave", [1, 2])
     assert not store.is_complete("answers")
-    store.replace_waves("answers", rows, "wave", [1])
+
+    for years in ([1], [1, 2]):
+        store.replace_waves("answers", rows, "wave", years)
+    with pytest.raises(SparkRuntimeException):
+        store.replace_waves("answers", half_lost, "wave", [1, 2])
     assert tuples_of(store.read("answers")) == [(1, "a"), (2, "b")]
 
 
-def test_recoding_can_be_repeated_and_undone(spark, awkward_dir, tmp_path):
+def test_recoding_can_be_interrupted_repeated_and_undone(spark, awkward_dir, tmp_path, monkeypatch):
     study, store = load_study(spark, awkward_dir), TableStore(spark, str(tmp_path))
 
     def assert_stored(definition):
@@ -179,6 +253,12 @@ def test_recoding_can_be_repeated_and_undone(spark, awkward_dir, tmp_path):
         assert_same_rows(stored, expected_for(awkward_dir).rows(definition))
 
     recoding.store_recodable_answers(study, store)
+    with monkeypatch.context() as patch, pytest.raises(SparkRuntimeException):
+        fail_writes(patch, "replace_waves", recoding.TABLE)
+        recoding.apply_recodes(store, study.recodes)
+    assert recoding.outdated_waves(store, study.recodes) == [2020, 2021, 2022]
+    assert_stored("renamed_answers")
+
     one_wave_only = replace(study.recodes, by_question={"Q5": {"No": "Nope"}})
     assert recoding.apply_recodes(store, one_wave_only) == [2022]
     assert recoding.apply_recodes(store, study.recodes) == [2020, 2021, 2022]

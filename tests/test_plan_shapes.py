@@ -9,6 +9,8 @@ from tests.support import physical_plan
 from wavetally import queries
 from wavetally.errors import SetupError
 from wavetally.folders import exists, scratch_folder, work_folder
+from wavetally.operators.joins import compute_once
+from wavetally.plans import cohort
 
 
 def columns_read(table):
@@ -49,6 +51,24 @@ def test_one_scan_and_one_shuffle_are_enough(spark, awkward_dir, query):
     assert not re.search("SinglePartition|Cartesian|NestedLoop|EvalPython|InArrow|InPandas", plan)
 
 
+def test_category_report_counts_answers_and_members_in_one_scan(spark, awkward_dir, monkeypatch):
+    plans = []
+
+    def record(table):
+        plans.append(physical_plan(table))
+        return compute_once(table)
+
+    monkeypatch.setattr(cohort, "compute_once", record)
+    plans.append(physical_plan(cohort.category_report(spark, awkward_dir)))
+    assert [plan.count("FileScan") for plan in plans] == [3, 0]
+
+
+def test_country_lookups_are_broadcast_only_while_they_are_small(spark, awkward_dir, request):
+    assert physical_plan(queries.country_wages(spark, awkward_dir)).count("BroadcastHashJoin") == 3
+    request.getfixturevalue("nothing_is_small")
+    assert "Broadcast" not in physical_plan(queries.country_wages(spark, awkward_dir))
+
+
 def test_free_text_is_counted_once_and_cut_to_its_leaders_before_ranking(spark, awkward_dir):
     ranked = queries.top_answers_by_title(spark, awkward_dir)
     ranked.collect()

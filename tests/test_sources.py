@@ -8,13 +8,13 @@ from pathlib import Path
 
 import pytest
 from py4j.protocol import Py4JJavaError
+from pyspark.errors import SparkRuntimeException
 
 from tests.awkward_data import HOSTILE_TEXTS
 from tests.support import assert_same_rows, expected_for, tuples_of
 from wavetally.errors import InputError
 from wavetally.operators.frames import constant_table
 from wavetally.rules import Crosswalk
-from wavetally.sources import exports
 from wavetally.sources.exports import ingest_export, record_sizes, write_export
 from wavetally.sources.lookups import profile_columns, read_lookup, write_lookup
 from wavetally.sources.records import RecordExport, export_record_answers, export_record_validation
@@ -23,16 +23,6 @@ from wavetally.sources.tables import read_table
 from wavetally.waves import Waves
 
 
-@pytest.fixture(params=["by file", "by split"])
-def either_reader(request, spark, monkeypatch):
-    """Run a test with each way of reading an export; the splits are shorter than some records."""
-    if request.param == "by split":
-        monkeypatch.setattr(exports, "MAX_BYTES_PER_TASK", 0)
-        spark.conf.set("spark.sql.files.maxPartitionBytes", "2000")
-    yield
-    spark.conf.unset("spark.sql.files.maxPartitionBytes")
-
-
 def csv_text(records, line_end="\n"):
     text = io.StringIO()
     csv.writer(text, lineterminator=line_end).writerows(records)
@@ -47,7 +37,6 @@ def ingest(spark, tmp_path, files, headers=None):
     return ingest_export(spark, 2020, str(export), str(tmp_path / "stored"), headers)
 
 
-@pytest.mark.usefixtures("either_reader")
 def test_every_cell_survives_export_and_ingest(spark, tmp_path):
     jumbles = ["".join(chars) for chars in product('",\\\r\n\0 a', repeat=3)]
     cells = [(text, None, text) for text in HOSTILE_TEXTS + jumbles] + [(None, None, None)] * 2
@@ -61,7 +50,6 @@ def test_every_cell_survives_export_and_ingest(spark, tmp_path):
     assert spark.read.parquet(str(tmp_path / "stored/respondents")).count() == len(cells)
 
 
-@pytest.mark.usefixtures("either_reader")
 def test_records_are_numbered_through_many_files_in_name_order(spark, tmp_path):
     sizes = [0, 1, 300, 0, 2, *range(1, 30)]
     numbers = iter(range(sum(sizes)))
@@ -73,7 +61,6 @@ def test_records_are_numbered_through_many_files_in_name_order(spark, tmp_path):
     assert tuples_of(wave.respondents) == [(n, str(n), None) for n in range(1, sum(sizes))]
 
 
-@pytest.mark.usefixtures("either_reader")
 def test_a_spreadsheet_style_export_is_read(spark, tmp_path):
     records = [["Duration (in seconds)", "Q7_Part_1"], ["Time", "Which?"], ["51", ' a "b" ']]
     text = "\N{ZERO WIDTH NO-BREAK SPACE}" + csv_text(records, line_end="\r\n")
@@ -81,17 +68,37 @@ def test_a_spreadsheet_style_export_is_read(spark, tmp_path):
     assert tuples_of(record_sizes(Waves([wave]))) == [(2020, 1, 2, 9, ' a "b" ')]
 
 
-@pytest.mark.usefixtures("either_reader")
 def test_records_with_many_lines_stay_whole(spark, tmp_path):
     cells = [(str(n), 'a "b",\n\n"c\r\n' * (n * 7 % 23) ** 2 or None) for n in range(25)]
     wave = ingest(spark, tmp_path, {"one.csv": csv_text([("Q1", "Q2"), *cells])})
     assert tuples_of(wave.respondents) == [(n, *cells[n]) for n in range(1, len(cells))]
 
 
-def test_a_stray_quote_fails_a_split_file_instead_of_shifting_records(spark, tmp_path, monkeypatch):
-    monkeypatch.setattr(exports, "MAX_BYTES_PER_TASK", 0)
-    with pytest.raises(InputError, match="stray quote"):
-        ingest(spark, tmp_path, {"a.csv": 'Q1,Q2\nx,y\n15" screen,y\nx,y\n'})
+@pytest.mark.parametrize("files", [1, 3])
+@pytest.mark.parametrize("end", ["\r\n", "\n", "\r"])
+def test_quoted_line_ends_and_stray_quotes_stay_and_short_records_are_padded(
+    spark, tmp_path, end, files
+):
+    records = ['"x\r\ny",15" screen,z', '"a\rb",,"c\nd\r"', 'short,"one,\r\n"', "shorter"]
+    cells = [("x\r\ny", '15" screen', "z"), ("a\rb", None, "c\nd\r"), ("short", "one,\r\n", None)]
+    texts = {
+        f"{n}.csv": end.join(["Q1,Q2,Q3", *["a,b,c"] * (n == 0), *records, *[""] * (n % 2)])
+        for n in range(files)
+    }
+    stored = [row[1:] for row in tuples_of(ingest(spark, tmp_path, texts).respondents)]
+    assert stored == [*cells, ("shorter", None, None)] * files
+
+
+def test_short_records_are_padded_throughout_a_file_of_several_buffers(spark, tmp_path):
+    cell = 'a "b",\n' * 700
+    wave = ingest(spark, tmp_path, {"a.csv": csv_text([("Q1", "Q2"), *[(cell,)] * 601])})
+    assert tuples_of(wave.respondents.groupBy("Q1", "Q2").count()) == [(cell, None, 600)]
+
+
+@pytest.mark.parametrize("record", ["a,b,c", "a,,"])
+def test_a_record_with_too_many_fields_is_refused(spark, tmp_path, record):
+    with pytest.raises(SparkRuntimeException, match="malformed record"):
+        ingest(spark, tmp_path, {"a.csv": f"Q1,Q2\nx,y\n{record}\n"})
 
 
 def test_an_unexpected_header_is_refused(spark, tmp_path):
@@ -99,13 +106,11 @@ def test_an_unexpected_header_is_refused(spark, tmp_path):
         ingest(spark, tmp_path, {"a.csv": "Q2,Q1\nx,y\n"}, headers=["Q1", "Q2"])
 
 
-@pytest.mark.usefixtures("either_reader")
 def test_files_with_different_headers_are_refused(spark, tmp_path):
-    with pytest.raises((InputError, Py4JJavaError), match="another header|header does not conform"):
+    with pytest.raises(Py4JJavaError, match="header does not conform"):
         ingest(spark, tmp_path, {"a.csv": "Q1,Q2\nx,y\n", "b.csv": "Q2,Q1\ny,x\n"})
 
 
-@pytest.mark.usefixtures("either_reader")
 def test_an_export_without_question_texts_is_refused(spark, tmp_path):
     with pytest.raises(InputError, match="question texts"):
         ingest(spark, tmp_path, {"a.csv": "Q1,Q2\n"})

@@ -8,12 +8,14 @@ from pyspark.sql import SparkSession
 
 from wavetally import queries
 from wavetally.errors import WavetallyError
-from wavetally.marts import basic, harmonized, reports, trends
+from wavetally.marts import basic, harmonized, new_wave, reports, trends
 from wavetally.plans.answers import Segment
 from wavetally.plans.cohort import DEFAULT_STYLE
 from wavetally.presets import DATA_SCIENCE_RULES, DATA_SCIENCE_STYLE
+from wavetally.rules import Rules
 from wavetally.session import create_session
 from wavetally.settings import DEFAULT_SETTINGS, Settings
+from wavetally.sources.blocks import ingest_large_export
 from wavetally.sources.tables import load_rules
 
 Job = Callable[[SparkSession, argparse.Namespace], None]
@@ -23,10 +25,17 @@ def _settings(args: argparse.Namespace) -> Settings:
     return Settings(years=tuple(args.years))
 
 
+def _segment(args: argparse.Namespace) -> Segment | None:
+    return Segment(args.country, basic.COUNTRY_CODES) if args.country else None
+
+
+def _rules(spark: SparkSession, args: argparse.Namespace) -> Rules:
+    return load_rules(spark, args.rules) if args.rules else DATA_SCIENCE_RULES
+
+
 def _basic_mart(spark: SparkSession, args: argparse.Namespace) -> None:
     """Build the basic mart from CSV exports."""
-    segment = Segment(args.country, basic.COUNTRY_CODES) if args.country else None
-    basic.build_basic_mart(spark, args.input_dir, args.mart_dir, segment, _settings(args))
+    basic.build_basic_mart(spark, args.input_dir, args.mart_dir, _segment(args), _settings(args))
 
 
 def _load_wave(spark: SparkSession, args: argparse.Namespace) -> None:
@@ -41,12 +50,22 @@ def _trends(spark: SparkSession, args: argparse.Namespace) -> None:
 
 def _harmonized_mart(spark: SparkSession, args: argparse.Namespace) -> None:
     """Build the harmonized mart from CSV exports and lookup files."""
-    rules = load_rules(spark, args.rules) if args.rules else DATA_SCIENCE_RULES
+    rules, settings = _rules(spark, args), _settings(args)
     harmonized.build_harmonized_mart(
-        spark, args.input_dir, rules, args.mart_dir, args.resume, _settings(args)
+        spark, args.input_dir, rules, args.mart_dir, args.resume, settings, _segment(args)
     )
 
 
+def _add_wave(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Add a new year's CSV export to a harmonized mart."""
+    new_wave.add_wave(spark, args.input_dir, args.year, _rules(spark, args), args.mart_dir)
+
+
+def _large_export(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Cut one very large CSV export into stored records, and print how many had each verdict."""
+    ingest_large_export(spark, args.file, args.output_dir).groupBy("verdict").count().show()
+
+
 def _reports(spark: SparkSession, args: argparse.Namespace) -> None:
     """Write the data of all reports from a harmonized mart, and print control totals."""
     style = DATA_SCIENCE_STYLE if args.preset else DEFAULT_STYLE
@@ -78,16 +97,21 @@ def _parser() -> argparse.ArgumentParser:
         command.add_argument(
             "--years", type=int, nargs="+", default=DEFAULT_SETTINGS.years, help="waves to read"
         )
+        command.add_argument("--country", help="keep only the respondents of this country")
         return command
 
-    command = add_build("basic-mart", _basic_mart)
-    command.add_argument("--country", help="keep only the respondents of this country")
+    rules_help = "folder of rule tables to use instead of the preset"
+    add_build("basic-mart", _basic_mart)
     command = add("load-wave", _load_wave, "input_dir", "mart_dir")
     command.add_argument("year", type=int)
     add("trends", _trends, "mart_dir", "output_dir")
     command = add_build("harmonized-mart", _harmonized_mart)
-    command.add_argument("--rules", help="folder of rule tables to use instead of the preset")
+    command.add_argument("--rules", help=rules_help)
     command.add_argument("--resume", action="store_true", help="finish an interrupted build")
+    command = add("add-wave", _add_wave, "input_dir", "mart_dir")
+    command.add_argument("year", type=int)
+    command.add_argument("--rules", help=rules_help)
+    add("large-export", _large_export, "file", "output_dir")
     command = add("reports", _reports, "mart_dir", "output_dir")
     command.add_argument("--preset", action="store_true", help="use the preset's report style")
     command = add("query", _query)

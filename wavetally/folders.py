@@ -1,20 +1,26 @@
 """Paths on any Hadoop file system, and work folders that every executor can reach."""
 
 import atexit
+import json
 import shutil
 import tempfile
 import uuid
-from collections.abc import Iterator
-from contextlib import contextmanager
+from collections.abc import Iterator, Sequence
+from contextlib import closing, contextmanager
 from functools import cache
+from operator import itemgetter
+from typing import Any
 
 from py4j.java_gateway import JavaObject
+from py4j.protocol import Py4JJavaError
 from pyspark.sql import DataFrame, SparkSession
 
 from wavetally.errors import SetupError
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
+_ABSENT_OR_TORN = ("FileNotFoundException", "ChecksumException", "EOFException")
+
 
 def child(folder: str, *names: str) -> str:
     """Join names to a folder that may be a URI."""
@@ -32,26 +38,50 @@ def exists(spark: SparkSession, path: str) -> bool:
     return file_system.exists(location)
 
 
-def read_text(spark: SparkSession, path: str) -> str | None:
-    """Read a small bookkeeping file, or give ``None`` if it does not exist."""
+def read_start(spark: SparkSession, path: str, size: int = 2**31 - 1) -> bytes:
+    """Read a small file, or the first ``size`` bytes of any."""
     file_system, location = _locate(spark, path)
-    if not file_system.exists(location):
-        return None
-    stream = file_system.open(location)
-    try:
-        return bytes(stream.readAllBytes()).decode()
-    finally:
-        stream.close()
+    with closing(file_system.open(location)) as stream:
+        return bytes(stream.readNBytes(size))
 
 
-def write_text(spark: SparkSession, path: str, text: str) -> None:
-    """Write a small bookkeeping file."""
-    file_system, location = _locate(spark, path)
-    stream = file_system.create(location, True)
-    try:
-        stream.write(text.encode())
-    finally:
-        stream.close()
+def _versions(spark: SparkSession, path: str) -> list[tuple[int, Any]]:
+    """Read the two files of a record, passing over one that is absent or torn."""
+    versions = []
+    for copy in (0, 1):
+        try:
+            serial, value = json.loads(read_start(spark, f"{path}.{copy}"))
+        except ValueError:
+            continue
+        except Py4JJavaError as error:
+            if error.java_exception.getClass().getSimpleName() in _ABSENT_OR_TORN:
+                continue
+            raise
+        versions.append((serial, value))
+    return sorted(versions, key=itemgetter(0))
+
+
+def published(spark: SparkSession, path: str) -> Any:
+    """Give the last value that ``publish`` wrote in full, or ``None`` before the first."""
+    versions = _versions(spark, path)
+    return versions[-1][1] if versions else None
+
+
+def publish(spark: SparkSession, path: str, value: Any) -> None:
+    """Replace a small JSON record so that a reader always finds the old value or the new one.
+
+    Two numbered files are written in turn, which needs no atomic rename from the file system.
+    """
+    serial = max((serial for serial, _ in _versions(spark, path)), default=-1) + 1
+    file_system, location = _locate(spark, f"{path}.{serial % 2}")
+    with closing(file_system.create(location, True)) as stream:
+        stream.write(json.dumps([serial, value]).encode())
+
+
+def files_digest(spark: SparkSession, paths: Sequence[str]) -> int | None:
+    """Digest the names, sizes and times of the files at some paths, without reading them."""
+    files = spark.read.format("binaryFile").load(sorted(set(paths)))
+    return files.selectExpr("bit_xor(xxhash64(path, length, modificationTime))").first()[0]
 
 
 @cache
@@ -98,6 +128,9 @@ def save(table: DataFrame, path: str, partition_by: str | None = None) -> DataFr
     return stored.select(*table.columns) if partition_by else stored
 
 
-def stage(table: DataFrame) -> DataFrame:
-    """Compute a table once into a work folder, where it survives the loss of executors."""
-    return save(table, work_folder(table.sparkSession, "stage"))
+def stage(table: DataFrame, path: str | None = None) -> DataFrame:
+    """Compute a table once into a work folder, where it survives the loss of executors.
+
+    A table that no returned DataFrame reads should be given a ``path`` in a scratch folder.
+    """
+    return save(table, path or work_folder(table.sparkSession, "stage"))

@@ -103,13 +103,18 @@ def build_basic_mart(
 
 
 def load_delivery(delivery: Waves, mart_dir: str) -> BasicMart:
-    """Add the delivered waves to a mart, replacing whatever it holds for their years."""
+    """Add the delivered waves to a mart, replacing whatever it holds for their years.
+
+    A delivery that fails leaves the mart as it was.
+    """
     store, years = TableStore(delivery.spark, mart_dir), delivery.years
-    in_parallel(
-        delivery.spark,
-        lambda: store.replace_waves("questions", list_questions(delivery), "surveyed_in", years),
-        lambda: store.replace_waves("responses", long_answers(delivery), "responded_in", years),
-    )
+    questions = list_questions(delivery)
+    with store.transaction():
+        in_parallel(
+            delivery.spark,
+            lambda: store.replace_waves("questions", questions, "surveyed_in", years),
+            lambda: store.replace_waves("responses", long_answers(delivery), "responded_in", years),
+        )
     return open_basic_mart(delivery.spark, mart_dir)
 
 

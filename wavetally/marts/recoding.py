@@ -28,25 +28,26 @@ def store_recodable_answers(study: Study, store: TableStore) -> None:
     store.write_by_wave(TABLE, answers, "surveyed_in", study.waves.years)
 
 
+def outdated_waves(store: TableStore, recodes: Recodes) -> list[int]:
+    """List the waves whose stored answers do not yet follow the rules."""
+    label = recodes.for_rows("question_index", _FIRST_LABEL)
+    outdated = distinct_values(store.read(TABLE).where(f"response != {label}"), "surveyed_in")
+    return sorted(row.surveyed_in for row in outdated.collect())
+
+
 def apply_recodes(store: TableStore, recodes: Recodes) -> list[int]:
     """Bring the stored answers in line with the full set of rules; give the waves rewritten.
 
-    Spark writes the new partitions aside and swaps them in when the job commits. Waves in
-    which nothing would change are left alone.
+    They all change at once. An interrupted update changes none, so they stay ``outdated_waves``.
     """
-    answers = store.read(TABLE)
-    label = recodes.for_rows("question_index", _FIRST_LABEL)
-    outdated = distinct_values(answers.where(f"response != {label}"), "surveyed_in")
-    years = sorted(row.surveyed_in for row in outdated.collect())
+    years = outdated_waves(store, recodes)
     if years:
+        label = recodes.for_rows("question_index", _FIRST_LABEL)
         changes = {
             "response": F.expr(label),
             "recoded_from": F.expr(f"nullif({_FIRST_LABEL}, {label})"),
         }
-        writer = answers.where(one_of("surveyed_in", years)).withColumns(changes).write
-        writer.option("partitionOverwriteMode", "dynamic").parquet(
-            store.path(TABLE), mode="overwrite", partitionBy="surveyed_in"
-        )
+        store.replace_waves(TABLE, store.read(TABLE).withColumns(changes), "surveyed_in", years)
     return years
 
 

@@ -5,12 +5,15 @@ read. Left to itself it may broadcast a table of respondents, or shuffle one on
 label just to meet a few dozen countries, so the joins here always name their strategy.
 """
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from wavetally.errors import InputError
 from wavetally.folders import stage
-from wavetally.operators.frames import summarize
+from wavetally.functions.sql import Sql
+from wavetally.operators.frames import project, summarize
 
 MAX_BROADCAST_ROWS = 50_000
 MAX_BROADCAST_BYTES = 16 * 1024 * 1024
@@ -30,14 +33,24 @@ def compute_once(table: DataFrame) -> DataFrame:
     return stage(table) if small is None else small
 
 
-def as_dimension(table: DataFrame) -> DataFrame:
+def as_dimension(table: DataFrame, path: str | None = None) -> DataFrame:
     """Prepare the right side of a lookup join.
 
-    A small table is broadcast. A larger one is staged and merge-joined: with a plain scan
-    on this side, adaptive execution can split the partitions of a hot key on the other.
+    A small table is broadcast. A larger one is staged, at ``path`` if given, and merge-joined:
+    with a plain scan on this side, adaptive execution can split a hot key on the other.
     """
     small = _fetch_if_small(table)
-    return stage(table).hint("merge") if small is None else F.broadcast(small)
+    return stage(table, path).hint("merge") if small is None else F.broadcast(small)
+
+
+def with_totals(counts: DataFrame, keys: Sequence[str], **totals: Sql) -> DataFrame:
+    """Add aggregates over each row's group to a materialized table. A null key is a group too.
+
+    A window would give the same, but would put all the rows of a group into one task.
+    """
+    keyed = project(counts, "*", total_key=f"struct({', '.join(keys)})")
+    summed = as_dimension(summarize(keyed, ["total_key"], **totals))
+    return keyed.join(summed, "total_key", "left").drop("total_key")
 
 
 def join_respondents(rows: DataFrame, other: DataFrame, how: str = "left") -> DataFrame:

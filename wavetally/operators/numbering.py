@@ -121,13 +121,15 @@ def close_gaps(stored: DataFrame, serial: str) -> tuple[DataFrame, int]:
     return stored.withColumn(serial, renumbered), total
 
 
-def number_in_order(rows: DataFrame, order: Sequence[Sql], name: str) -> DataFrame:
+def number_in_order(
+    rows: DataFrame, order: Sequence[Sql], name: str, path: str | None = None
+) -> DataFrame:
     """Number all rows from 1 by ascending expressions that leave no ties.
 
-    The rows are sorted across tasks and stored, so that their serial numbers stay fixed.
+    The rows are sorted across tasks and staged, at ``path`` if given, to fix their numbers.
     """
     ordered = rows.orderBy(*map(F.expr, order)).withColumn(name, F.monotonically_increasing_id())
-    numbered, _ = close_gaps(stage(ordered), name)
+    numbered, _ = close_gaps(stage(ordered, path), name)
     return numbered
 
 

@@ -4,10 +4,11 @@ from collections.abc import Iterable, Mapping, Sequence
 from itertools import count
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from wavetally.errors import InputError
 from wavetally.functions.classify import has_all
-from wavetally.functions.sql import Scalar, Sql, literal
+from wavetally.functions.sql import Scalar, Sql, literal, quoted, text_array
 from wavetally.operators.frames import project, summarize
 
 
@@ -74,7 +75,20 @@ def pivot_values(
 
 
 def multi_hot(rows: DataFrame, selection: str) -> DataFrame:
-    """Replace an array of answers with one 0/1 column for every answer that occurs."""
+    """Add one 0/1 column for every answer in an array column, with the answer as its metadata."""
     options = column_names(pivot_keys(rows, f"explode({selection})"), taken=rows.columns)
-    flags = {name: has_all(selection, [option]) for name, option in options.items()}
-    return project(rows, "*", **flags).drop(selection)
+    flags = (
+        F.expr(has_all(selection, [option])).alias(name, metadata={"answer": option})
+        for name, option in options.items()
+    )
+    return rows.select("*", *flags)
+
+
+def ticked_answers(flags: DataFrame) -> Sql:
+    """List, in sorted order, the answers whose column from ``multi_hot`` is 1."""
+    ticked = [
+        f"if({quoted(field.name)} = 1, {literal(field.metadata['answer'])}, NULL)"
+        for field in flags.schema
+        if "answer" in field.metadata
+    ]
+    return f"array_compact({text_array(ticked)})"

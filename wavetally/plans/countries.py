@@ -1,5 +1,8 @@
 """The country table: region, GDP, income band and yearly minimum wage in dollars."""
 
+from collections.abc import Sequence
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -9,10 +12,18 @@ from wavetally.functions.classify import income_band
 from wavetally.functions.sql import constant_array, literal, looked_up, replaced
 from wavetally.operators.frames import distinct_values, project, summarize, union_all
 from wavetally.operators.impute import fill_in_turn, fill_with_group_means
+from wavetally.operators.joins import as_dimension
 from wavetally.operators.numbering import number_in_order
 from wavetally.operators.ranking import first_per_key
-from wavetally.operators.reshape import pivot_values
-from wavetally.plans.wages import BASE_WAGE, recent_local_wages, wages_by_country
+from wavetally.operators.reshape import pivot_keys, pivot_values
+from wavetally.parallel import in_parallel
+from wavetally.plans.wages import (
+    BASE_WAGE,
+    BASE_YEAR,
+    REPORTED_YEARS,
+    recent_local_wages,
+    wages_by_country,
+)
 from wavetally.rules import CountryFixes
 from wavetally.sources.tables import load_country_fixes, load_study_and_economy, read_table
 
@@ -51,30 +62,32 @@ def recent_gdp(points: DataFrame, entities: DataFrame, fixes: CountryFixes) -> D
     return first_per_key(yearly, ["country"], "geo_code")
 
 
-def locate_countries(countries: DataFrame, economy: Economy) -> DataFrame:
-    """Add region, local name, GDP and income band to a table with one row per ``country``."""
+def locate_countries(countries: DataFrame, economy: Economy, *more: DataFrame) -> DataFrame:
+    """Add region, local name, GDP, income band and ``more`` lookups to each ``country``."""
     areas = first_per_key(
         economy.country_areas, ["country"], "area NULLS LAST, local_name NULLS LAST"
     )
-    gdp = recent_gdp(economy.gdp_points, economy.geo_entities, economy.fixes)
-    located = countries.join(areas.hint("merge"), "country", "left")
-    located = located.join(gdp.drop("geo_code").hint("merge"), "country", "left")
-    return project(located, "*", gdp_group=income_band(BANDING_GDP))
+    gdp = recent_gdp(economy.gdp_points, economy.geo_entities, economy.fixes).drop("geo_code")
+    loads = (partial(as_dimension, lookup) for lookup in (areas, gdp, *more))
+    for lookup in in_parallel(countries.sparkSession, *loads):
+        countries = countries.join(lookup, "country", "left")
+    added = [name for lookup in more for name in lookup.drop("country").columns]
+    band = f"{income_band(BANDING_GDP)} AS gdp_group"
+    return project(countries, *countries.drop(*added).columns, band, *added)
 
 
-def describe_countries(countries: DataFrame, economy: Economy) -> DataFrame:
-    """Add the minimum wage to ``locate_countries``, converted to dollars a year.
+def describe_countries(
+    countries: DataFrame, economy: Economy, wage_years: Sequence[int] = (BASE_YEAR,)
+) -> DataFrame:
+    """Add the minimum wages to ``locate_countries``, and the base year's in dollars a year.
 
     A country with a region but no wage takes the mean of the given countries in its region
     and income band, or else in its band.
     """
-    wages = wages_by_country(recent_local_wages(economy.wage_observations, economy.fixes))
+    observed = recent_local_wages(economy.wage_observations, economy.fixes)
     currency = f"coalesce(currency_unit, {looked_up('country', economy.fixes.currencies)})"
-    local = (
-        locate_countries(countries, economy)
-        .join(wages.hint("merge"), "country", "left")
-        .withColumn("currency_unit", F.expr(currency))
-    )
+    local = locate_countries(countries, economy, wages_by_country(observed, wage_years))
+    local = local.withColumn("currency_unit", F.expr(currency))
     converted = project(
         local,
         "*",
@@ -96,6 +109,13 @@ def country_table(profiles: DataFrame, economy: Economy) -> DataFrame:
     return describe_countries(distinct_values(profiles, "country"), economy)
 
 
+def country_history(profiles: DataFrame, economy: Economy) -> DataFrame:
+    """Give ``country_table`` with a wage column for each reported year and each later one found."""
+    found = pivot_keys(recent_local_wages(economy.wage_observations, economy.fixes), "obs_year")
+    years = sorted({*REPORTED_YEARS, *found})
+    return describe_countries(distinct_values(profiles, "country"), economy, years)
+
+
 def fill_wages_in_order(submissions: DataFrame, economy: Economy) -> DataFrame:
     """Fill wages in the order in which countries first appear, and compare with the usual fill.
 

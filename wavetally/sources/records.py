@@ -17,30 +17,13 @@ from wavetally.operators.numbering import Extent, plan_numbering
 from wavetally.operators.reshape import unpack
 from wavetally.parallel import in_parallel
 from wavetally.settings import MISSING_TOKENS
-from wavetally.sources.csv_files import BYTE_ORDER_MARK
+from wavetally.sources.csv_files import BYTE_ORDER_MARK, split_fields, unquoted
 from wavetally.sources.tables import read_table
 from wavetally.waves import question_code, question_type
 
 IS_ACCEPTED: Sql = one_of("verdict", ("ok", "short"))
 IS_REJECTED: Sql = one_of("verdict", ("bad_quoting", "too_many_fields"))
 
-# Possessive quantifiers never backtrack, so any field takes linear time and constant stack.
-_FIELD = r'(?:"(?:[^"]++|"")*+"|(?!")[^,]*+)'
-_WELL_QUOTED = literal(rf"\A{_FIELD}(?:,{_FIELD})*+\z")
-_FIELD_AND_COMMA = literal(f"({_FIELD}),")
-
-
-def split_fields(record: Sql) -> Sql:
-    """Split a record into fields that keep their quotes; null if it is empty or badly quoted."""
-    return f"""CASE WHEN {record} != '' AND {record} RLIKE {_WELL_QUOTED}
-        THEN regexp_extract_all({record} || ',', {_FIELD_AND_COMMA}, 1) END"""
-
-
-def unquoted(field: Sql) -> Sql:
-    """Remove a field's enclosing quotes, and make the doubled quotes inside them single."""
-    inside = f"substring({field}, 2, length({field}) - 2)"
-    return f"""if(startswith({field}, '"'), replace({inside}, '""', '"'), {field})"""
-
 
 @dataclass(frozen=True)
 class RecordExport:

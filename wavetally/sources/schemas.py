@@ -13,6 +13,7 @@ SCHEMAS: Mapping[str, Schema] = {
     "answer_recodes": {"question": "string", "raw_answer": "string", "clean_answer": "string"},
     "country_areas": {"country": "string", "area": "string", "local_name": "string"},
     "country_fixes": {"fix_kind": "string", "country_name": "string", "fix_value": "string"},
+    "export_blocks": {"block_pos": "bigint", "block_text": "string"},
     "export_records": {"file_pos": "bigint", "record_text": "string"},
     "gdp_points": {"geo_code": "string", "obs_year": "int", "gdp_pcap": "double"},
     "geo_entities": {

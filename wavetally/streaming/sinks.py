@@ -1,7 +1,8 @@
 """Parquet tables that a stream can update, for results that are not append-only.
 
-Every micro-batch writes a folder named after it and only then publishes its number. A batch
-that is replayed after a restart writes the same folder again, so nothing is counted twice.
+Every micro-batch writes a folder of its own and only then publishes its number. A batch that is
+replayed after a restart is passed over or written again, so nothing is counted twice. The
+folders are reused in a ring, so a stream that runs for ever keeps a bounded number of them.
 """
 
 from collections.abc import Sequence
@@ -9,7 +10,7 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 
-from wavetally.folders import child, read_text, write_text
+from wavetally.folders import child, publish, published
 from wavetally.operators.frames import constant_table, project, summarize
 from wavetally.sources.schemas import Schema, ddl
 
@@ -19,29 +20,37 @@ BATCHES_PER_SNAPSHOT = 20
 
 @dataclass(frozen=True)
 class BatchFolders:
-    """A folder with one table ``batch=<number>`` per micro-batch."""
+    """A folder with the tables of the last ``kept`` micro-batches."""
 
     path: str
     schema: Schema
+    kept: int = 2 * BATCHES_PER_SNAPSHOT
 
     def publish(self, rows: DataFrame, batch: int) -> None:
         """Write a batch's table and make it the latest."""
-        folder = child(self.path, f"batch={batch}")
-        rows.select(*self.schema).write.parquet(folder, mode="overwrite")
-        write_text(rows.sparkSession, child(self.path, LATEST_FILE), str(batch))
+        spark, numbered = rows.sparkSession, project(rows, *self.schema, batch=f"{batch}L")
+        if batch <= self.latest(spark):
+            # Readers may be using its folder, but the stream's state needs the rows computed.
+            numbered.write.format("noop").mode("overwrite").save()
+            return
+        numbered.write.parquet(self._folder(batch), mode="overwrite")
+        publish(spark, child(self.path, LATEST_FILE), batch)
 
     def latest(self, spark: SparkSession) -> int:
         """Give the number of the last published batch, or -1 before the first."""
-        number = read_text(spark, child(self.path, LATEST_FILE))
-        return -1 if number is None else int(number)
+        number = published(spark, child(self.path, LATEST_FILE))
+        return -1 if number is None else number
 
     def read(self, spark: SparkSession, first: int, last: int) -> DataFrame:
         """Read the tables of a span of batches, with their ``batch`` number."""
         schema = {**self.schema, "batch": "bigint"}
-        folders = [child(self.path, f"batch={batch}") for batch in range(max(first, 0), last + 1)]
+        folders = [self._folder(batch) for batch in range(max(first, 0), last + 1)]
         if not folders:
             return constant_table(spark, [], **schema)
-        return spark.read.schema(ddl(schema)).option("basePath", self.path).parquet(*folders)
+        return spark.read.schema(ddl(schema)).parquet(*folders)
+
+    def _folder(self, batch: int) -> str:
+        return child(self.path, f"slot-{batch % self.kept}")
 
 
 @dataclass(frozen=True)

@@ -6,6 +6,7 @@ from dataclasses import dataclass, replace
 from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from wavetally.functions.cells import pack_answers
 from wavetally.functions.sql import Sql, constant_array, quoted, switch, text_array
@@ -70,6 +71,11 @@ class Wave:
             extent=Extent(size=max(rows - 1, 0), after=first, last=last),
         )
 
+    def where(self, condition: Sql) -> "Wave":
+        """Give the wave as if only the respondents who meet a condition had taken part."""
+        kept = self.respondents.where(condition)
+        return replace(self, respondents=kept, extent=replace(self.extent, size=kept.count()))
+
     @cached_property
     def headers(self) -> list[str]:
         """The names of the answer columns, in table order."""
@@ -98,12 +104,19 @@ def group_cells(cells: Sequence[Cell]) -> dict[str, list[Sql]]:
     return grouped
 
 
+def with_marker(rows: DataFrame) -> DataFrame:
+    """Step for ``Waves.melt``: give everybody one more row, with no question, to count them by."""
+    marked = (f"'{name}', array_append(packed.{name}, NULL)" for name in ("tags", "responses"))
+    return rows.withColumn("packed", F.expr(f"named_struct({', '.join(marked)})"))
+
+
 @dataclass(frozen=True)
 class Waves:
-    """The waves of one questionnaire, read as a single table."""
+    """The waves of one questionnaire, read as a single table whose ids start at ``first_id``."""
 
     members: Sequence[Wave]
     settings: Settings = DEFAULT_SETTINGS
+    first_id: int = 0
 
     def __iter__(self) -> Iterator[Wave]:
         return iter(sorted(self.members, key=lambda wave: wave.year))
@@ -144,8 +157,8 @@ class Waves:
         return plan_numbering(self.stack(), "surveyed_in", extents)
 
     def numbered(self, stacked: DataFrame) -> DataFrame:
-        """Add ``respondent_id`` (from 1 per wave) and ``id`` (from 0) to an unfiltered stack."""
-        first_id, earlier = {}, 0
+        """Add ``respondent_id`` (from 1 per wave) and the running ``id`` to an unfiltered stack."""
+        first_id, earlier = {}, self.first_id
         for wave in self:
             first_id[wave.year] = f"{earlier}L"
             earlier += wave.extent.size
