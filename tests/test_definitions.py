@@ -21,6 +21,7 @@ from wavetally.plans import (
     salaries,
     scales,
     tools,
+    uptake,
     wages,
 )
 from wavetally.sources import records
@@ -67,6 +68,7 @@ QUERIES = [
     associations.profile_crosstabs,
     associations.profile_associations,
     tools.tool_pair_lift,
+    uptake.planned_tool_uptake,
     quality.missing_token_audit,
     quality.duplicate_submissions,
     quality.question_response_rates,

@@ -1,13 +1,14 @@
 """Results that take iteration, against plain Python loops."""
 
 from collections import Counter, defaultdict
+from itertools import combinations
 from statistics import fmean
 
 import pytest
 
 from tests.support import assert_same_rows, expected_for, tuples_of
 from wavetally import queries
-from wavetally.operators import itemsets, raking
+from wavetally.operators import itemsets
 from wavetally.operators.frames import constant_table
 from wavetally.plans.tools import MIN_SUPPORT
 from wavetally.plans.weighting import attach_weights, fit_weights
@@ -45,8 +46,7 @@ def test_raking_weights(spark, data_dir):
 
 
 @pytest.mark.usefixtures("nothing_is_small")
-def test_raking_a_cell_table_that_is_too_large_for_one_task(spark, awkward_dir, monkeypatch):
-    monkeypatch.setattr(raking, "MAX_CELLS_PER_TASK", 0)
+def test_raking_with_margins_that_are_too_large_to_broadcast(spark, awkward_dir):
     profiles = queries.respondent_profile(spark, awkward_dir)
     weighted = attach_weights(profiles, fit_weights(profiles, sweeps=2)).select("id", "weight")
     wanted = rake_by_hand(expected_for(awkward_dir).rows("respondent_profile"), sweeps=2)
@@ -119,9 +119,18 @@ def test_frequent_tool_sets(spark, data_dir):
     assert_same_rows(queries.frequent_tool_sets(spark, data_dir), extensions([], everybody))
 
 
-@pytest.mark.parametrize("max_candidates", [0, 1000], ids=["pattern growth", "bitmaps"])
-def test_a_set_exactly_on_the_support_threshold_is_kept(spark, monkeypatch, max_candidates):
-    monkeypatch.setattr(itemsets, "MAX_CANDIDATES", max_candidates)
+def test_candidates_and_baskets_are_split_over_many_tasks(spark, monkeypatch):
+    monkeypatch.setattr(itemsets, "CHUNK_CANDIDATES", 2)
+    monkeypatch.setattr(itemsets, "SHARD_BYTES", 40)
+    stacks = [(list("abcd"),)] * 5 + [(list("ab"),)] * 3
+    table = constant_table(spark, stacks, stack="array<string>").repartition(3)
+    found = itemsets.frequent_itemsets(table, "stack", MIN_SUPPORT)
+    subsets = sorted(list(one) for size in range(1, 5) for one in combinations("abcd", size))
+    wanted = [(one, 8 if set(one) <= set("ab") else 5) for one in subsets]
+    assert tuples_of(found.select("items", "respondent_count")) == wanted
+
+
+def test_a_set_exactly_on_the_support_threshold_is_kept(spark):
     stacks = [(["a", "b"],)] * 7 + [(["c"],)] * 6 + [(["d"],)] * 337 + [([],)] * 9
     table = constant_table(spark, stacks, stack="array<string>").repartition(3)
     assert tuples_of(itemsets.frequent_itemsets(table, "stack", MIN_SUPPORT)) == [

@@ -4,6 +4,7 @@ import math
 import random
 from collections import Counter, defaultdict
 from dataclasses import replace
+from functools import partial
 from statistics import fmean, median, mode
 
 import numpy as np
@@ -12,11 +13,14 @@ import pytest
 from tests.support import assert_same_rows, expected_for, tuples_of
 from wavetally import queries
 from wavetally.errors import InputError
+from wavetally.models import clusters as cluster_module
 from wavetally.models.clusters import cluster_stacks
 from wavetally.models.next_tools import fit_tool_model, suggest_tools
 from wavetally.models.salary import estimate_salaries
 from wavetally.models.titles import predict_titles
+from wavetally.operators import ridge
 from wavetally.operators.frames import constant_table
+from wavetally.plans import suggestions as suggestion_module
 from wavetally.plans.suggestions import suggest_rules
 from wavetally.rules import Crosswalk, CrosswalkEntry, Recodes
 from wavetally.sources.tables import load_study
@@ -78,6 +82,65 @@ def test_one_salary_is_enough_and_test_rows_teach_nothing(spark):
     assert tuples_of(estimate_salaries(examples).select("log_estimate")) == [(9.0,)] * 3
 
 
+def test_every_rare_answer_moves_its_salary_estimate(spark):
+    rows = [("train", 8.0 + 2 * (n % 2), ["common", f"rare {n}"]) for n in range(3000)]
+    examples = constant_table(
+        spark, rows, data_split="string", log_salary="double", tokens="array<string>"
+    )
+    estimates = tuples_of(estimate_salaries(examples).select("log_salary", "log_estimate"))
+    assert estimates == [(8.0, pytest.approx(8.5))] * 1500 + [(10.0, pytest.approx(9.5))] * 1500
+
+
+def ridge_by_matrix(examples):
+    features = sorted(set().union(*(own for own, _ in examples)))
+    design = np.array([[feature in own for feature in features] for own, _ in examples], float)
+    targets = np.array([y for _, y in examples])
+    effects = np.linalg.solve(design.T @ design + np.eye(len(features)), design.T @ targets)
+    return zip(features, design.sum(axis=0), effects)
+
+
+def test_ridge_is_exact_across_blocks(spark, monkeypatch):
+    monkeypatch.setattr(ridge, "BLOCK_TOKENS", 3)
+    dice = random.Random(3)
+    examples = [(dice.sample("abcdef", dice.randrange(5)), dice.random()) for _ in range(60)]
+    found = ridge.fit_effects(constant_table(spark, examples, tokens="array<string>", y="double"))
+    wanted = [(token, n, pytest.approx(effect)) for token, n, effect in ridge_by_matrix(examples)]
+    assert tuples_of(found) == wanted
+
+
+@pytest.mark.parametrize("data", ["awkward_dir", "small_dir"])
+def test_salary_premiums_solve_the_normal_equations(spark, request, data):
+    data_dir = request.getfixturevalue(data)
+    people, stacks = expected_for(data_dir).rows("paid_cohort"), stacks_in(data_dir)
+    traits = "surveyed_in country job_title coding_exp_years age gender education company_size"
+    mean = fmean(math.log1p(person["salary_mean"]) for person in people)
+    examples = [
+        (
+            {(name, str(person[name])) for name in traits.split() if person[name] is not None}
+            | {tuple(tool.split("=", 1)) for tool in stacks.get(person["id"], ())},
+            math.log1p(person["salary_mean"]) - mean,
+        )
+        for person in people
+    ]
+    assert tuples_of(queries.salary_premiums(spark, data_dir)) == [
+        (*feature, holders, pytest.approx(math.exp(effect), rel=1e-9))
+        for feature, holders, effect in ridge_by_matrix(examples)
+    ]
+
+
+def test_no_salaries_give_no_premiums(spark, deserted_dir):
+    assert queries.salary_premiums(spark, deserted_dir).collect() == []
+
+
+def test_hundreds_of_separable_titles_are_all_predicted(spark):
+    splits = ("train", "train", "test")
+    rows = [(split, f"title {n}", ["common", f"own {n}"]) for n in range(300) for split in splits]
+    examples = constant_table(
+        spark, rows, data_split="string", job_title="string", tokens="array<string>"
+    )
+    assert predict_titles(examples).where("predicted_title = job_title").count() == 900
+
+
 def test_title_model_beats_the_commonest_title(spark, medium_dir, tmp_path):
     rows = queries.job_title_classifier(spark, medium_dir, str(tmp_path)).collect()
     commonest = mode(row.job_title for row in rows if row.data_split == "train")
@@ -114,11 +177,7 @@ def test_title_model_with_too_little_to_learn_from(spark, training, title):
     assert {row.predicted_title for row in predict_titles(examples).collect()} == {title}
 
 
-@pytest.mark.parametrize("data", ["awkward_dir", "small_dir", "medium_dir"])
-def test_clusters_are_tight_and_their_distances_exact(spark, request, data):
-    data_dir = request.getfixturevalue(data)
-    stacks = stacks_in(data_dir)
-    rows = queries.tool_stack_clusters(spark, data_dir).collect()
+def assert_settled_clusters(stacks, rows, count=6):
     tools = sorted(set().union(*stacks.values()))
     vectors = np.array([[tool in stacks[row.id] for tool in tools] for row in rows], dtype=float)
     clusters = np.array([row.cluster_no for row in rows])
@@ -126,10 +185,10 @@ def test_clusters_are_tight_and_their_distances_exact(spark, request, data):
     assert sorted((row.id, row.tool_count) for row in rows) == sorted(
         (person, len(stack)) for person, stack in stacks.items()
     )
-    assert set(clusters) == set(range(6))
+    assert set(clusters) == set(range(count))
     assert len({(stacks[row.id], row.cluster_no) for row in rows}) == len(set(stacks.values()))
 
-    centres = np.array([vectors[clusters == number].mean(axis=0) for number in range(6)])
+    centres = np.array([vectors[clusters == number].mean(axis=0) for number in range(count)])
     distances = ((vectors[:, None] - centres) ** 2).sum(axis=2)
     own = distances[np.arange(len(rows)), clusters]
     assert [row.squared_distance for row in rows] == pytest.approx(own)
@@ -137,6 +196,14 @@ def test_clusters_are_tight_and_their_distances_exact(spark, request, data):
     assert own.sum() <= 0.92 * ((vectors - vectors.mean(axis=0)) ** 2).sum()
 
 
+@pytest.mark.parametrize("data", ["awkward_dir", "small_dir", "medium_dir"])
+def test_clusters_are_tight_and_their_distances_exact(spark, request, data):
+    data_dir = request.getfixturevalue(data)
+    stacks = stacks_in(data_dir)
+    rows = queries.tool_stack_clusters(spark, data_dir).collect()
+    assert_settled_clusters(stacks, rows)
+
+
 @pytest.mark.parametrize("kinds", [1, 4, 6, 7])
 def test_as_many_clusters_are_used_as_the_stacks_allow(spark, kinds):
     stacks = [["common"]] * 500 + [["common", f"rare {number}"] for number in range(kinds - 1)]
@@ -144,6 +211,24 @@ def test_as_many_clusters_are_used_as_the_stacks_allow(spark, kinds):
     assert assigned.select("cluster_no").distinct().count() == min(kinds, 6)
 
 
+def test_clustering_recovers_from_a_useless_first_guess(spark, monkeypatch):
+    monkeypatch.setattr(cluster_module, "HASH_DIMENSIONS", 1)
+    stacks = [[f"{n % 3} {tool}" for tool in ("a", "b", "c", n)] for n in range(30)]
+    assigned = cluster_stacks(stack_table(spark, stacks), clusters=3).collect()
+    assert_settled_clusters(dict(enumerate(map(tuple, stacks))), assigned, count=3)
+
+
+def test_a_rare_tool_is_suggested_to_those_who_have_its_companion(spark):
+    train = [[f"tool {n % 10}"] for n in range(3000)] + [["rare a", "rare b"]] * 5
+    model = fit_tool_model(stack_table(spark, train))
+    suggested = suggest_tools(stack_table(spark, [["rare a"]]), model)
+    assert tuples_of(suggested.select("place", "tool", "because_of")) == [
+        (1, "rare b", "rare a"),
+        (2, "tool 0", None),
+        (3, "tool 1", None),
+    ]
+
+
 def test_suggestions_find_a_hidden_tool_more_often_than_popularity(spark, medium_dir):
     stacks = [stack for _, stack in sorted(stacks_in(medium_dir).items()) if len(stack) > 2]
     train, test, dice = stacks[2000:], stacks[:2000], random.Random(5)
@@ -199,12 +284,26 @@ def test_a_withheld_crosswalk_and_its_recodes_are_recovered(spark, medium_dir):
     assert statuses["conflict"] <= 0.05 * len(needed)
 
 
-def test_a_reworded_question_and_renamed_answers_are_matched(spark):
-    def wave(year, texts, *forms):
-        rows = [(position, *row) for position, row in enumerate([texts, *forms])]
-        table = constant_table(spark, rows, file_pos="bigint", q1="string", q2="string")
-        return Wave.from_table(year, table)
+def two_question_wave(spark, year, texts, *forms):
+    rows = [(position, *row) for position, row in enumerate([texts, *forms])]
+    table = constant_table(spark, rows, file_pos="bigint", q1="string", q2="string")
+    return Wave.from_table(year, table)
 
+
+def test_a_very_rare_misspelling_is_matched_but_a_new_option_is_not(spark, monkeypatch):
+    monkeypatch.setattr(suggestion_module, "LABELS_PER_SALT", 1)
+    texts, usual = ("Which editor?", None), [("Notebook", None)] * 2000
+    later = [*usual, ("Noteboook", None), *[("Notebook 2", None)] * 500]
+    waves = [two_question_wave(spark, 2020, texts, *usual)]
+    waves += [two_question_wave(spark, 2021, texts, *later)]
+    crosswalk = Crosswalk([CrosswalkEntry("editor", "tools", "Editor", "S", {2020: "Q1"})], None)
+    study = Study(Waves(waves), crosswalk, Recodes())
+    recodes = suggest_rules(study, 2021).where("kind = 'recode'")
+    assert tuples_of(recodes.select("source", "proposal")) == [("Noteboook", "Notebook")]
+
+
+def test_a_reworded_question_and_renamed_answers_are_matched(spark):
+    wave = partial(two_question_wave, spark)
     editors = [("Quill", "Yes"), ("Slate", None), ("Notebook Classic", "No")]
     renamed = [("Yes", " quill"), (None, "Slate"), ("N/A", "Notebook Classic (web)"), (None, "Zed")]
     waves = [

@@ -1,102 +1,121 @@
 """Types of respondents, found by k-means on their tool stacks."""
 
-import logging
+from itertools import count
 
 from pyspark.ml.clustering import KMeans
+from pyspark.ml.feature import HashingTF
 from pyspark.sql import DataFrame, SparkSession
 
-from wavetally.folders import stage
-from wavetally.functions.sql import literal
-from wavetally.models.features import fit_vocabulary
+from wavetally.folders import child, save, scratch_folder, stage
+from wavetally.functions.sql import constant_array, literal
 from wavetally.operators.frames import project, summarize
-from wavetally.operators.joins import as_dimension, compute_once
+from wavetally.operators.joins import as_dimension
 from wavetally.operators.reshape import pivot_values
-from wavetally.operators.shares import choice_shares
 from wavetally.plans.tools import tool_stack
 from wavetally.sources.tables import load_study
 
-log = logging.getLogger(__name__)
-
 CLUSTERS = 6
-MAX_FEATURES = 10_000
-MAX_ITERATIONS = 100
-CENTRE_TOLERANCE = 0.05
 MIN_SETTLED_SHARE = 0.96
-MAX_STARTS = 10
+
+# The first guess is made on hashed tools. It only saves steps, and decides nothing by itself.
+HASH_DIMENSIONS = 1 << 14
+GUESS_TOLERANCE = 0.05
+
+_ROUNDING = 1e-9
 
 
 def cluster_stacks(stacks: DataFrame, clusters: int = CLUSTERS) -> DataFrame:
     """Give every ``id`` with a non-empty ``stack`` a cluster and its distance to the middle.
 
-    Equal stacks are clustered as one weighted point, however many people share them. The
-    first fit stops early. If it leaves a cluster needlessly empty, or too many people nearer
-    to another cluster, k-means is run to convergence from new starting points.
+    Equal stacks are clustered as one weighted point, however many people share them. After a
+    first guess, steps over all tools go on until no cluster is needlessly empty and at least
+    ``MIN_SETTLED_SHARE`` of the people are nearest to their own. Every step lowers the sum of
+    the squared distances, so they come to an end.
     """
-    kinds = stage(summarize(stacks, ["stack"], people="count(*)"))
-    clusters = min(clusters, kinds.count())
-    if clusters < 2:
-        return _distances(project(stacks, "*", cluster_no="0"), 1).drop("is_settled")
-
-    vocabulary = fit_vocabulary(kinds, "stack", MAX_FEATURES)
-    for start in range(MAX_STARTS):
-        model = KMeans(
-            k=clusters,
-            weightCol="people",
-            predictionCol="cluster_no",
-            initMode="random",
-            seed=start,
-            maxIter=MAX_ITERATIONS,
-            tol=0.0 if start else CENTRE_TOLERANCE,
-        ).fit(vocabulary.transform(kinds))
-        result = stage(_distances(model.transform(vocabulary.transform(stacks)), clusters))
-        if _is_acceptable(result, clusters):
-            break
-    else:
-        log.warning("no k-means start passed the checks; the last result is used")
-    return result.drop("is_settled")
-
-
-def _is_acceptable(result: DataFrame, clusters: int) -> bool:
-    all_used = f"size(collect_set(cluster_no)) = {clusters} OR max(squared_distance) = 0"
-    settled = f"avg(int(is_settled)) >= {literal(MIN_SETTLED_SHARE)}"
-    return project(result, f"({all_used}) AND {settled}").first()[0]
-
-
-def _distances(assigned: DataFrame, clusters: int) -> DataFrame:
-    """Measure squared distances to the means of the clusters' members, over all tools.
+    with scratch_folder(stacks.sparkSession, "clusters") as scratch:
+        stacks = save(stacks, child(scratch, "stacks"))
+        kinds = save(summarize(stacks, ["stack"], people="count(*)"), child(scratch, "kinds"))
+        clusters = max(min(clusters, kinds.count()), 1)
+        assigned = _first_guess(kinds, clusters)
+        for step in count():
+            measured = _measure(assigned, clusters, child(scratch, f"step-{step}"))
+            assigned = _improve(measured, clusters)
+            if assigned is None:
+                break
+        members = stacks.join(measured.drop("distances").hint("merge"), "stack")
+        columns = ("id", "size(stack) AS tool_count", "cluster_no", "squared_distance")
+        return stage(project(members, *columns))
+
+
+def _first_guess(kinds: DataFrame, clusters: int) -> DataFrame:
+    if clusters == 1:
+        return project(kinds, "*", cluster_no="0")
+    hashing = HashingTF(inputCol="stack", outputCol="features", numFeatures=HASH_DIMENSIONS)
+    points = hashing.transform(kinds)
+    model = KMeans(
+        k=clusters,
+        weightCol="people",
+        predictionCol="cluster_no",
+        initMode="random",
+        seed=0,
+        maxIter=100,
+        tol=GUESS_TOLERANCE,
+    ).fit(points)
+    return model.transform(points).drop("features")
+
+
+def _measure(assigned: DataFrame, clusters: int, folder: str) -> DataFrame:
+    """Give each stack its squared ``distances`` to the clusters' means; null for an empty one.
 
     A mean's coordinates are the tools' shares in the cluster. For a 0/1 vector the distance
     is its size, less twice the shares of its own tools, plus the squared length of the mean.
     """
+    sizes = dict(summarize(assigned, ["cluster_no"], size="sum(people)").collect())
+    size = f"{constant_array(map(sizes.get, range(clusters)), 'bigint')}[cluster_no]"
     columns = {f"share_{number}": number for number in range(clusters)}
-    shares = choice_shares(assigned.withColumnRenamed("stack", "selection"), ["cluster_no"])
-    means = pivot_values(shares, ["response"], "cluster_no", "answer_share", columns)
-    means = compute_once(means.fillna(0.0))
-    lengths = project(means, *(f"coalesce(sum({name} * {name}), 0D)" for name in columns)).first()
+    tools = project(assigned, "*", tool="explode(stack)")
+    shares = summarize(tools, ["tool", "cluster_no"], share=f"sum(people) / {size}")
+    means = pivot_values(shares, ["tool"], "cluster_no", "share", columns).fillna(0.0)
+    means = save(means, child(folder, "means"))
+
+    lengths = project(means, *(f"sum({name} * {name})" for name in columns)).first()
     distances = ", ".join(
-        f"greatest(count(*) - 2 * sum({name}) + {literal(length)}, 0D)"
+        f"greatest(count(*) - 2 * sum({name}) + {literal(length)}, 0D)" if length else "NULL"
         for name, length in zip(columns, lengths, strict=True)
     )
-    tools = project(assigned, "id", "cluster_no", response="explode(stack)")
-    people = summarize(
-        tools.join(as_dimension(means), "response", "left"),
-        ["id", "cluster_no"],
-        tool_count="int(count(*))",
-        distances=f"array({distances})",
-    )
-    return project(
-        people,
-        "id",
-        "tool_count",
-        "cluster_no",
-        squared_distance="distances[cluster_no]",
-        is_settled="distances[cluster_no] = array_min(distances)",
+    measured = summarize(
+        tools.join(as_dimension(means, child(folder, "lookup")), "tool", "left"),
+        ["stack", "people", "cluster_no"],
+        distances=f"CAST(array({distances}) AS ARRAY<DOUBLE>)",
     )
+    measured = project(measured, "*", squared_distance="distances[cluster_no]")
+    return save(measured, child(folder, "measured"))
+
+
+def _improve(measured: DataFrame, clusters: int) -> DataFrame | None:
+    """Give the next assignment, or ``None`` if this one is settled.
+
+    An empty cluster takes the stack that lies farthest out. Otherwise all move to the nearest.
+    """
+    is_settled = f"squared_distance <= array_min(distances) + {literal(_ROUNDING)}"
+    used, settled, farthest = project(
+        measured,
+        "collect_set(cluster_no)",
+        f"sum(if({is_settled}, people, 0)) / sum(people)",
+        "max(struct(squared_distance, stack)).stack",
+    ).first()
+    if 0 < len(used) < clusters:
+        empty = min(set(range(clusters)).difference(used))
+        choice = f"if(stack = {constant_array(farthest)}, {empty}, cluster_no)"
+    elif used and settled < MIN_SETTLED_SHARE:
+        choice = "int(array_position(distances, array_min(distances))) - 1"
+    else:
+        return None
+    return project(measured, "stack", "people", cluster_no=choice)
 
 
 def tool_stack_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
     """Six types of tool users, and how far each respondent is from the middle of theirs."""
     study = load_study(spark, data_dir)
     numbered = study.waves.numbered(study.sheet(stack=tool_stack))
-    stacks = stage(numbered.where("size(stack) > 0").select("id", "stack"))
-    return cluster_stacks(stacks)
+    return cluster_stacks(numbered.where("size(stack) > 0").select("id", "stack"))

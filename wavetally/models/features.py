@@ -1,8 +1,7 @@
-"""What the models share: the held-out split, 0/1 feature vectors and the test report."""
+"""What the models share: the held-out split, a key for equal inputs and the test report."""
 
 import logging
 
-from pyspark.ml.feature import CountVectorizer, CountVectorizerModel
 from pyspark.sql import DataFrame
 
 from wavetally.folders import child, save, work_folder
@@ -22,10 +21,9 @@ def data_split(is_labelled: Sql) -> Sql:
         WHEN id % {HELD_OUT_EVERY} = 0 THEN 'test' ELSE 'train' END"""
 
 
-def fit_vocabulary(rows: DataFrame, tokens: str, size: int) -> CountVectorizerModel:
-    """Learn to turn a token array into 0/1 ``features``, one for each of the commonest tokens."""
-    vectorizer = CountVectorizer(inputCol=tokens, outputCol="features", vocabSize=size, binary=True)
-    return vectorizer.fit(rows)
+def with_token_digest(rows: DataFrame) -> DataFrame:
+    """Add a ``digest`` of the ``tokens``, so that equal inputs are scored once and alike."""
+    return project(rows, "*", digest="xxhash64(tokens)")
 
 
 def report_test_scores(

@@ -1,102 +1,105 @@
 """Which tools to learn next, judged by what similar people in data jobs use.
 
-Each tool is regressed on all the others over the cohort's stacks. All those regressions have
-one closed-form solution in the matrix of co-occurrence counts (Steck, "Embarrassingly Shallow
-Autoencoders for Sparse Data", 2019), so training is a single aggregation.
+A tool's score starts at its share of the cohort's stacks. Each tool that a person already has
+adds how much commoner it is among that tool's users. The model is two tables and scoring is a
+join, so every tool counts, however rare.
 """
 
-from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 
-import numpy as np
-import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 
+from wavetally.folders import stage
 from wavetally.functions.classify import IS_COHORT
-from wavetally.functions.sql import literal
-from wavetally.operators.itemsets import incidence_encoder
+from wavetally.functions.sql import constant_array, literal
+from wavetally.operators.frames import project, summarize
+from wavetally.operators.joins import as_dimension, compute_once
+from wavetally.operators.ranking import top_rows
 from wavetally.parallel import in_parallel
 from wavetally.plans.tools import co_occurrence, tool_stack
 from wavetally.sources.tables import load_study
 from wavetally.study import Form
 
 SUGGESTIONS = 3
-PRIOR_STACKS = 50.0
 CATCH_ALL_OPTION = "Other"
 
-# Only established tools are worth suggesting. The share also bounds the model: at most
-# 100 tools for every option on the form can reach it.
-MIN_USER_SHARE = 0.01
+# A tool's users are diluted by this many average stacks, so a few of them prove little.
+PRIOR_STACKS = 10
+# The tools of one stack partly say the same, so their sum is divided by a root of their number.
+OVERLAP_EXPONENT = 0.25
 
 
 @dataclass(frozen=True)
 class ToolModel:
-    """Linear scores: ``intercept[b]`` plus ``weights[a, b]`` for every tool a in a stack."""
+    """Each ``tool`` with its ``popularity``, and the ``gain`` that it has from a ``held`` one."""
 
-    tools: Sequence[str]
-    popularity: np.ndarray
-    intercept: np.ndarray
-    weights: np.ndarray
+    tools: DataFrame
+    gains: DataFrame
 
 
-def fit_tool_model(stacks: DataFrame, min_share: float = MIN_USER_SHARE) -> ToolModel:
-    """Learn from a ``stack`` column how the use of each tool depends on the others."""
+def fit_tool_model(stacks: DataFrame) -> ToolModel:
+    """Learn from a ``stack`` column which tools speak for which others."""
     catch_all = literal(f"={CATCH_ALL_OPTION}")
-    pairs = (
-        co_occurrence(stacks, [])
-        .where(f"least(count_a, count_b) >= {literal(min_share)} * stack_count")
-        .where(f"NOT (endswith(tool_a, {catch_all}) OR endswith(tool_b, {catch_all}))")
-        .collect()
+    pairs = compute_once(co_occurrence(stacks, [])).where(
+        f"NOT (endswith(tool_a, {catch_all}) OR endswith(tool_b, {catch_all}))"
     )
-    tools = sorted({pair.tool_a for pair in pairs})
-    slots = {tool: slot for slot, tool in enumerate(tools)}
-    together = np.zeros((len(tools), len(tools)))
-    for pair in pairs:
-        first, second = slots[pair.tool_a], slots[pair.tool_b]
-        together[first, second] = together[second, first] = pair.both_count
+    both_ways = project(
+        pairs.where("tool_a != tool_b"),
+        "both_count",
+        "stack(2, tool_a, tool_b, count_a, tool_b, tool_a, count_b) AS (held, tool, users)",
+        by_chance="count_a / stack_count * count_b",
+    )
+    gain = f"(both_count - by_chance) / (users + {PRIOR_STACKS})"
+    return ToolModel(
+        project(pairs.where("tool_a = tool_b"), tool="tool_a", popularity="count_a / stack_count"),
+        project(both_ways, "held", "tool", gain=gain).where("gain > 0"),
+    )
+
+
+def _evidence(model: ToolModel, longest_stack: int, count: int) -> tuple[DataFrame, list[str]]:
+    """Give the gains that could decide a suggestion, and the most popular tools in order.
 
-    people = pairs[0].stack_count if pairs else 1
-    popularity = np.diag(together) / people
-    scatter = together - people * np.outer(popularity, popularity)
-    precision = np.linalg.inv(scatter + PRIOR_STACKS * np.eye(len(tools)))
-    weights = np.eye(len(tools)) - precision / np.diag(precision)
-    return ToolModel(tools, popularity, popularity - popularity @ weights, weights)
+    Everybody lacks ``count`` of those tools. A tool that stays below the last of them even with
+    the greatest gains possible can never be suggested, so nobody needs to be joined to it.
+    """
+    needed = longest_stack + count
+    popular = model.tools.orderBy(["popularity", "tool"], ascending=[False, True]).take(needed)
+    floor = popular[-1].popularity if len(popular) == needed else 0.0
+    reach = f"max(gain) * {literal(longest_stack ** (1 - OVERLAP_EXPONENT))}"
+    hopeful = model.tools.join(summarize(model.gains, ["tool"], reach=reach), "tool")
+    hopeful = hopeful.where(f"popularity + reach >= {literal(floor)}")
+    return model.gains.join(hopeful, "tool", "left_semi"), [row.tool for row in popular]
 
 
 def suggest_tools(stacks: DataFrame, model: ToolModel, count: int = SUGGESTIONS) -> DataFrame:
     """Give every ``id`` the best-scoring tools that its ``stack`` lacks.
 
-    ``because_of`` is the person's own tool that speaks most for the suggestion. Someone with
-    no established tool gets the most popular ones, without a reason.
+    ``because_of`` is the person's own tool that speaks most for the suggestion, or null where
+    only popularity does.
     """
-    tools, popularity = pa.array(model.tools, pa.string()), model.popularity
-    intercept, weights = model.intercept, model.weights
-    encode = incidence_encoder(model.tools)
-
-    def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            held = encode(batch["stack"])
-            fitted = intercept + np.einsum("pa,ab->pb", held, weights)
-            scores = np.where(held.any(axis=1, keepdims=True), fitted, popularity)
-            best = np.argsort(np.where(held, np.inf, -scores), axis=1, kind="stable")[:, :count]
-            person, place = np.nonzero(~np.take_along_axis(held, best, axis=1))
-            if not len(person):
-                continue
-            tool = best[person, place]
-            evidence = held[person] * weights.T[tool]
-            reason = pa.array(evidence.argmax(axis=1), mask=evidence.max(axis=1) <= 0)
-            yield pa.record_batch(
-                {
-                    "id": batch["id"].take(person),
-                    "place": pa.array(place + 1, pa.int32()),
-                    "tool": tools.take(tool),
-                    "score": scores[person, tool],
-                    "because_of": tools.take(reason),
-                }
-            )
-
-    schema = "id bigint, place int, tool string, score double, because_of string"
-    return stacks.select("id", "stack").mapInArrow(score, schema)
+    longest_stack = project(stacks, "coalesce(max(size(stack)), 0)").first()[0]
+    gains, popular = _evidence(model, longest_stack, count)
+    fallback = f"slice(array_except({constant_array(popular)}, stack), 1, {count})"
+    # A named number of partitions keeps Spark from merging them before the rows multiply.
+    tasks = int(stacks.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    listed = project(
+        stacks.repartition(tasks, "id"), "id", "stack", f"posexplode(stack || {fallback})"
+    )
+    listed = project(listed, "*", held="if(pos < size(stack), col, NULL)")
+    offers = project(
+        listed.join(as_dimension(gains), "held", "left"),
+        *("id", "stack", "held"),
+        tool="if(held IS NULL, col, tool)",
+        gain=f"gain / pow(size(stack), {OVERLAP_EXPONENT})",
+    ).where("NOT array_contains(stack, tool)")
+    summed = summarize(
+        offers, ["id", "tool"], gain="sum(gain)", because_of="max(struct(gain, held)).held"
+    )
+    scored = project(
+        summed.join(as_dimension(model.tools), "tool"), "*", score="popularity + coalesce(gain, 0)"
+    )
+    best = top_rows(scored, ["id"], "score DESC, tool", count)
+    return best.select("id", "place", "tool", "score", "because_of")
 
 
 def next_tool_suggestions(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -105,7 +108,7 @@ def next_tool_suggestions(spark: SparkSession, data_dir: str) -> DataFrame:
     cohort = study.sheet(stack=tool_stack, job_title_group=Form.job_title_group).where(IS_COHORT)
     stacks, model = in_parallel(
         spark,
-        lambda: study.respondents(numbered=True, stack=tool_stack),
+        lambda: stage(study.respondents(numbered=True, stack=tool_stack).select("id", "stack")),
         lambda: fit_tool_model(cohort),
     )
     return suggest_tools(stacks, model)

@@ -1,26 +1,24 @@
-"""A ridge regression of log salary on the profile, learned from the plausible salaries."""
+"""Ridge regressions of log salary on the answers, learned from the plausible salaries."""
 
 from collections.abc import Sequence
 
-from pyspark.ml.regression import LinearRegression
 from pyspark.sql import DataFrame, SparkSession
 
-from wavetally.folders import stage
+from wavetally.folders import child, save, scratch_folder, stage
 from wavetally.functions.classify import IS_PLAUSIBLE
 from wavetally.functions.sql import literal, text_array
-from wavetally.models.features import IS_TRAIN, data_split, fit_vocabulary, report_test_scores
-from wavetally.operators.frames import project
+from wavetally.models.features import IS_TRAIN, data_split, report_test_scores, with_token_digest
+from wavetally.operators.frames import project, summarize
+from wavetally.operators.joins import as_dimension
 from wavetally.operators.quantiles import MEDIAN, describe, histogram
-from wavetally.parallel import in_parallel
+from wavetally.operators.ridge import fit_effects
 from wavetally.plans.enrichment import flagged_respondents
 from wavetally.plans.profiles import language_count
+from wavetally.plans.salaries import DEMOGRAPHIC_TRAITS, paid_cohort
+from wavetally.plans.tools import tool_stack
 from wavetally.sources.tables import load_study_and_economy
 
-# Few enough for the normal equations, which are gathered in one pass over the rows.
-MAX_FEATURES = 2_000
-
-# Each coefficient is pulled towards 0 as if by this many respondents.
-PRIOR_RESPONDENTS = 1.0
+PREMIUM_TRAITS = ("surveyed_in", "country", "coding_exp_years", *DEMOGRAPHIC_TRAITS)
 
 
 def salary_examples(flagged: DataFrame, predictors: Sequence[str]) -> DataFrame:
@@ -39,23 +37,44 @@ def estimate_salaries(examples: DataFrame) -> DataFrame:
     """Add the model's ``log_estimate``, and as ``baseline`` the median of the training rows."""
     train = examples.where(f"{IS_TRAIN} AND log_salary < double('inf')")
     bins = histogram(train, ["data_split"], "log_salary")
-    summary, vocabulary = in_parallel(
-        examples.sparkSession,
-        describe(bins, ["data_split"], size="sum(frequency)", median=MEDIAN).first,
-        lambda: fit_vocabulary(train, "tokens", MAX_FEATURES),
-    )
+    mean = "sum(value * frequency) / sum(frequency)"
+    summary = describe(bins, ["data_split"], mean=mean, median=MEDIAN).first()
     if summary is None:
         return project(examples, "*", log_estimate="0D", baseline="0D")
-    regression = LinearRegression(
-        labelCol="log_salary",
-        predictionCol="log_estimate",
-        solver="normal",
-        standardization=False,
-        regParam=PRIOR_RESPONDENTS / summary.size,
+    effects = fit_effects(project(train, "tokens", y=f"log_salary - {literal(summary.mean)}"))
+
+    rows = with_token_digest(examples)
+    tokens = project(rows.select("digest", "tokens").distinct(), "digest", token="explode(tokens)")
+    sums = summarize(tokens.join(as_dimension(effects), "token"), ["digest"], effect="sum(effect)")
+    return project(
+        rows.join(as_dimension(sums), "digest", "left"),
+        *examples.columns,
+        log_estimate=f"{literal(summary.mean)} + coalesce(effect, 0)",
+        baseline=literal(summary.median),
     )
-    model = regression.fit(vocabulary.transform(train))
-    estimates = model.transform(vocabulary.transform(examples)).drop("features")
-    return project(estimates, "*", baseline=literal(summary.median))
+
+
+def pay_factors(cohort: DataFrame, traits: Sequence[str] = PREMIUM_TRAITS) -> DataFrame:
+    """Give the factor by which each trait value and each tool in a ``stack`` changes the pay."""
+    tokens = text_array([f"{literal(f'{name}=')} || {name}" for name in traits])
+    rows = project(cohort, tokens=f"array_compact({tokens}) || stack", y="ln(1 + salary_mean)")
+    with scratch_folder(cohort.sparkSession, "premiums") as scratch:
+        rows = save(rows, child(scratch, "rows"))
+        mean = project(rows, "coalesce(avg(y), 0D)").first()[0]
+        effects = fit_effects(project(rows, "tokens", y=f"y - {literal(mean)}"))
+    return project(
+        effects,
+        trait="substring_index(token, '=', 1)",
+        trait_value="substring(token, length(trait) + 2)",
+        respondent_count="holders",
+        pay_factor="exp(effect)",
+    )
+
+
+def salary_premiums(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What each tool, job title, country and background is worth, other things being equal."""
+    study, economy = load_study_and_economy(spark, data_dir)
+    return pay_factors(paid_cohort(study, economy, *DEMOGRAPHIC_TRAITS, stack=tool_stack))
 
 
 def salary_estimates(
@@ -70,8 +89,10 @@ def salary_estimates(
     flagged = flagged_respondents(
         study, economy, *questions, numbered=True, lang_count=language_count
     )
-    examples = stage(salary_examples(flagged, ["surveyed_in", "lang_count", *questions]))
-    estimates = estimate_salaries(examples)
+    examples = salary_examples(flagged, ["surveyed_in", "lang_count", *questions])
+    with scratch_folder(spark, "salary-model") as scratch:
+        examples = save(examples, child(scratch, "examples"))
+        estimates = stage(estimate_salaries(examples).drop("tokens"))
     report_test_scores(
         estimates,
         "salary_model_scores",

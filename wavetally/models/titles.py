@@ -1,20 +1,16 @@
 """A naive Bayes classifier from multi-select answers to job titles, trained in one pass."""
 
-from pyspark.ml.classification import NaiveBayes
 from pyspark.sql import DataFrame, SparkSession
 
-from wavetally.folders import stage
+from wavetally.folders import child, save, scratch_folder, stage
 from wavetally.functions.sql import constant_array
-from wavetally.models.features import IS_TRAIN, data_split, fit_vocabulary, report_test_scores
+from wavetally.models.features import IS_TRAIN, data_split, report_test_scores, with_token_digest
 from wavetally.operators.frames import project, summarize
+from wavetally.operators.joins import as_dimension
 from wavetally.parallel import in_parallel
 from wavetally.sources.tables import load_study
 from wavetally.study import Study
 
-# The model holds one number per title and feature, for the commonest of each.
-MAX_TITLES = 200
-MAX_FEATURES = 10_000
-
 
 def title_examples(study: Study) -> DataFrame:
     """Give each respondent's split, job title and one token per multi-select answer."""
@@ -26,24 +22,56 @@ def title_examples(study: Study) -> DataFrame:
     return project(rows, "id", f"{split} AS data_split", "job_title", "tokens")
 
 
-def predict_titles(examples: DataFrame) -> DataFrame:
-    """Add the ``predicted_title``, and as ``baseline`` the commonest title in training."""
-    train = examples.where(IS_TRAIN)
-    holders = summarize(train, ["job_title"], people="count(*)")
-    commonest, vocabulary = in_parallel(
-        examples.sparkSession,
-        lambda: holders.orderBy(["people", "job_title"], ascending=[False, True]).take(MAX_TITLES),
-        lambda: fit_vocabulary(train, "tokens", MAX_FEATURES),
+def _best_titles(inputs: DataFrame, uses: DataFrame, titles: DataFrame, scratch: str) -> DataFrame:
+    """Score every title that shares a token with an input, and keep the likeliest.
+
+    With add-one smoothing, a token that nobody with a title has adds nothing to the sum below, so
+    only the pairs that occur need to be joined.
+    """
+    vocabulary = uses.select("token").distinct().count()
+    weights = project(uses, "token", "job_title", weight="ln(uses + 1)")
+    tokens = project(inputs, "digest", length="size(tokens)", token="explode(tokens)")
+    evidence = summarize(
+        tokens.join(as_dimension(weights, child(scratch, "weights")), "token"),
+        ["digest", "length", "job_title"],
+        evidence="sum(weight)",
+    )
+    score = f"ln(people) + evidence - length * ln(answers + {vocabulary}L)"
+    return summarize(
+        evidence.join(as_dimension(titles, child(scratch, "priors")), "job_title"),
+        ["digest"],
+        best=f"min_by(job_title, struct(-round({score}, 9), job_title))",
     )
-    titles = constant_array(row.job_title for row in commonest)
-    rows = project(examples, "*", baseline=f"get({titles}, 0)")
-    if len(commonest) < 2 or not vocabulary.vocabulary:
-        return project(rows, "*", predicted_title="baseline")
 
-    labelled = project(train, "tokens", label=f"array_position({titles}, job_title) - 1")
-    model = NaiveBayes().fit(vocabulary.transform(labelled.where("label >= 0")))
-    predictions = model.transform(vocabulary.transform(rows))
-    return project(predictions, *rows.columns, predicted_title=f"{titles}[int(prediction)]")
+
+def predict_titles(examples: DataFrame) -> DataFrame:
+    """Replace ``tokens`` by ``predicted_title`` and ``baseline``, the commonest title in training.
+
+    The model is a table of counts, so it holds every title and token. Someone with no token from
+    training gets the baseline.
+    """
+    spark = examples.sparkSession
+    with scratch_folder(spark, "titles") as scratch:
+        rows = save(with_token_digest(examples), child(scratch, "examples"))
+        train = rows.where(IS_TRAIN)
+        listed = project(train, "job_title", token="explode(tokens)")
+        uses = summarize(listed, ["token", "job_title"], uses="count(*)")
+        titles = summarize(train, ["job_title"], people="count(*)", answers="sum(size(tokens))")
+        uses, titles = in_parallel(
+            spark,
+            lambda: save(uses, child(scratch, "uses")),
+            lambda: save(titles, child(scratch, "titles")),
+        )
+        commonest = project(titles, "min_by(job_title, struct(-people, job_title))").first()
+        inputs = rows.select("digest", "tokens").repartition("digest").distinct()
+        best = save(_best_titles(inputs, uses, titles, scratch), child(scratch, "best"))
+        predictions = project(
+            rows.join(best.hint("merge"), "digest", "left"),
+            *examples.drop("tokens").columns,
+            baseline=f"{constant_array(commonest)}[0]",
+            predicted_title="coalesce(best, baseline)",
+        )
+        return stage(predictions)
 
 
 def job_title_classifier(
@@ -53,7 +81,7 @@ def job_title_classifier(
 
     Writes the test accuracy beside that of the commonest title as ``title_model_scores``.
     """
-    predictions = predict_titles(stage(title_examples(load_study(spark, data_dir))))
+    predictions = predict_titles(title_examples(load_study(spark, data_dir)))
     report_test_scores(
         predictions,
         "title_model_scores",

@@ -1,46 +1,28 @@
 """Exact frequent itemsets, counted size by size on bitmaps.
 
 Each block of baskets is stored once as one bitmap per frequent item, a few bytes per basket.
-The candidates of one size are then counted where the blocks lie, and only counts are shuffled.
-Pattern growth, by contrast, moves all baskets that hold an item into one task's memory, so it
-is used only when there are too many candidates to hand to the tasks.
+The frequent sets of one size are a table, and a self-join gives the candidates of the next.
+Every chunk of candidates meets every shard of blocks in one task, so a task's load is bounded
+however many baskets hold one item and however many sets there are.
 """
 
-from collections.abc import Callable, Iterator, Sequence
+from collections.abc import Iterator
 from fractions import Fraction
-from itertools import combinations, groupby, islice
 from math import ceil
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.ml.fpm import FPGrowth
 from pyspark.sql import DataFrame
 
-from wavetally.folders import child, save, scratch_folder
-from wavetally.operators.frames import project, summarize
-from wavetally.operators.joins import compute_once
-from wavetally.operators.reshape import unpack
+from wavetally.folders import child, save, scratch_folder, stage
+from wavetally.operators.frames import project, summarize, union_all
+from wavetally.operators.joins import as_dimension
 
-MAX_CANDIDATES = 500_000
+CHUNK_CANDIDATES = 100_000
+SHARD_BYTES = 32 * 1024 * 1024
 CANDIDATES_PER_STEP = 1_024
 
-Itemset = tuple[int, ...]
-
-
-def incidence_encoder(items: Sequence[str]) -> Callable[[pa.ListArray], np.ndarray]:
-    """Make a function for tasks that turns baskets into a Boolean matrix, one column per item."""
-    known = pa.array(items, pa.string())
-
-    def encode(baskets: pa.ListArray) -> np.ndarray:
-        columns = pc.index_in(baskets.flatten(), known).fill_null(-1).to_numpy()
-        rows = np.repeat(np.arange(len(baskets)), pc.list_value_length(baskets).to_numpy())
-        held = np.zeros((len(baskets), len(known)), dtype=bool)
-        held[rows[columns >= 0], columns[columns >= 0]] = True
-        return held
-
-    return encode
-
 
 def frequent_itemsets(rows: DataFrame, basket: str, min_support: Fraction) -> DataFrame:
     """Find all sets of ``items`` that at least ``min_support`` of the non-empty baskets hold.
@@ -48,76 +30,94 @@ def frequent_itemsets(rows: DataFrame, basket: str, min_support: Fraction) -> Da
     A basket is an array of distinct strings. With at most n items in a basket, at most
     n / ``min_support`` items can be frequent.
     """
-    baskets = project(rows, basket=basket)
-    listed = unpack(baskets, "basket", "item", keep="item IS NOT NULL")
-    singles = compute_once(summarize(listed, ["item"], freq="count(*)", leads="count_if(slot = 0)"))
-    total = project(singles, "coalesce(sum(leads), 1)").first()[0]
-    threshold = ceil(min_support * total)
-    frequent = dict(singles.where(f"freq >= {threshold}L").select("item", "freq").collect())
-
-    found = _count_by_size(baskets, frequent, threshold)
-    if found is None:
-        # Half a basket of slack keeps floating point from moving the whole-number threshold.
-        miner = FPGrowth(itemsCol="basket", minSupport=(threshold - 0.5) / total)
-        found = miner.fit(baskets.where("size(basket) > 0")).freqItemsets
-    return project(
-        found,
-        items="sort_array(items)",
-        set_size="size(items)",
-        respondent_count="freq",
-        support=f"freq / {total}L",
-    )
+    with scratch_folder(rows.sparkSession, "itemsets") as scratch:
+        bitmaps = save(_bitmaps(rows, basket), child(scratch, "bitmaps"))
+        total = project(bitmaps, "coalesce(sum(leads), 1)").first()[0]
+        is_frequent = f"freq >= {ceil(min_support * total)}L"
+        singles = summarize(bitmaps, ["item"], freq="sum(freq)", bytes="sum(length(bits))")
+        singles = save(singles.where(is_frequent), child(scratch, "size-1"))
+        shards = ceil(project(singles, "coalesce(sum(bytes), 1)").first()[0] / SHARD_BYTES)
+        bitmaps = bitmaps.join(as_dimension(singles.select("item")), "item", "left_semi")
 
+        levels = [project(singles, "array(item) AS items", "freq")]
+        while size := _count_extensions(levels[-1]):
+            chunks = ceil(size / CHUNK_CANDIDATES)
+            counted = _count(_extensions(levels[-1]), chunks, bitmaps, shards).where(is_frequent)
+            levels.append(save(counted, child(scratch, f"size-{len(levels) + 1}")))
+        found = project(
+            union_all(levels),
+            "items",
+            set_size="size(items)",
+            respondent_count="freq",
+            support=f"freq / {total}L",
+        )
+        return stage(found)
 
-def _count_by_size(baskets: DataFrame, singles: dict[str, int], threshold: int) -> DataFrame | None:
-    """Grow the frequent single items into all frequent sets; ``None`` if there are too many."""
-    items = sorted(singles)
-    level = {(number,): singles[item] for number, item in enumerate(items)}
-    found = dict(level)
-    with scratch_folder(baskets.sparkSession, "itemsets") as scratch:
-        blocks = save(_bitmaps(baskets, items), child(scratch, "blocks"))
-        while candidates := list(islice(_extensions(set(level)), MAX_CANDIDATES + 1)):
-            if len(found) + len(candidates) > MAX_CANDIDATES:
-                return None
-            counts = _count(blocks, len(items), candidates).where(f"freq >= {threshold}L")
-            level = {candidates[number]: freq for number, freq in counts.collect()}
-            found |= level
-    named = [[items[number] for number in itemset] for itemset in found]
-    schema = pa.schema({"items": pa.list_(pa.string()), "freq": pa.int64()})
-    return baskets.sparkSession.createDataFrame(pa.table([named, [*found.values()]], schema=schema))
-
-
-def _extensions(frequent: set[Itemset]) -> Iterator[Itemset]:
-    """Give the sets of the next size whose subsets are all frequent."""
-    for _, siblings in groupby(sorted(frequent), key=lambda itemset: itemset[:-1]):
-        for first, second in combinations(siblings, 2):
-            candidate = (*first, second[-1])
-            if frequent.issuperset(combinations(candidate, len(first))):
-                yield candidate
-
-
-def _bitmaps(baskets: DataFrame, items: Sequence[str]) -> DataFrame:
-    encode = incidence_encoder(items)
 
-    def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            whole_words = np.pad(encode(batch["basket"]).T, [(0, 0), (0, -len(batch) % 64)])
-            yield pa.record_batch({"bitmaps": [np.packbits(whole_words, axis=1).tobytes()]})
+def _stems(level: DataFrame) -> DataFrame:
+    return project(level, stem="slice(items, 1, size(items) - 1)", last="element_at(items, -1)")
+
+
+def _count_extensions(level: DataFrame) -> int:
+    pairs = summarize(_stems(level), ["stem"], pairs="count(*) * (count(*) - 1) DIV 2")
+    return project(pairs, "coalesce(sum(pairs), 0)").first()[0]
+
 
-    return baskets.mapInArrow(pack, "bitmaps binary")
+def _extensions(level: DataFrame) -> DataFrame:
+    """Unite every two frequent sets that differ only in their last item."""
+    stems = _stems(level)
+    siblings = stems.join(stems.withColumnRenamed("last", "added"), "stem").where("last < added")
+    return project(siblings, items="concat(stem, array(last, added))")
 
 
-def _count(blocks: DataFrame, item_count: int, candidates: Sequence[Itemset]) -> DataFrame:
-    members, step = np.array(candidates, dtype=np.int32), CANDIDATES_PER_STEP
+def _bitmaps(rows: DataFrame, basket: str) -> DataFrame:
+    """Give each block's items their ``bits``, their count and how many baskets they lead."""
 
-    def tally(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        counts = np.zeros(len(members), dtype=np.int64)
-        for block in (block for batch in batches for block in batch["bitmaps"]):
-            bitmaps = np.frombuffer(block.as_py(), dtype=np.uint64).reshape(item_count, -1)
+    def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            listed = batch["basket"].flatten().dictionary_encode()
+            items, size = listed.indices.to_numpy(), len(listed.dictionary)
+            holders = pc.list_parent_indices(batch["basket"]).to_numpy()
+            bits = np.zeros((size, len(batch) // 64 + 1), np.int64)
+            np.bitwise_or.at(bits, (items, holders // 64), 1 << holders % 64)
+            yield pa.record_batch(
+                {
+                    "block": pa.repeat(batch["serial"][0], size),
+                    "item": listed.dictionary,
+                    "bits": pa.array([row.tobytes() for row in bits], pa.binary()),
+                    "freq": np.bincount(items),
+                    "leads": np.bincount(items[np.diff(holders, prepend=-1) > 0], minlength=size),
+                }
+            )
+
+    baskets = project(rows, basket=basket, serial="monotonically_increasing_id()")
+    return baskets.mapInArrow(pack, "block long, item string, bits binary, freq long, leads long")
+
+
+def _count(candidates: DataFrame, chunks: int, bitmaps: DataFrame, shards: int) -> DataFrame:
+    step = CANDIDATES_PER_STEP
+
+    def tally(chunk: pa.Table, shard: pa.Table) -> pa.Table:
+        counts = np.zeros(len(chunk), np.int64)
+        listed = chunk["items"].combine_chunks().flatten().dictionary_encode()
+        for number in pc.unique(shard["block"]) if len(chunk) else ():
+            block = shard.filter(pc.equal(shard["block"], number))
+            bits = np.array([np.frombuffer(row, np.uint64) for row in block["bits"].to_pylist()])
+            # An item that the block lacks gets the row of zeros at the end.
+            own = pc.index_in(listed.dictionary, block["item"]).fill_null(-1).to_numpy()
+            bits = np.pad(bits, [(0, 1), (0, 0)])[own]
+            members = listed.indices.to_numpy().reshape(len(chunk), -1)
             for start in range(0, len(members), step):
-                holders = np.bitwise_and.reduce(bitmaps[members[start : start + step]], axis=1)
+                holders = np.bitwise_and.reduce(bits[members[start : start + step]], axis=1)
                 counts[start : start + step] += np.bitwise_count(holders).sum(axis=1, dtype=int)
-        yield pa.record_batch({"candidate": np.arange(len(members)), "freq": counts})
+        return pa.table({"items": chunk["items"], "freq": counts})
 
-    partial_counts = blocks.mapInArrow(tally, "candidate bigint, freq bigint")
-    return summarize(partial_counts, ["candidate"], freq="sum(freq)")
+    first = f"int(pmod(xxhash64(items), {chunks})) * {shards}"
+    shard = f"int(pmod(xxhash64(block), {shards}))"
+    sides = (
+        project(candidates, "items", task=f"explode(sequence({first}, {first} + {shards - 1}))"),
+        project(bitmaps, "*", task=f"explode(sequence({shard}, {chunks * shards - 1}, {shards}))"),
+    )
+    left, right = (side.repartitionById(chunks * shards, "task").groupBy("task") for side in sides)
+    partial_counts = left.cogroup(right).applyInArrow(tally, "items array<string>, freq long")
+    return summarize(partial_counts, ["items"], freq="sum(freq)")

@@ -1,58 +1,38 @@
 """Iterative proportional fitting of weights to marginal totals.
 
 People who are alike in all traits share one weight, so the fit works on a table of cells:
-``people`` per group and combination of non-null traits, with a ``target_<trait>`` total for
-each of the cell's margins.
+``people`` per group and combination of non-null traits. A cell's weight is the product of one
+factor per trait. The cells are only read, and each step computes one trait's factors anew.
 """
 
-from collections.abc import Sequence
+from collections.abc import Mapping
 from itertools import product
 
-import numpy as np
-import pandas as pd
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
-from wavetally.folders import child, save, scratch_folder, stage
+from wavetally.folders import child, scratch_folder, stage
 from wavetally.operators.frames import project, summarize
 from wavetally.operators.joins import as_dimension
 
-MAX_CELLS_PER_TASK = 500_000
 
+def rake(cells: DataFrame, group: str, targets: Mapping[str, DataFrame], sweeps: int) -> DataFrame:
+    """Give every stored cell a ``weight``, scaling to each trait in turn ``sweeps`` times.
 
-def rake(cells: DataFrame, group: str, traits: Sequence[str], sweeps: int) -> DataFrame:
-    """Give every cell a ``weight``, scaling to each trait's targets in turn ``sweeps`` times.
-
-    A cell table of measured small size is fitted with one task per group. A larger one is
-    fitted with one distributed aggregation per step.
+    ``targets`` has a table for each trait, with the ``target`` total of every group and value.
     """
-    stored = stage(project(cells, "*", weight="1D"))
-    fit = _rake_per_group if stored.count() <= MAX_CELLS_PER_TASK else _rake_by_joins
-    return fit(stored, group, traits, sweeps).select(group, *traits, "weight")
-
-
-def _rake_per_group(cells: DataFrame, group: str, traits: Sequence[str], sweeps: int) -> DataFrame:
-    def fit(table: pd.DataFrame) -> pd.DataFrame:
-        people, weight = table["people"].to_numpy(), table["weight"].to_numpy()
-        margins = [
-            (np.unique(table[trait], return_inverse=True)[1], table[f"target_{trait}"].to_numpy())
-            for trait in traits
-        ]
-        for margin, target in margins * sweeps:
-            weight = weight * target / np.bincount(margin, weight * people)[margin]
-        return table.assign(weight=weight)
-
-    return cells.groupBy(group).applyInPandas(fit, cells.schema)
+    factors: dict[str, DataFrame] = {}
 
+    def weighted() -> DataFrame:
+        rows = cells
+        for trait, table in factors.items():
+            rows = rows.join(table, [group, trait], "left")
+        return project(rows, "*", weight=" * ".join(["1D", *(f"by_{name}" for name in factors)]))
 
-def _rake_by_joins(cells: DataFrame, group: str, traits: Sequence[str], sweeps: int) -> DataFrame:
     with scratch_folder(cells.sparkSession, "raking") as scratch:
-        for sweep, trait in product(range(sweeps), traits):
-            cells = save(cells, child(scratch, f"{sweep}-{trait}"))
-            totals = summarize(cells, [group, trait], current="sum(weight * people)")
-            cells = (
-                cells.join(as_dimension(totals), [group, trait], "left")
-                .withColumn("weight", F.expr(f"weight * target_{trait} / current"))
-                .drop("current")
-            )
-        return stage(cells)
+        for sweep, trait in product(range(sweeps), targets):
+            factors.pop(trait, None)
+            masses = project(weighted(), group, trait, mass="weight * people")
+            both = masses.unionByName(targets[trait], allowMissingColumns=True)
+            scaled = summarize(both, [group, trait], **{f"by_{trait}": "sum(target) / sum(mass)"})
+            factors[trait] = as_dimension(scaled, child(scratch, f"{sweep}-{trait}"))
+        return stage(weighted().select(group, *targets, "weight"))

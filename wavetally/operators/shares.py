@@ -4,8 +4,9 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 
-from wavetally.functions.sql import Sql, over
+from wavetally.functions.sql import Sql
 from wavetally.operators.frames import project, summarize
+from wavetally.operators.joins import compute_once, with_totals
 
 
 def count_choices(selections: DataFrame, keys: Sequence[str], **measures: Sql) -> DataFrame:
@@ -18,9 +19,9 @@ def count_choices(selections: DataFrame, keys: Sequence[str], **measures: Sql) -
     return summarize(choices, [*keys, "response"], respondent_count="count(*)", **measures)
 
 
-def of_everybody(measure: Sql, keys: Sequence[str]) -> Sql:
-    """Fetch a measure from the null-response row of a group in ``count_choices``."""
-    return f"max(if(response IS NULL, {measure}, NULL)) {over(keys)}"
+def of_everybody(measure: Sql) -> Sql:
+    """Aggregate: a measure from the null-response row of a group in ``count_choices``."""
+    return f"max(if(response IS NULL, {measure}, NULL))"
 
 
 def choice_shares(
@@ -30,17 +31,18 @@ def choice_shares(
 
     With a ``weight`` there is also a ``weighted_share``.
     """
-    measures, shares = {}, {}
+    measures, shares, totals = {}, {}, {"base": of_everybody("respondent_count")}
     if weight:
         measures["mass"] = f"sum({weight})"
-        shares["weighted_share"] = f"mass / {of_everybody('mass', keys)}"
-    base = of_everybody("respondent_count", keys)
+        totals["total_mass"] = of_everybody("mass")
+        shares["weighted_share"] = "mass / total_mass"
+    counts = compute_once(count_choices(selections, keys, **measures))
     return project(
-        count_choices(selections, keys, **measures),
+        with_totals(counts, keys, **totals),
         *keys,
         "response",
         "respondent_count",
-        base=base,
-        answer_share=f"respondent_count / {base}",
+        "base",
+        answer_share="respondent_count / base",
         **shares,
     ).where("response IS NOT NULL")

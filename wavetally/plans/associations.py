@@ -4,8 +4,9 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
-from wavetally.functions.sql import constant_array, over, text_array
+from wavetally.functions.sql import constant_array, text_array
 from wavetally.operators.frames import project, summarize
+from wavetally.operators.joins import compute_once, with_totals
 from wavetally.sources.tables import load_study
 
 PAIR = ["question_a", "question_b"]
@@ -27,16 +28,20 @@ def contingency_cells(profiles: DataFrame, questions: Sequence[str]) -> DataFram
         "posexplode_outer(answers) AS (slot_b, answer_b)",
     ).where("slot_a < slot_b AND answer_b IS NOT NULL")
     slots = ["slot_a", "slot_b"]
+    cells = summarize(pairs, [*slots, "answer_a", "answer_b"], respondent_count="count(*)")
+    cells = compute_once(cells)
+    for name, margin in {"total": [], "total_a": ["answer_a"], "total_b": ["answer_b"]}.items():
+        cells = with_totals(cells, [*slots, *margin], **{name: "sum(respondent_count)"})
     return project(
-        summarize(pairs, [*slots, "answer_a", "answer_b"], respondent_count="count(*)"),
+        cells,
         f"{constant_array(names)}[slot_a] AS question_a",
         f"{constant_array(names)}[slot_b] AS question_b",
         "answer_a",
         "answer_b",
         "respondent_count",
-        total=f"sum(respondent_count) {over(slots)}",
-        total_a=f"sum(respondent_count) {over([*slots, 'answer_a'])}",
-        total_b=f"sum(respondent_count) {over([*slots, 'answer_b'])}",
+        "total",
+        "total_a",
+        "total_b",
     )
 
 

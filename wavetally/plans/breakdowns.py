@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from wavetally.functions.sql import over
 from wavetally.operators.frames import project, summarize
+from wavetally.operators.joins import compute_once, with_totals
 from wavetally.operators.ranking import LEADING_ANSWERS, top_with_remainder
 from wavetally.operators.reshape import unpack, unpivot_traits
 from wavetally.operators.shares import choice_shares, count_choices, of_everybody
@@ -42,12 +43,8 @@ def share_changes(study: Study) -> DataFrame:
         ["question_index", "response"],
         history="sort_array(collect_list(struct(surveyed_in, respondent_count)))",
     )
-    spans = project(
-        histories,
-        "*",
-        counts="map_from_entries(history)",
-        bases=of_everybody("history", ["question_index"]),
-    ).where("response IS NOT NULL")
+    spans = with_totals(compute_once(histories), ["question_index"], bases=of_everybody("history"))
+    spans = project(spans.where("response IS NOT NULL"), "*", counts="map_from_entries(history)")
     shares = project(
         project(spans, "*", "inline(bases) AS (surveyed_in, base)"),
         "question_index",
@@ -71,14 +68,17 @@ def contrast_countries(study: Study) -> DataFrame:
     questions = [name for name in study.crosswalk.questions if name != "country"]
     selections = study.selections("country", of=questions).where("country IS NOT NULL")
     keys = ["country", "question_index"]
-    elsewhere = f"sum(respondent_count) {over(['question_index', 'response'])} - respondent_count"
+    counts = compute_once(count_choices(selections, keys))
+    counts = with_totals(counts, ["question_index", "response"], world="sum(respondent_count)")
+    counts = project(counts, "*", rest_count="world - respondent_count")
+    bases = {"base": of_everybody("respondent_count"), "rest_base": of_everybody("rest_count")}
     shares = project(
-        project(count_choices(selections, keys), "*", rest_count=elsewhere),
+        with_totals(counts, keys, **bases),
         *keys,
         "response",
         "respondent_count",
-        country_share=f"respondent_count / {of_everybody('respondent_count', keys)}",
-        rest_share=f"try_divide(rest_count, {of_everybody('rest_count', keys)})",
+        country_share="respondent_count / base",
+        rest_share="try_divide(rest_count, rest_base)",
     ).where("response IS NOT NULL")
     return project(shares, "*", share_ratio="try_divide(country_share, rest_share)")
 

@@ -12,6 +12,7 @@ from wavetally.functions.cells import any_answer
 from wavetally.functions.labels import folded
 from wavetally.functions.sql import Sql, literal, over, text_array
 from wavetally.operators.frames import constant_table, project, summarize
+from wavetally.operators.joins import compute_once, with_totals
 from wavetally.parallel import in_parallel
 from wavetally.rules import NOT_ASKED, Crosswalk, Recodes
 from wavetally.settings import STUDENT_PROMOTION, Promotion
@@ -102,11 +103,8 @@ def list_domains(study: Study) -> DataFrame:
     """List the cleaned answers of the canonical questions, with their waves and near twins."""
     keys = ["question_index", "response"]
     answers = study.answers(only=study.crosswalk.questions)
-    yearly = project(
-        summarize(answers, [*keys, "surveyed_in"], answers="count(*)"),
-        "*",
-        waves_asked=f"size(collect_set(surveyed_in) {over(['question_index'])})",
-    )
+    counts = compute_once(summarize(answers, [*keys, "surveyed_in"], answers="count(*)"))
+    yearly = with_totals(counts, ["question_index"], waves_asked="size(collect_set(surveyed_in))")
     labels = summarize(
         yearly,
         keys,

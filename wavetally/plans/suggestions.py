@@ -9,14 +9,12 @@ from collections.abc import Sequence
 from dataclasses import replace
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from wavetally.errors import InputError
-from wavetally.folders import stage
 from wavetally.functions.labels import folded
 from wavetally.functions.sql import Sql, literal, looked_up, over
 from wavetally.operators.frames import project, summarize
-from wavetally.operators.joins import compute_once
+from wavetally.operators.joins import as_dimension, compute_once, with_totals
 from wavetally.operators.ranking import first_per_key
 from wavetally.operators.reshape import unpack
 from wavetally.parallel import in_parallel
@@ -27,16 +25,18 @@ from wavetally.study import Study
 MIN_QUESTION_SCORE = 0.5
 MIN_LABEL_SCORE = 0.45
 
-# Spelling similarity is for renamed options, not stray entries, so both labels must hold this
-# share of their question's answers. That allows at most 1,000 of them per question and side.
-MIN_OPTION_SHARE = 0.001
+# A label is taken for a misspelling of an option that is still on the form only if that option is
+# this many times commoner. Otherwise the two are options in their own right, like C and C++.
+MISSPELLING_RATIO = 20
+
+# A token that more new labels than this have is split over several tasks.
+LABELS_PER_SALT = 1_000
 
 
 def _label_shares(answers: DataFrame) -> DataFrame:
-    counts = stage(summarize(answers, ["question_index", "response"], answers="count(*)"))
-    one_row_per_question = F.broadcast(summarize(counts, ["question_index"], total="sum(answers)"))
+    counts = compute_once(summarize(answers, ["question_index", "response"], answers="count(*)"))
     return project(
-        counts.join(one_row_per_question, "question_index"),
+        with_totals(counts, ["question_index"], total="sum(answers)"),
         "question_index",
         "response",
         folded=folded("response"),
@@ -55,7 +55,18 @@ def _similarity(
     new: DataFrame, known: DataFrame, on: Sequence[str], by: Sequence[str]
 ) -> DataFrame:
     """Score weighted token sets by their Bhattacharyya coefficient: 1 if equal, 0 if disjoint."""
-    shared = new.join(known.withColumnRenamed("weight", "known_weight"), [*on, "token"])
+    keys = [*on, "token"]
+    salts = summarize(new, keys, salts=f"ceil(count(*) / {LABELS_PER_SALT})").where("salts > 1")
+    salts = as_dimension(salts)
+    own_salt = f"pmod(xxhash64({', '.join(new.columns)}), coalesce(salts, 1))"
+    new = project(new.join(salts, keys, "left"), *new.columns, salt=own_salt)
+    known = project(
+        known.join(salts, keys, "left"),
+        *known.drop("weight").columns,
+        known_weight="weight",
+        salt="explode(sequence(0L, coalesce(salts, 1) - 1))",
+    )
+    shared = new.join(known, [*keys, "salt"])
     return summarize(shared, by, score="sum(sqrt(weight * known_weight))")
 
 
@@ -97,12 +108,12 @@ def match_labels(matches: DataFrame, new: DataFrame, known: DataFrame) -> DataFr
     """Find for each label of a matched question the earlier label that it stands for.
 
     Any label is matched to the commonest earlier one that differs only in case, spacing or
-    apostrophes. An option without such a twin is matched to the most similarly spelled option
-    that the new wave no longer has.
+    apostrophes. Any other, however rare, is matched to the most similarly spelled label that the
+    new wave no longer has, or has far more often.
     """
     keys = ["question", "folded"]
-    one_row_per_question = F.broadcast(project(matches, "question", question_index="code"))
-    labels = new.join(one_row_per_question, "question_index")
+    codes = as_dimension(project(matches, "question", question_index="code"))
+    labels = new.join(codes, "question_index")
     targets = first_per_key(
         project(known, "folded", "share", question="question_index", proposal="response"),
         keys,
@@ -110,22 +121,19 @@ def match_labels(matches: DataFrame, new: DataFrame, known: DataFrame) -> DataFr
     )
     twins = project(labels.join(targets, keys), "question", "response", "proposal", score="1D")
 
-    def trigrams(options: DataFrame, label: str) -> DataFrame:
-        return _equal_weights(
-            options.where(f"share >= {literal(MIN_OPTION_SHARE)}"),
-            ["question", label],
-            "regexp_extract_all(folded, '(?=(...))', 1)",
-        )
+    def trigrams(rows: DataFrame, *kept: str) -> DataFrame:
+        found = "regexp_extract_all(folded, '(?=(...))', 1)"
+        return _equal_weights(compute_once(rows), ["question", *kept], found)
 
+    still_given = summarize(labels, keys, share_now="sum(share)")
     renamed = _similarity(
-        trigrams(labels.join(targets, keys, "left_anti"), "response"),
-        trigrams(targets.join(labels, keys, "left_anti"), "proposal"),
+        trigrams(labels.join(targets, keys, "left_anti"), "response", "share"),
+        trigrams(targets.join(still_given, keys, "left"), "proposal", "share_now"),
         on=["question"],
-        by=["question", "response", "proposal"],
-    )
-    scored = project(
-        twins.unionByName(renamed), "question", "response", "proposal", score="bround(score, 6)"
-    )
+        by=["question", "response", "share", "proposal", "share_now"],
+    ).where(f"share_now IS NULL OR share_now >= {MISSPELLING_RATIO} * share")
+    found = twins.union(renamed.select(twins.columns))
+    scored = project(found, "question", "response", "proposal", score="bround(score, 6)")
     best = first_per_key(scored, ["question", "response"], "score DESC, proposal")
     return best.where(f"response != proposal AND score >= {literal(MIN_LABEL_SCORE)}")
 

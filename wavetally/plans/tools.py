@@ -5,9 +5,10 @@ from fractions import Fraction
 
 from pyspark.sql import DataFrame, SparkSession
 
-from wavetally.functions.sql import Sql, over
+from wavetally.functions.sql import Sql
 from wavetally.operators.frames import project, summarize
 from wavetally.operators.itemsets import frequent_itemsets
+from wavetally.operators.joins import as_dimension, compute_once, with_totals
 from wavetally.sources.tables import load_study
 from wavetally.study import Form
 
@@ -33,21 +34,14 @@ def co_occurrence(stacks: DataFrame, keys: Sequence[str]) -> DataFrame:
     counts = summarize(
         pairs, [*keys, "tool_a", "tool_b"], both_count="count(*)", leads="count_if(slot_b = 0)"
     )
-    among_single_tools = over([*keys, "nullif(tool_a, tool_b)"])
-
-    def of_tool(measure: Sql, tool: str) -> Sql:
-        return f"max(if(tool_a = tool_b, {measure}, NULL)) {over([*keys, tool])}"
-
-    return project(
-        project(counts, "*", stacks=f"sum(leads) {among_single_tools}"),
-        *keys,
-        "tool_a",
-        "tool_b",
-        "both_count",
-        stack_count=of_tool("stacks", "tool_a"),
-        count_a=of_tool("both_count", "tool_a"),
-        count_b=of_tool("both_count", "tool_b"),
-    )
+    counts = compute_once(project(counts, "*", is_single="tool_a = tool_b"))
+    singles = with_totals(counts.where("is_single"), [*keys, "is_single"], stack_count="sum(leads)")
+    users = as_dimension(singles.select(*keys, "tool_a", "both_count", "stack_count"))
+    first = users.withColumnRenamed("both_count", "count_a")
+    second = project(users, *keys, tool_b="tool_a", count_b="both_count")
+    joined = counts.join(first, [*keys, "tool_a"]).join(second, [*keys, "tool_b"])
+    columns = ("tool_a", "tool_b", "both_count", "stack_count", "count_a", "count_b")
+    return joined.select(*keys, *columns)
 
 
 def pair_lift(stacks: DataFrame, keys: Sequence[str]) -> DataFrame:

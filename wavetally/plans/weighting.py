@@ -1,15 +1,17 @@
 """Weights that give every wave the same mix of people, so that trends are comparable."""
 
 from collections.abc import Sequence
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
-from wavetally.folders import stage
+from wavetally.folders import child, save, scratch_folder, stage
 from wavetally.functions.sql import over
 from wavetally.operators.frames import project, summarize
-from wavetally.operators.joins import as_dimension
+from wavetally.operators.joins import as_dimension, compute_once, with_totals
 from wavetally.operators.raking import rake
 from wavetally.operators.shares import choice_shares
+from wavetally.parallel import in_parallel
 from wavetally.sources.tables import load_study
 
 RAKING_TRAITS = ("age", "gender", "country")
@@ -35,17 +37,22 @@ def fit_weights(
     the values that occur in it allow.
     """
     margins = _margin_names(traits)
-    counted = stage(
-        summarize(_with_margins(profiles, traits), ["surveyed_in", *margins], people="count(*)")
-    )
-    cells, in_wave = counted, over(["surveyed_in"])
-    for margin in margins:
-        keys = ["surveyed_in", margin]
-        totals = summarize(counted, keys, total="sum(people)")
-        pooled = project(totals, "*", pooled=f"sum(total) {over([margin])}")
-        target = f"double(sum(total) {in_wave}) * pooled / sum(pooled) {in_wave}"
-        cells = cells.join(project(pooled, *keys, **{f"target_{margin}": target}), keys, "left")
-    return rake(cells, "surveyed_in", margins, sweeps)
+    rows = _with_margins(profiles, traits)
+    with scratch_folder(profiles.sparkSession, "weights") as scratch:
+        counted = summarize(rows, ["surveyed_in", *margins], people="count(*)")
+        counted = save(counted, child(scratch, "cells"))
+        loads = (partial(_targets, counted, margin) for margin in margins)
+        targets = dict(zip(margins, in_parallel(profiles.sparkSession, *loads), strict=True))
+        return rake(counted, "surveyed_in", targets, sweeps)
+
+
+def _targets(cells: DataFrame, margin: str) -> DataFrame:
+    """Share out each wave's people among its values of a trait, as all waves together do."""
+    keys = ["surveyed_in", margin]
+    totals = summarize(cells, keys, total="sum(people)")
+    pooled = compute_once(project(totals, "*", pooled=f"sum(total) {over([margin])}"))
+    scaled = with_totals(pooled, ["surveyed_in"], scale="sum(total) / sum(pooled)")
+    return compute_once(project(scaled, *keys, target="scale * pooled"))
 
 
 def attach_weights(

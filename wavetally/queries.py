@@ -5,7 +5,7 @@ from wavetally.marts.reports import report_suite
 from wavetally.marts.trends import segment_trend_report, trend_report
 from wavetally.models.clusters import tool_stack_clusters
 from wavetally.models.next_tools import next_tool_suggestions
-from wavetally.models.salary import salary_estimates
+from wavetally.models.salary import salary_estimates, salary_premiums
 from wavetally.models.titles import job_title_classifier
 from wavetally.plans.answers import aligned_waves, harmonized_answers, raw_answers, respondent_ids
 from wavetally.plans.associations import profile_associations, profile_crosstabs
@@ -69,8 +69,10 @@ from wavetally.plans.sketches import (
 )
 from wavetally.plans.suggestions import harmonization_suggestions
 from wavetally.plans.tools import frequent_tool_sets, tool_pair_lift
+from wavetally.plans.uptake import planned_tool_uptake
 from wavetally.plans.wages import local_wages, wage_conflicts, wage_currencies
 from wavetally.plans.weighting import raking_weights, weighted_answer_shares
+from wavetally.sources.blocks import large_export_ingest
 from wavetally.sources.records import export_record_answers, export_record_validation
 
 __all__ = [
@@ -100,10 +102,12 @@ __all__ = [
     "harmonized_questions",
     "job_title_classifier",
     "language_skill_matrix",
+    "large_export_ingest",
     "local_wages",
     "matching_questions",
     "missing_token_audit",
     "next_tool_suggestions",
+    "planned_tool_uptake",
     "profile_associations",
     "profile_completeness",
     "profile_crosstabs",
@@ -125,6 +129,7 @@ __all__ = [
     "salary_flag_sensitivity",
     "salary_flags",
     "salary_median_intervals",
+    "salary_premiums",
     "salary_scale",
     "segment_mart_build",
     "segment_trend_report",
