@@ -74,14 +74,18 @@ def pivot_values(
     return summarize(rows, index, **cells) if cells else rows.select(*index).distinct()
 
 
-def multi_hot(rows: DataFrame, selection: str) -> DataFrame:
-    """Add one 0/1 column for every answer in an array column, with the answer as its metadata."""
+def multi_hot(rows: DataFrame, selection: str, keep: bool = False) -> DataFrame:
+    """Replace an array of answers with one 0/1 column for every answer that occurs.
+
+    Each column has its exact answer as metadata. With ``keep``, the array stays as well.
+    """
     options = column_names(pivot_keys(rows, f"explode({selection})"), taken=rows.columns)
     flags = (
         F.expr(has_all(selection, [option])).alias(name, metadata={"answer": option})
         for name, option in options.items()
     )
-    return rows.select("*", *flags)
+    flagged = rows.select("*", *flags)
+    return flagged if keep else flagged.drop(selection)
 
 
 def ticked_answers(flags: DataFrame) -> Sql:
