@@ -63,6 +63,17 @@ def test_a_crowd_of_near_copies_is_split_without_losing_links(spark, monkeypatch
     assert tuples_of(jaccard_join(corpus(spark, rows), 3, 0.9)) == all_pairs(rows, 3, 0.9)
 
 
+def test_pages_of_a_template_link_directly_or_through_the_bare_template_or_not_at_all(spark):
+    def pages(template, own_words):
+        endings = (prose(100 * template + n, own_words, 10**9) for n in range(40))
+        return [f"{prose(template, 100)} {ending}" for ending in endings]
+
+    rows = list(enumerate([*pages(1, 2), *pages(2, 8), prose(2, 100), *pages(3, 8)]))
+    expected = all_pairs(rows, 3, 0.9)
+    assert len({component for _, _, component, _ in expected}) == 42
+    assert tuples_of(jaccard_join(corpus(spark, rows), 3, 0.9)) == expected
+
+
 def test_a_similarity_exactly_on_the_threshold_links(spark):
     rows = [(1, "a b c d e f g h i j"), (2, "a b c d e f g h i"), (3, "a b c d e f g h")]
     found = jaccard_join(corpus(spark, rows), 1, 0.9)

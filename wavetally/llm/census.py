@@ -10,7 +10,7 @@ Keys that agree in their bucket and their low 32 bits are counted together, whic
 fewer than one in a thousand. Counts are therefore upper bounds, but the same for every reader.
 """
 
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
 import numpy as np
@@ -88,16 +88,19 @@ class Totals:
 
 @dataclass(frozen=True)
 class Census:
-    """Rows with ``doc_id`` and binary ``data``, to be dealt into ``parts`` blocks by their id."""
+    """Rows with binary ``data``, to be dealt into ``parts`` blocks by a hash of some columns."""
 
     rows: DataFrame
     parts: int
+    dealt_by: Sequence[str]
 
     @classmethod
-    def over(cls, rows: DataFrame, block_bytes: int) -> "Census":
+    def over(
+        cls, rows: DataFrame, block_bytes: int, dealt_by: Sequence[str] = ("doc_id",)
+    ) -> "Census":
         """Measure the rows and plan blocks of about ``block_bytes``."""
         size = rows.agg(F.sum(F.octet_length("data") + ROW_BYTES)).first()[0] or 0
-        return cls(rows, count_parts(rows, size, block_bytes))
+        return cls(rows, count_parts(rows, size, block_bytes), dealt_by)
 
     def by_part(self, table: DataFrame) -> GroupedData:
         """Group a table by its column ``part``, with one task for each value."""
@@ -129,7 +132,8 @@ class Census:
             totals = Totals(replies, buckets)
             return pa.concat_tables(finish(block[slab], totals) for slab in slabs(block["data"]))
 
-        blocks = self.by_part(self.rows.withColumn("part", hash_part("doc_id", buckets)))
+        part = hash_part(F.struct(*self.dealt_by), buckets)
+        blocks = self.by_part(self.rows.withColumn("part", part))
         reports = self.by_part(blocks.applyInArrow(report, _MESSAGE))
         replies = self.by_part(reports.applyInArrow(_reply, _MESSAGE))
         return blocks.cogroup(replies).applyInArrow(conclude, schema)

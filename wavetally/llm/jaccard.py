@@ -5,10 +5,12 @@ matches is its first ``n - ceil(threshold * n) + m`` shingles. Two similar sets
 the smaller of their two m's in their prefixes, so each set may pick the m that it expects to
 be cheapest, and no link is lost.
 
-Pairs of documents are never shuffled. Equal sets become one, and sets that are probably alike
-are put in the same *cell* of bounded size. The prefix filter first picks pairs of cells, and
-then, inside the task for such a pair, the pairs of sets to verify. A task reports only each
-set's number of links and the least document that it reaches.
+Pairs of documents are never shuffled. Sets of one size that differ only in shingles which nobody
+else has are *twins*: they have the same links, so one stands for all. That covers exact copies,
+and also the pages of one template. Other sets that are probably alike are put in the same *cell*
+of bounded size. The prefix filter first picks pairs of cells, and then, inside the task for such
+a pair, the pairs of sets to verify. A task reports only each set's number of links and the least
+document that it reaches.
 """
 
 import math
@@ -38,6 +40,7 @@ _TILE_COLUMNS = 2048
 _SIGNATURE = pa.schema(
     {
         "fingerprint": pa.binary(),
+        "links_twins": pa.bool_(),
         "anchor": pa.int64(),
         "matches": pa.int32(),
         "prefix": pa.list_(pa.int64()),
@@ -45,7 +48,7 @@ _SIGNATURE = pa.schema(
 )
 _SETS = (
     "doc_id long, n_shingles long, data binary, "
-    "fingerprint binary, anchor long, matches int, prefix array<long>"
+    "fingerprint binary, links_twins boolean, anchor long, matches int, prefix array<long>"
 )
 _LINKS = "fingerprint binary, doc_id long, reaches long, links long"
 
@@ -62,7 +65,7 @@ def cheapest_matches(frequencies: np.ndarray, overlap: int) -> int:
     return int(matches[np.argmin(postings + candidates * len(frequencies))])
 
 
-def _signature(shingles: np.ndarray, frequencies: np.ndarray, overlap: int) -> dict:
+def _signature(shingles: np.ndarray, frequencies: np.ndarray, threshold: Fraction) -> dict:
     """Describe a set by its prefix, less the shingles that nobody else has.
 
     The anchor is the least hash among the set's commoner shingles. Edits make rare shingles,
@@ -70,12 +73,15 @@ def _signature(shingles: np.ndarray, frequencies: np.ndarray, overlap: int) -> d
     """
     order = np.lexsort((shingles, frequencies))
     shingles, frequencies = shingles[order].view(np.int64), frequencies[order]
+    size, unique = len(shingles), int(np.searchsorted(frequencies, 2))
+    overlap = math.ceil(threshold * size)
     matches = cheapest_matches(frequencies, overlap)
     return {
-        "fingerprint": blake2b(shingles, digest_size=16).digest(),
-        "anchor": shingles[2 * frequencies > frequencies[len(order) // 2]].min(),
+        "fingerprint": blake2b(np.append(shingles[unique:], size), digest_size=16).digest(),
+        "links_twins": size - unique >= threshold * (size + unique),
+        "anchor": shingles[2 * frequencies > frequencies[size // 2]].min(),
         "matches": matches,
-        "prefix": shingles[np.searchsorted(frequencies, 2) : len(order) - overlap + matches],
+        "prefix": shingles[unique : size - overlap + matches],
     }
 
 
@@ -129,7 +135,7 @@ class _Join:
         signatures: list[dict] = [{}] * len(sizes)
         for row in np.flatnonzero(may_link):
             own = slice(offsets[row], offsets[row + 1])
-            signatures[row] = _signature(shingles[own], frequencies[own], needed[row])
+            signatures[row] = _signature(shingles[own], frequencies[own], self.threshold)
         signed = pa.Table.from_pylist(signatures, _SIGNATURE)
         texts = docs["data"].take(pa.array(np.arange(len(sizes)), mask=~may_link))
         columns, names = [docs["doc_id"], sizes, texts], ["doc_id", "n_shingles", "data"]
@@ -161,8 +167,8 @@ class _Join:
 
 
 def _distinct_sets_in_cells(signed: DataFrame, folder: str) -> DataFrame:
-    """Merge equal sets, and give each a cell: its anchor, salted if that is crowded."""
-    carried = ("n_shingles", "anchor", "matches", "prefix", "data")
+    """Merge twins, and give each set a cell: its anchor, salted if that is crowded."""
+    carried = ("n_shingles", "links_twins", "anchor", "matches", "prefix", "data")
     distinct = summarize(
         signed,
         ["fingerprint"],
@@ -224,8 +230,8 @@ def jaccard_join(docs: DataFrame, width: int = 5, threshold: float = 0.8) -> Dat
     texts = docs.select(F.col("doc_id").cast("long"), text_bytes().alias("data"))
 
     with scratch_folder(docs.sparkSession, "jaccard") as folder:
-        described = Census.over(texts, BLOCK_BYTES).run(join.list_shingles, join.sign, _SETS)
-        described = store(described, folder, "described")
+        census = Census.over(texts, BLOCK_BYTES, dealt_by=("doc_id", "data"))
+        described = store(census.run(join.list_shingles, join.sign, _SETS), folder, "described")
         signed = described.where("fingerprint IS NOT NULL")
         sets = _distinct_sets_in_cells(signed, folder)
         links = store(_find_links(sets, join), folder, "links")
@@ -233,14 +239,15 @@ def jaccard_join(docs: DataFrame, width: int = 5, threshold: float = 0.8) -> Dat
 
         degrees = summarize(links, ["fingerprint"], links="sum(links)")
         classes = project(
-            project(sets, "fingerprint", "copies", node="doc_id")
+            project(sets, "fingerprint", "copies", "links_twins", node="doc_id")
             .join(degrees.hint("merge"), "fingerprint", "left")
             .join(components.hint("merge"), "node", "left"),
             "fingerprint",
-            component_id="coalesce(component_id, node)",
-            n_links="copies - 1 + coalesce(links, 0)",
+            root="coalesce(component_id, node)",
+            n_links="if(links_twins, copies - 1, 0) + coalesce(links, 0)",
         )
         linked = signed.join(classes.hint("merge"), "fingerprint")
+        linked = project(linked, "*", component_id="if(n_links > 0, root, doc_id)")
         alone = described.where("fingerprint IS NULL")
         alone = project(alone, "doc_id", "n_shingles", component_id="doc_id", n_links="0L")
         return store(alone.unionByName(linked.select(*alone.columns)))
