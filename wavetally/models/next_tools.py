@@ -82,21 +82,20 @@ def suggest_tools(stacks: DataFrame, model: ToolModel, count: int = SUGGESTIONS)
     fallback = f"slice(array_except({constant_array(popular)}, stack), 1, {count})"
     # A named number of partitions keeps Spark from merging them before the rows multiply.
     tasks = int(stacks.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    listed = project(
-        stacks.repartition(tasks, "id"), "id", "stack", f"posexplode(stack || {fallback})"
-    )
-    listed = project(listed, "*", held="if(pos < size(stack), col, NULL)")
-    offers = project(
-        listed.join(as_dimension(gains), "held", "left"),
-        *("id", "stack", "held"),
-        tool="if(held IS NULL, col, tool)",
-        gain=f"gain / pow(size(stack), {OVERLAP_EXPONENT})",
-    ).where("NOT array_contains(stack, tool)")
-    summed = summarize(
-        offers, ["id", "tool"], gain="sum(gain)", because_of="max(struct(gain, held)).held"
-    )
+    people = stacks.select("id", "stack").repartition(tasks, "id")
+    listed = project(people, "id", "size(stack) AS size", f"posexplode(stack || {fallback})")
+    listed = project(listed, "*", held="if(pos < size, col, NULL)")
+    offers = listed.join(as_dimension(gains), "held", "left")
+    offers = project(offers, "id", "pos", "gain", tool="if(held IS NULL, col, tool)")
+    # A gain and its place in the stack make one number, which Spark aggregates without sorting.
+    strongest = f"max(ceil(gain * 1e9) * {longest_stack + 1} + pos) % {longest_stack + 1}"
+    summed = summarize(offers, ["id", "tool"], gain="sum(gain)", strongest=strongest)
+    lacking = summed.join(people.hint("shuffle_hash"), "id").where("!array_contains(stack, tool)")
     scored = project(
-        summed.join(as_dimension(model.tools), "tool"), "*", score="popularity + coalesce(gain, 0)"
+        lacking.join(as_dimension(model.tools), "tool"),
+        *("id", "tool"),
+        score=f"popularity + coalesce(try_divide(gain, pow(size(stack), {OVERLAP_EXPONENT})), 0)",
+        because_of="stack[int(strongest)]",
     )
     best = top_rows(scored, ["id"], "score DESC, tool", count)
     return best.select("id", "place", "tool", "score", "because_of")
