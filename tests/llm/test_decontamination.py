@@ -10,7 +10,7 @@ from tests.llm.support import corpus, edited, prose, stored_rows, with_clashes
 from tests.support import tuples_of
 from wavetally.llm import bm25, decontamination
 from wavetally.llm.arrays import offsets_of
-from wavetally.llm.bm25 import Bm25Index
+from wavetally.llm.bm25 import Bm25Index, Statistics
 from wavetally.llm.decontamination import decontaminate, find_leaks, split_items
 from wavetally.llm.queries import benchmark_leaks
 
@@ -49,14 +49,13 @@ def test_wand_retrieves_all_that_scoring_every_entry_does(size, threshold):
             if score >= threshold - 1e-9:
                 expected[query, entry] = score
     hashes, lengths = flat(queries)
-    hits = Bm25Index(*flat(entries)).search(hashes, offsets_of(lengths)[:-1], lengths, threshold)
+    index = Bm25Index(*flat(entries), Statistics.count(*flat(entries)))
+    hits = index.search(hashes, offsets_of(lengths)[:-1], lengths, threshold)
     assert len(hits) == len(expected)
     assert {(query, entry): score for query, entry, score in hits} == pytest.approx(expected)
 
 
-@pytest.mark.parametrize("index_bytes", [decontamination.INDEX_BYTES, 9000])
-def test_finds_planted_items_at_every_offset(spark, monkeypatch, index_bytes):
-    monkeypatch.setattr(decontamination, "INDEX_BYTES", index_bytes)
+def test_finds_planted_items_at_every_offset_with_one_index_or_several(spark, monkeypatch):
     items = [(n, prose(n, 8 + 2 * n), prose(1000 + n, n % 12)) for n in range(60)]
     rows = []
     for n in range(180):
@@ -64,8 +63,11 @@ def test_finds_planted_items_at_every_offset(spark, monkeypatch, index_bytes):
         item = edited(f"{question} {answer}", n % 60 // 10, n).upper().replace(" ", ",\xa0")
         rows.append((n, f"{prose(2000 + n, n)} “{item}” {prose(3000 + n, n % 50)}"))
     clean = [(n, prose(n, 300)) for n in range(5000, 5100)]
-    leaks = find_leaks(corpus(spark, rows + clean), spark.createDataFrame(items, ITEMS))
-    assert tuples_of(leaks.select("doc_id", "item_id")) == [(n, n % 60) for n in range(180)]
+    docs, items = corpus(spark, rows + clean), spark.createDataFrame(items, ITEMS)
+    leaks = tuples_of(find_leaks(docs, items))
+    assert [leak[:2] for leak in leaks] == [(n, n % 60) for n in range(180)]
+    monkeypatch.setattr(decontamination, "INDEX_BYTES", 9000)
+    assert tuples_of(find_leaks(docs, items)) == leaks
 
 
 def test_question_and_answer_are_verified_apart(spark):

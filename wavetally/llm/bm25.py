@@ -9,6 +9,8 @@ All lists are cut into blocks at the same entries (Dimopoulos et al., 2013). A q
 up its block maxima beforehand, and start at the first block that could hold a result.
 """
 
+from dataclasses import dataclass
+
 import numpy as np
 import pandas as pd
 
@@ -22,21 +24,36 @@ _ROUNDING = 1e-7
 _BATCH_BLOCKS = 200_000
 
 
+@dataclass(frozen=True)
+class Statistics:
+    """A collection's numbers of entries and of words, and the entries that hold each term."""
+
+    entries: int
+    words: int
+    holders: pd.Series
+
+    @classmethod
+    def count(cls, hashes: np.ndarray, lengths: np.ndarray) -> "Statistics":
+        """Count entries that are given as the hashes of all their terms and their lengths."""
+        postings = pd.DataFrame({"term": hashes, "entry": owners_of(lengths)}).drop_duplicates()
+        return cls(len(lengths), len(hashes), postings["term"].value_counts())
+
+
 class Bm25Index:
     """An index of entries, given as the hashes of all their terms and their lengths.
 
     Scores are divided by an entry's score for its own text, so they lie between 0 and 1 and one
-    threshold suits all entries.
+    threshold suits all entries. The ``statistics`` may be those of a larger collection.
     """
 
-    def __init__(self, hashes: np.ndarray, lengths: np.ndarray):
+    def __init__(self, hashes: np.ndarray, lengths: np.ndarray, statistics: Statistics):
         self._size = size = len(lengths)
         vocabulary, terms = np.unique(hashes, return_inverse=True)
         keys, repeats = np.unique(terms * (size + 1) + owners_of(lengths), return_counts=True)
         terms, entries = np.divmod(keys, size + 1)
-        holders = np.bincount(terms)
-        idf = np.log1p((size - holders + 0.5) / (holders + 0.5))
-        damping = K1 * (1 - B + B * lengths * size / max(len(hashes), 1))
+        holders, everywhere = np.bincount(terms), statistics.holders.loc[vocabulary].to_numpy()
+        idf = np.log1p((statistics.entries - everywhere + 0.5) / (everywhere + 0.5))
+        damping = K1 * (1 - B + B * lengths * statistics.entries / max(statistics.words, 1))
         scores = idf[terms] * repeats * (K1 + 1) / (repeats + damping[entries])
         impacts = scores / np.bincount(entries, scores)[entries]
 

@@ -12,14 +12,16 @@ from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
+from wavetally.folders import scratch_folder
 from wavetally.llm.arrays import offsets_of, owners_of, ranges, slabs
-from wavetally.llm.bm25 import Bm25Index
+from wavetally.llm.bm25 import Bm25Index, Statistics
 from wavetally.llm.corpus import filter_ids, hash_part, store, whole_text
 from wavetally.llm.words import BETWEEN_PUNCTUATION, Words, gram_hashes
 from wavetally.operators.frames import union_all
@@ -78,19 +80,39 @@ def _covered(item: np.ndarray, text: np.ndarray) -> np.ndarray:
     return np.convolve(shared, np.ones(width)) > 0
 
 
+def _entries(items: pa.Table) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Cut items evenly into entries. Gives all their terms, and each entry's length and item."""
+    hashes, lengths = _terms(pc.binary_join_element_wise(items["question"], items["answer"], " "))
+    pieces = -(-lengths // ENTRY_WORDS)
+    item = owners_of(pieces)
+    return hashes, (lengths[item] + ranges(0, pieces)) // pieces[item], item
+
+
+def _term_counts(items: DataFrame) -> DataFrame:
+    """Give each part's terms with their ``holders`` in all parts, and the part's own sizes."""
+
+    def count(part: pa.Table) -> pa.Table:
+        own = Statistics.count(*_entries(part)[:2])
+        sizes = {"part": part["part"][0], "entries": own.entries, "words": own.words}
+        return pa.table(
+            {"term": own.holders.index.to_numpy().view(np.int64), "holders": own.holders.to_numpy()}
+            | {name: pa.repeat(value, len(own.holders)) for name, value in sizes.items()}
+        )
+
+    schema = "term long, holders long, part int, entries long, words long"
+    counted = items.groupBy("part").applyInArrow(count, schema)
+    return counted.withColumn("holders", F.expr("sum(holders) OVER (PARTITION BY term)"))
+
+
 class _Benchmark:
     """Some items with their index, ready to be sent to the tasks."""
 
-    def __init__(self, items: pa.Table, rule: LeakRule):
+    def __init__(self, items: pa.Table, statistics: Statistics, rule: LeakRule):
         self._rule, self._ids = rule, items["item_id"].to_pylist()
         _, self._question_lengths = _terms(items["question"])
-        whole = pc.binary_join_element_wise(items["question"], items["answer"], " ")
-        self._hashes, lengths = _terms(whole)
-        self._offsets = offsets_of(lengths)
-
-        pieces = -(-lengths // ENTRY_WORDS)
-        self._item_of = item = owners_of(pieces)
-        self._index = Bm25Index(self._hashes, (lengths[item] + ranges(0, pieces)) // pieces[item])
+        self._hashes, lengths, self._item_of = _entries(items)
+        self._offsets = offsets_of(lengths)[self._item_of.searchsorted(np.arange(len(items) + 1))]
+        self._index = Bm25Index(self._hashes, lengths, statistics)
 
     def scan(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -150,22 +172,30 @@ def find_leaks(docs: DataFrame, items: DataFrame, rule: LeakRule = LeakRule()) -
     are null for a part that is null or empty.
 
     The documents are not shuffled. A benchmark of more than ``INDEX_BYTES`` is dealt into several
-    indexes, each with its own scan. Null and empty texts leak nothing, a repeated item counts
-    once, a repeated document is listed each time, and other columns are ignored. If either table
-    is empty, so is the result.
+    indexes, each with its own scan but with the statistics of the whole, so scores stay the same.
+
+    Null and empty texts leak nothing, a repeated item counts once, a repeated document is listed
+    each time, and other columns are ignored. If either table is empty, so is the result.
     """
     question, answer = (whole_text(name).alias(name) for name in ("question", "answer"))
     items = items.select(F.col("item_id").cast("long"), question, answer)
     size = items.selectExpr("sum(octet_length(question || answer) + 32)").first()[0] or 1
-    indexes = math.ceil(size / INDEX_BYTES)
+    parts = math.ceil(size / INDEX_BYTES)
+    items = items.distinct().withColumn("part", hash_part(F.struct(*items.columns), parts))
     texts = docs.select(F.col("doc_id").cast("long"), whole_text().alias("text"))
 
-    def scan(number: int) -> DataFrame:
-        own = items.where(hash_part(F.struct(*items.columns), indexes) == number).distinct()
-        benchmark = _Benchmark(own.toArrow(), rule)
+    def scan(part: int) -> DataFrame:
+        terms = counts.where(f"part = {part}").toArrow()
+        holders = pd.Series(terms["holders"].to_numpy(), terms["term"].to_numpy().view(np.uint64))
+        statistics = Statistics(entries or 0, words or 0, holders)
+        benchmark = _Benchmark(items.where(f"part = {part}").toArrow(), statistics, rule)
         return store(texts.mapInArrow(benchmark.scan, from_arrow_schema(_LEAK)))
 
-    return union_all(map(scan, range(indexes)))
+    with scratch_folder(docs.sparkSession, "leaks") as folder:
+        counts = store(_term_counts(items), folder)
+        sizes = counts.select("part", "entries", "words").distinct()
+        entries, words = sizes.selectExpr("sum(entries)", "sum(words)").first()
+        return union_all(map(scan, range(parts)))
 
 
 def decontaminate(docs: DataFrame, items: DataFrame, rule: LeakRule = LeakRule()) -> DataFrame:

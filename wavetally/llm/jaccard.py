@@ -24,7 +24,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from wavetally.folders import scratch_folder
-from wavetally.llm.arrays import offsets_of, owners_of, slabs
+from wavetally.llm.arrays import batches, offsets_of, owners_of, ranges, runs, slabs
 from wavetally.llm.census import Census, Totals
 from wavetally.llm.components import connected_components
 from wavetally.llm.corpus import filter_ids, sized_for_join, store, text_bytes
@@ -87,15 +87,13 @@ def _signature(shingles: np.ndarray, frequencies: np.ndarray, threshold: Fractio
 
 def _overlaps(values: np.ndarray, sizes: np.ndarray) -> np.ndarray:
     """Count the values that any two sets share, by multiplying tiles of their 0/1 matrix."""
-    _, columns, holders = np.unique(values, return_inverse=True, return_counts=True)
-    shared = holders[columns] > 1
-    owners, columns = owners_of(sizes)[shared], (np.cumsum(holders > 1) - 1)[columns[shared]]
-    tiles, columns = np.divmod(columns, _TILE_COLUMNS)
+    order = np.argsort(values)
+    starts, holders = runs(values[order])
+    starts, holders, owners = starts[holders > 1], holders[holders > 1], owners_of(sizes)[order]
     overlaps = np.zeros((len(sizes), len(sizes)), np.int64)
-    for number in range(tiles.max(initial=-1) + 1):
-        here = tiles == number
-        tile = np.zeros((len(sizes), columns[here].max() + 1), np.float32)
-        tile[owners[here], columns[here]] = 1
+    for columns in batches(np.ones_like(holders), _TILE_COLUMNS):
+        tile = np.zeros((len(sizes), len(holders[columns])), np.float32)
+        tile[owners[ranges(starts[columns], holders[columns])], owners_of(holders[columns])] = 1
         overlaps += (tile @ tile.T).astype(np.int64)
     return overlaps
 
