@@ -26,7 +26,7 @@ def columns_read(table):
     [
         (queries.respondent_ids, 1),
         (queries.approx_duration_quantiles, 3),
-        (queries.salary_by_country, 6),
+        (queries.salary_median_intervals, 6),
         (queries.skill_combos_by_title, 17),
     ],
 )

@@ -1,6 +1,6 @@
-"""Leading rows per group.
+"""Ranks and leading rows per group.
 
-Each operator filters on ``row_number``, so Spark keeps only a task's own leaders before the
+Leaders are found by a filter on ``row_number``, so Spark keeps only a task's own before the
 shuffle and a group of any size costs the ranking task little.
 """
 
@@ -10,6 +10,8 @@ from pyspark.sql import DataFrame
 
 from wavetally.functions.sql import Sql, literal, over
 from wavetally.operators.frames import project, summarize
+from wavetally.operators.joins import with_totals
+from wavetally.operators.numbering import number_in_order
 
 LEADING_ANSWERS = 9
 REMAINDER_LABEL = "other"
@@ -25,6 +27,17 @@ def first_per_key(rows: DataFrame, keys: Sequence[str], order: Sql) -> DataFrame
     return top_rows(rows, keys, order, 1).drop("place")
 
 
+def rank_all(rows: DataFrame, keys: Sequence[str], by: str) -> DataFrame:
+    """Give every row its ``place`` in its group, from 1 for the greatest ``by``; ties share one.
+
+    The rows are sorted across tasks, so no group has to fit into one.
+    """
+    numbered = number_in_order(rows, [*keys, f"{by} IS NULL", f"-{by}"], "serial")
+    grouped = with_totals(numbered, keys, group_start="min(serial)")
+    tied = with_totals(grouped, [*keys, by], tie_start="min(serial)")
+    return project(tied, *rows.columns, place="int(tie_start - group_start + 1)")
+
+
 def top_answers(counts: DataFrame, keys: Sequence[str], size: int = LEADING_ANSWERS) -> DataFrame:
     """Keep each group's responses with the highest ``answer_count``; the least wins a tie."""
     return top_rows(counts, keys, "answer_count DESC, response", size)
