@@ -5,6 +5,9 @@ tables ``documents``, ``labels`` and ``benchmark``. All but the last return the
 ``docs``. The stages treat odd rows as their operators do, and pass on an empty table.
 """
 
+import argparse
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -17,6 +20,7 @@ from wavetally.llm.pii import redact_personal_data
 from wavetally.llm.quality import QualityModel
 from wavetally.llm.tables import read_documents, read_table
 from wavetally.llm.vocabulary import BPE_RANKS, tokenizer_file
+from wavetally.session import create_session
 
 
 def filter_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -58,11 +62,28 @@ STAGES = [
 ]
 
 
-def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply the stages to ``documents``. Each reads the Parquet files that the last one wrote."""
+def run(spark: SparkSession, sf_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Apply the stages to ``documents``. Each reads the Parquet files that the last one wrote.
+
+    The result is stored as ``tokens`` in ``output_dir``, or else in a work folder.
+    """
     docs = read_documents(spark, sf_dir)
     with scratch_folder(spark, "pipeline") as folder:
         for name, stage in STAGES[:-1]:
             docs = store(stage(spark, docs, sf_dir), folder, name)
-        _, last = STAGES[-1]
-        return store(last(spark, docs, sf_dir))
+        name, stage = STAGES[-1]
+        return store(stage(spark, docs, sf_dir), output_dir, name)
+
+
+def main(argv: Sequence[str] | None = None) -> None:
+    """Turn a corpus folder into a table of token ids, and print its size."""
+    parser = argparse.ArgumentParser(description=main.__doc__)
+    parser.add_argument("corpus_dir")
+    parser.add_argument("output_dir")
+    args = parser.parse_args(argv)
+    tokens = run(create_session("corpus-pipeline"), args.corpus_dir, args.output_dir)
+    tokens.selectExpr("count(*) AS documents", "sum(n_tokens) AS tokens").show()
+
+
+if __name__ == "__main__":
+    main()
