@@ -1,14 +1,16 @@
 """Properties of the physical plans that matter on a cluster and cannot be seen in results."""
 
 import re
+from pathlib import Path
 from types import SimpleNamespace
+from urllib.parse import urlparse
 
 import pytest
 
 from tests.support import physical_plan
 from wavetally import queries
 from wavetally.errors import SetupError
-from wavetally.folders import exists, scratch_folder, work_folder
+from wavetally.folders import scratch_folder, work_folder
 from wavetally.operators.joins import compute_once
 from wavetally.plans import cohort
 
@@ -91,5 +93,6 @@ def test_a_cluster_works_in_its_shared_folder_and_never_in_a_local_one():
 
 def test_a_scratch_folder_is_removed_after_its_block(spark):
     with scratch_folder(spark, "job") as folder:
-        assert exists(spark, folder)
-    assert not exists(spark, folder)
+        local = Path(urlparse(folder).path)
+        assert local.exists()
+    assert not local.exists()

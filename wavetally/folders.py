@@ -32,12 +32,6 @@ def _locate(spark: SparkSession, path: str) -> tuple[JavaObject, JavaObject]:
     return location.getFileSystem(spark._jsc.hadoopConfiguration()), location
 
 
-def exists(spark: SparkSession, path: str) -> bool:
-    """Tell whether a file or folder exists."""
-    file_system, location = _locate(spark, path)
-    return file_system.exists(location)
-
-
 def read_start(spark: SparkSession, path: str, size: int = 2**31 - 1) -> bytes:
     """Read a small file, or the first ``size`` bytes of any."""
     file_system, location = _locate(spark, path)

@@ -65,6 +65,10 @@ class UpsertTable:
     keys: Sequence[str]
     batches_per_snapshot: int = BATCHES_PER_SNAPSHOT
 
+    def __post_init__(self) -> None:
+        if self.folders.kept <= self.batches_per_snapshot:
+            raise ValueError("the folders must outlast the batches between two snapshots")
+
     def upsert(self, changes: DataFrame, batch: int) -> None:
         """Store the new values of the changed keys; for use with ``foreachBatch``."""
         if batch > 0 and batch % self.batches_per_snapshot == 0:
