@@ -16,6 +16,7 @@ passes on its first copy of each window, and these go through the same steps, as
 anchors, until no salt is needed.
 """
 
+from collections.abc import Iterator
 from dataclasses import dataclass, replace
 from itertools import count
 
@@ -25,6 +26,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from wavetally.folders import scratch_folder
+from wavetally.functions.sql import let
 from wavetally.llm.arrays import (
     GOLDEN,
     batches,
@@ -75,6 +77,12 @@ def _sliding_minimum(values: np.ndarray, width: int) -> np.ndarray:
     return values
 
 
+def _cover(size: int, starts: np.ndarray, lengths: np.ndarray) -> np.ndarray:
+    covered = np.zeros(size, bool)
+    covered[ranges(starts, lengths)] = True
+    return covered
+
+
 def _locate(rows: pa.Table, offsets: np.ndarray, positions: np.ndarray) -> dict[str, np.ndarray]:
     """Turn positions in the joined bytes of some rows into documents and positions in them."""
     owners = np.searchsorted(offsets, positions, "right") - 1
@@ -148,7 +156,8 @@ class _Search:
 
         The documents of a home are ranked by id. Step k indexes the first half of every 2^(k+1)
         documents and streams the second half. A window's first copy is never marked, so it meets
-        all the later ones, and marked windows can be left out of the following steps.
+        all the later ones. A step can thus leave out the marked windows, and those whose anchor
+        the other half lacks.
         """
         passages = passages.sort_by([("home", "ascending"), ("doc_id", "ascending")])
         data, offsets = buffers(passages["data"])
@@ -157,13 +166,21 @@ class _Search:
         ranks = np.cumsum(changes(homes, passages["doc_id"].to_numpy()))
         ranks -= np.repeat(ranks[firsts], members)
 
-        windows = np.ones(len(data), bool)
-        for back in range(1, self.length):
-            windows[offsets[1:] - back] = False
-        unmarked = windows.copy()
+        starts, sizes, anchors = self._anchors(data, offsets)
+        owners = np.searchsorted(offsets, starts, "right") - 1
+        windows = _cover(len(data), starts, sizes)
+        unmarked, open_runs = windows.copy(), np.argsort(anchors, kind="stable")
         for step in range(int(ranks.max()).bit_length()):
             collections = np.cumsum(changes(homes, ranks >> (step + 1)))
-            self._stream(data, offsets, unmarked, collections, (ranks >> step & 1) == 1)
+            later = (ranks >> step & 1) == 1
+            own = owners[open_runs]
+            firsts, members = runs(anchors[open_runs], collections[own])
+            in_both_halves = ~later[own[firsts]] & later[own[firsts + members - 1]]
+            meeting = open_runs[np.repeat(in_both_halves, members)]
+            compared = unmarked & _cover(len(data), starts[meeting], sizes[meeting])
+            for repeated in self._stream(data, offsets, compared, collections, later):
+                unmarked[repeated] = False
+            open_runs = open_runs[np.logical_or.reduceat(unmarked, starts)[open_runs]]
 
         def spans(mask: np.ndarray, with_data: bool) -> pa.Table:
             starts, sizes = true_runs(mask)
@@ -178,12 +195,12 @@ class _Search:
         self,
         data: np.ndarray,
         offsets: np.ndarray,
-        unmarked: np.ndarray,
+        windows: np.ndarray,
         collections: np.ndarray,
         later: np.ndarray,
-    ) -> None:
-        """Mark the windows of each collection's later passages that its earlier ones have."""
-        starts, sizes = true_runs(unmarked)
+    ) -> Iterator[np.ndarray]:
+        """Find the windows of each collection's later passages that its earlier ones have."""
+        starts, sizes = true_runs(windows)
         pieces = -(-sizes // _PIECE_WINDOWS)
         skipped = ranges(0, pieces) * _PIECE_WINDOWS
         starts = np.repeat(starts, pieces) + skipped
@@ -192,17 +209,14 @@ class _Search:
         collections, later = collections[owners], later[owners]
 
         firsts, members = runs(collections)
-        loads = np.add.reduceat(lengths, firsts)
-        paired = later[firsts + members - 1]
-        firsts, members = firsts[paired], members[paired]
-        for batch in batches(loads[paired], 2 * INDEX_BYTES):
+        for batch in batches(np.add.reduceat(lengths, firsts), 2 * INDEX_BYTES):
             chosen = ranges(firsts[batch], members[batch])
             old, new = chosen[~later[chosen]], chosen[later[chosen]]
             base = collections[chosen[0]]
             texts, patterns = (excerpts(data, starts[side], lengths[side]) for side in (old, new))
             index = RunLengthIndex(texts, collections[old] - base)
             matched = index.matching_statistics(patterns, collections[new] - base, self.length)
-            unmarked[ranges(starts[new], lengths[new])[matched == self.length]] = False
+            yield ranges(starts[new], lengths[new])[matched == self.length]
 
 
 def _search_once(texts: DataFrame, search: _Search) -> DataFrame:
@@ -256,7 +270,9 @@ def remove_repeats(docs: DataFrame, min_length: int = 50) -> DataFrame:
     found = sized_for_join(_find_repeats(docs, min_length), "80 + 32 * size(repeats)")
     docs = attach(docs, found, "repeats").withColumn("kept", text_bytes())
     between = (
-        "zip_with(concat(array(0L), repeats.end), concat(repeats.start, array(length(kept))), "
-        "(first, stop) -> string(substring(kept, int(first) + 1, int(stop - first))))"
+        "zip_with(concat(array(0L), repeats.end), concat(repeats.start, array(length(data))), "
+        "(first, stop) -> string(substring(data, int(first) + 1, int(stop - first))))"
     )
-    return docs.withColumn("kept", F.expr(f"binary(array_join({between}, ''))"))
+    # Naming the bytes once spares a copy of the whole text for every span.
+    kept = let("data", "kept", f"binary(array_join({between}, ''))")
+    return docs.withColumn("kept", F.expr(kept))

@@ -63,7 +63,11 @@ class RunLengthIndex:
         order = suffix_array(self._text, lengths, collections)
         transform = collections[order] << _SYMBOL_BITS | self._text[order - 1]
 
-        self._starts = np.flatnonzero(changes(transform))
+        heads = changes(transform)
+        self._head_bits = np.packbits(np.pad(heads, (0, -len(heads) % 64)), bitorder="little")
+        self._head_bits = self._head_bits.view("<u8")
+        self._heads_before = offsets_of(np.bitwise_count(self._head_bits).astype(np.int64))
+        self._starts = np.flatnonzero(heads)
         self._ends = np.append(self._starts[1:], len(order)) - 1
         self._letters = transform[self._starts]
         self._first_samples, self._last_samples = order[self._starts], order[self._ends]
@@ -99,7 +103,7 @@ class RunLengthIndex:
         for active in unfinished.tolist():
             positions, rows, matched = positions[:active] - 1, rows[:active], matched[:active]
             letters = bases[:active] | symbols[positions]
-            current = self._ends.searchsorted(rows)
+            current = self._run_of(rows)
             lost = np.flatnonzero(self._letters[current] != letters)
             if len(lost):
                 current[lost], rows[lost], matched[lost] = self._jump(
@@ -110,6 +114,12 @@ class RunLengthIndex:
             statistics[positions] = matched
         return np.minimum(statistics[symbols != _END_OF_PATTERN], cap)
 
+    def _run_of(self, rows: np.ndarray) -> np.ndarray:
+        """Count the runs that start after the first row and up to each of the given ones."""
+        words = rows >> 6
+        so_far = self._head_bits[words] << (~rows & 63).view(np.uint64)
+        return self._heads_before[words] + np.bitwise_count(so_far) - 1
+
     def _jump(
         self, letters: np.ndarray, current: np.ndarray, read: np.ndarray, text_ahead: np.ndarray
     ) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
