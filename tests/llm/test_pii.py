@@ -45,6 +45,15 @@ def plain_search(text):
     return sorted(spans, key=lambda span: span[1])
 
 
+def cards_beside_numbers(text):
+    matches = re.finditer(r"(?<=[0-9] )[0-9]{16}|[0-9]{16}(?= [0-9])", text)
+    return [("adjoined_card", *match.span()) for match in matches if is_valid("card", match[0])]
+
+
+def listed(spans):
+    return ",".join(":".join(map(str, span)) for span in sorted(spans, key=lambda span: span[1]))
+
+
 def scores(text):
     return {span["kind"]: span["score"] for one in RECOGNIZERS for span in one.find(text)}
 
@@ -66,6 +75,8 @@ def test_core_kinds_match_the_plain_patterns(spark):
         ("GB82 WEST 1234 5698 7654 32", {"iban"}),
         ("GB83 WEST 1234 5698 7654 32", set()),
         ("to DE89370400440532013000.", {"iban"}),
+        ("BE68 5390 0754 7034 2024", {"iban"}),
+        ("MT84 MALT 0110 0001 2345 MTLC AST0 01S", {"iban"}),
         ("4111111111111111", {"card"}),
         ("4111111111111112", set()),
         ("from 2001:db8::ff00:42:8329", {"ipv6"}),
@@ -82,6 +93,19 @@ def test_checksums_and_context_decide(text, kinds):
     assert {kind for kind, score in scores(text).items() if score >= MIN_SCORE} == kinds
 
 
+def test_a_neighbouring_number_does_not_hide_a_card_or_a_phone(spark):
+    redacted = {
+        "4111 1111 1111 1111 12/26": "<ADJOINED_CARD> 12/26",
+        "in 2024 3782 822463 10005": "in 2024 <ADJOINED_CARD>",
+        "4111111111111111 5555555555554444": "<ADJOINED_CARD> <ADJOINED_CARD>",
+        "+1 (555) 010-9999 10.20.30.40": "<ADJOINED_PHONE> <IP>",
+        "+44 20 7946 0958. 2024 was": "<ADJOINED_PHONE>. 2024 was",
+    }
+    harmless = ["4111 1111 1111 1112 12/26", "2019 2020 2021 2022 2023", "+12345678901234567 8"]
+    found = redact_personal_data(corpus(spark, enumerate([*redacted, *harmless])))
+    assert [text for _, text in tuples_of(found)] == [*redacted.values(), *harmless]
+
+
 def test_context_moves_a_score_but_never_hides_a_core_kind():
     low, plain, high = (scores(f"{word} 10.2.3.4")["ip"] for word in ("version", "it", "Server"))
     assert MIN_SCORE <= low < plain < high
@@ -108,6 +132,6 @@ def test_query_matches_the_plain_patterns(spark, medium_dir):
     for doc_id, text in stored_rows(medium_dir, "documents", "doc_id", "text"):
         spans = plain_search(text)
         counts = [sum(span[0] == kind for span in spans) for kind in PLAIN_PATTERNS]
-        listed = ",".join(":".join(map(str, span)) for span in spans)
-        expected.append((doc_id, *counts, sha256(listed.encode()).hexdigest(), listed))
+        digest = sha256(listed(spans).encode()).hexdigest()
+        expected.append((doc_id, *counts, digest, listed(spans + cards_beside_numbers(text))))
     assert tuples_of(personal_data_spans(spark, medium_dir)) == in_order(expected)

@@ -27,6 +27,28 @@ DOUBT_WORDS = frozenset(
     "example sample dummy fake test version release build order invoice isbn serial sku".split()
 )
 
+# The countries whose international bank account numbers have each length (ISO 13616).
+IBAN_COUNTRIES = {
+    15: "NO",
+    16: "BE",
+    18: "DK FI FK FO GL NL SD",
+    19: "MK SI",
+    20: "AT BA EE KZ LT LU MN XK",
+    21: "CH HR LI LV",
+    22: "BG BH CR DE GB GE IE ME RS VA",
+    23: "AE GI IL IQ OM SO TL",
+    24: "AD CZ ES MD PK RO SA SE SK TN VG",
+    25: "LY PT ST",
+    26: "IS TR",
+    27: "BI DJ FR GR IT MC MR SM",
+    28: "AL AZ BY CY DO GT HN HU LB NI PL SV",
+    29: "BR EG PS QA UA",
+    30: "JO KW MU YE",
+    31: "MT SC",
+    32: "LC",
+    33: "RU",
+}
+
 _WORD = regex.compile(r"\p{L}+")
 _SPAN = pa.struct(
     {"kind": pa.string(), "start": pa.int64(), "end": pa.int64(), "score": pa.float64()}
@@ -45,10 +67,10 @@ def passes_luhn(digits: str) -> bool:
 
 
 def passes_mod_97(account: str) -> bool:
-    """Check the length and the two check digits of an international bank account number."""
+    """Test the two check digits of an international bank account number."""
     compact = account.replace(" ", "")
     number = "".join(str(int(symbol, 36)) for symbol in compact[4:] + compact[:4])
-    return 15 <= len(compact) <= 34 and int(number) % 97 == 1
+    return int(number) % 97 == 1
 
 
 def _is_card(span: str) -> bool:
@@ -111,6 +133,14 @@ class Recognizer:
 
 _PHONE_CUES = "phone telephone tel mobile cell fax call telefon téléphone teléfono"
 _HOST_CUES = "ip ipv host client server address adresse dirección"
+_CARD_CUES = "card credit debit visa mastercard amex kreditkarte carte tarjeta"
+
+# A card number as it is printed: in groups of 4-4-4-4 or of 4-6-5 digits.
+_PRINTED_CARD = r"[3-6][0-9]{3}(?:(?:[ -]?[0-9]{4}){3}|[ -]?[0-9]{6}[ -]?[0-9]{5})"
+_IBAN = "|".join(
+    f"(?:{countries.replace(' ', '|')})[0-9]{{2}}(?: ?[A-Z0-9]){{{length - 4}}}"
+    for length, countries in IBAN_COUNTRIES.items()
+)
 
 # The look-behinds of the first two patterns change no match. They keep the search linear, by
 # not trying again from inside a run of letters or digits whose start has failed.
@@ -126,21 +156,33 @@ CORE_RECOGNIZERS = (
         "ip", r"(?<![0-9])[0-9]++(?:\.[0-9]++){3}", r"[0-9]\.[0-9]+\.", 0.7, _HOST_CUES, _is_ipv4
     ),
     Recognizer(
-        "card",
-        r"[0-9](?:[ -]?[0-9])++",
-        r"[0-9](?:[ -]?[0-9]){11}",
-        0.7,
-        "card credit debit visa mastercard amex kreditkarte carte tarjeta",
-        _is_card,
+        "card", r"[0-9](?:[ -]?[0-9])++", r"[0-9](?:[ -]?[0-9]){11}", 0.7, _CARD_CUES, _is_card
     ),
     Recognizer("phone", r"\+[0-9][ ().0-9-]+[0-9]", r"\+[0-9]", 0.7, _PHONE_CUES, _is_phone),
 )
 
 RECOGNIZERS = (
     *CORE_RECOGNIZERS,
+    # The core patterns run on into a neighbouring number, such as a card's expiry date, and the
+    # match then fails its test. These two look inside such runs.
+    Recognizer(
+        "adjoined_card",
+        rf"\b(?:(?<=[0-9][ -]){_PRINTED_CARD}\b|{_PRINTED_CARD}(?=[ -][0-9]))",
+        r"[0-9](?:[ -]?[0-9]){15}",
+        0.5,
+        _CARD_CUES,
+        _is_card,
+    ),
+    Recognizer(
+        "adjoined_phone",
+        r"\+(?=(?:[ ().-]*+[0-9]){16})[0-9](?:[ ().-]{0,2}[0-9]){9,14}?(?=\.? )",
+        r"\+[0-9](?:[ ().-]*[0-9]){15}",
+        0.5,
+        _PHONE_CUES,
+    ),
     Recognizer(
         "iban",
-        r"\b[A-Z]{2}[0-9]{2}(?:[A-Z0-9]{11,30}|(?: [A-Z0-9]{4}){2,7}(?: [0-9]{1,3})?)\b",
+        rf"\b(?=[A-Z]{{2}}[0-9])(?:{_IBAN})\b",
         r"[A-Z]{2}[0-9]{2}",
         0.8,
         "iban account bank konto compte cuenta",
