@@ -2,7 +2,8 @@
 
 Every stage takes ``(spark, docs, sf_dir)``, where ``sf_dir`` is the corpus folder with the
 tables ``documents``, ``labels`` and ``benchmark``. All but the last return the columns of
-``docs``. The stages treat odd rows as their operators do, and pass on an empty table.
+``docs``, whatever their names. Texts of any length are read whole, and an empty table gives
+an empty table.
 """
 
 import argparse
@@ -24,27 +25,46 @@ from wavetally.session import create_session
 
 
 def filter_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents that a classifier, fitted on the labelled ones, rejects."""
+    """Drop the documents that a classifier, fitted on the labelled ones, rejects.
+
+    A null text is scored as the empty one, equal texts share their fate, and a score exactly on
+    the bar stays. Without any label, every document stays.
+    """
     return QualityModel.fit(docs, read_table(spark, sf_dir, "labels")).keep_good(docs)
 
 
 def deduplicate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the first of every group of documents whose five-word shingles agree to 80%."""
+    """Keep the first of every group of documents whose five-word shingles agree to 80%.
+
+    The first is the one with the least id, and a repeated row stays once. Rows without an id or
+    without words belong to no group, so they all stay.
+    """
     return drop_near_duplicates(docs, width=5, threshold=0.8)
 
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents that contain an item of the benchmark."""
+    """Drop the documents that contain an item of the benchmark.
+
+    Null and empty texts contain none. Rows that share an id, even a null one, stay or go
+    together, and an empty benchmark drops nothing.
+    """
     return decontaminate(docs, split_items(read_table(spark, sf_dir, "benchmark")))
 
 
 def redact(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Replace personal data by tags, and bring ``n_chars`` up to date."""
+    """Replace personal data by tags, and bring ``n_chars`` up to date.
+
+    Every row stays, repeated ones too. A null text stays null, and so is its ``n_chars``.
+    """
     return redact_personal_data(docs).withColumn("n_chars", F.length("text").cast("long"))
 
 
 def tokenize(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Give ``token_ids`` in place of the text, and whether decoding them brings it back."""
+    """Give ``token_ids`` in place of the text, and whether decoding them brings it back.
+
+    Every row stays, repeated ones too. Null and empty texts have no tokens. Input columns named
+    ``token_ids``, ``n_tokens`` or ``round_trips`` are replaced, and one named ``decoded`` is lost.
+    """
     coded = round_trip(docs, BpeVocabulary.from_file(tokenizer_file(BPE_RANKS)))
     checks = {
         "n_tokens": F.size("token_ids").cast("long"),

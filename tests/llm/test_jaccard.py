@@ -57,10 +57,10 @@ def test_matches_all_pairs(spark, width, threshold):
 
 def test_a_crowd_of_near_copies_is_split_without_losing_links(spark, monkeypatch):
     monkeypatch.setattr(jaccard, "CELL_SETS", 16)
-    monkeypatch.setattr(jaccard, "BLOCK_BYTES", 20_000)
     monkeypatch.setattr(corpus_module, "MAX_BROADCAST_BYTES", -1)
     rows = [(n, edited(prose(5, 150), n % 4, n)) for n in range(200)]
-    assert tuples_of(jaccard_join(corpus(spark, rows), 3, 0.9)) == all_pairs(rows, 3, 0.9)
+    found = jaccard_join(corpus(spark, rows), 3, 0.9, block_bytes=20_000)
+    assert tuples_of(found) == all_pairs(rows, 3, 0.9)
 
 
 def test_pages_of_a_template_link_directly_or_through_the_bare_template_or_not_at_all(spark):

@@ -82,6 +82,11 @@ def test_a_passage_in_most_documents_is_salted_and_still_exact(spark, monkeypatc
     check(spark, rows, 50)
 
 
+def test_the_size_of_the_blocks_changes_nothing(spark):
+    docs = corpus(spark, [(n, f"{prose(n, 20)} {prose(n % 7 + 100, 30)}") for n in range(100)])
+    assert tuples_of(remove_repeats(docs, block_anchors=200)) == tuples_of(remove_repeats(docs))
+
+
 def test_odd_rows(spark):
     fifty, long = prose(1, 20)[:50], prose(2, 60_000)
     rows = [(1, None), (2, ""), (3, fifty), (4, fifty[:49]), (5, fifty), (5, fifty), (5, "other")]

@@ -209,11 +209,15 @@ def _find_links(sets: DataFrame, join: _Join) -> DataFrame:
     return tasks.applyInArrow(lambda cells: join.verify(cells), _LINKS)
 
 
-def jaccard_join(docs: DataFrame, width: int = 5, threshold: float = 0.8) -> DataFrame:
+def jaccard_join(
+    docs: DataFrame, width: int = 5, threshold: float = 0.8, block_bytes: int = BLOCK_BYTES
+) -> DataFrame:
     """Link the documents whose shingle sets have a Jaccard similarity of ``threshold`` or more.
 
     Words are split at ASCII white space, with A to Z in lower case. A shingle is ``width``
-    consecutive words, or all words of a shorter text, and is compared by a 64-bit hash.
+    consecutive words, or all words of a shorter text, and is compared by a 64-bit hash. A task
+    counts the shingles of ``block_bytes`` of text. Larger blocks give the same result with fewer
+    tasks and messages, and need more memory in the Python workers.
 
     Returns one row per input row, without its other columns: ``doc_id``, ``n_shingles``,
     ``component_id`` (the least id that links lead to) and ``n_links`` (the number of other
@@ -228,7 +232,7 @@ def jaccard_join(docs: DataFrame, width: int = 5, threshold: float = 0.8) -> Dat
     texts = docs.select(F.col("doc_id").cast("long"), text_bytes().alias("data"))
 
     with scratch_folder(docs.sparkSession, "jaccard") as folder:
-        census = Census.over(texts, BLOCK_BYTES, dealt_by=("doc_id", "data"))
+        census = Census.over(texts, block_bytes, dealt_by=("doc_id", "data"))
         described = store(census.run(join.list_shingles, join.sign, _SETS), folder, "described")
         signed = described.where("fingerprint IS NOT NULL")
         sets = _distinct_sets_in_cells(signed, folder)
@@ -251,11 +255,13 @@ def jaccard_join(docs: DataFrame, width: int = 5, threshold: float = 0.8) -> Dat
         return store(alone.unionByName(linked.select(*alone.columns)))
 
 
-def drop_near_duplicates(docs: DataFrame, width: int = 5, threshold: float = 0.8) -> DataFrame:
+def drop_near_duplicates(
+    docs: DataFrame, width: int = 5, threshold: float = 0.8, block_bytes: int = BLOCK_BYTES
+) -> DataFrame:
     """Keep the document with the least id of each component of ``jaccard_join``, once.
 
     Documents without links all stay, as do the columns. Rows that share an id go together.
     """
-    linked = jaccard_join(docs, width, threshold).where("n_links > 0")
+    linked = jaccard_join(docs, width, threshold, block_bytes).where("n_links > 0")
     firsts = filter_ids(docs, linked.where("doc_id = component_id"), "semi")
     return filter_ids(docs, linked, "anti").union(firsts.dropDuplicates(["doc_id", "text"]))

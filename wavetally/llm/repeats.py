@@ -96,10 +96,11 @@ class _Search:
 
     length: int
     seed: int
+    block_anchors: int
 
     @property
     def block_bytes(self) -> int:
-        return BLOCK_ANCHORS * min(self.length - self.seed + 2, 32) // 2
+        return self.block_anchors * min(self.length - self.seed + 2, 32) // 2
 
     def _anchors(self, data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, ...]:
         """Give each run of windows with one anchor as its start, its size and the anchor."""
@@ -237,10 +238,10 @@ def _merge_spans(spans: DataFrame) -> DataFrame:
     return summarize(merged, ["key"], repeats="sort_array(collect_list(struct(start, end)))")
 
 
-def _find_repeats(docs: DataFrame, min_length: int) -> DataFrame:
+def _find_repeats(docs: DataFrame, min_length: int, block_anchors: int) -> DataFrame:
     keyed = docs.select(document_key().alias("key"), text_bytes().alias("data"))
     in_doubt = project(keyed, "key.*", "data", start="0L").where("doc_id IS NOT NULL")
-    search = _Search(min_length, (min_length + 1) // 2)
+    search = _Search(min_length, (min_length + 1) // 2, block_anchors)
     marked = []
     with scratch_folder(docs.sparkSession, "repeats") as folder:
         for step in count():
@@ -253,7 +254,9 @@ def _find_repeats(docs: DataFrame, min_length: int) -> DataFrame:
         return store(_merge_spans(union_all(marked)))
 
 
-def remove_repeats(docs: DataFrame, min_length: int = 50) -> DataFrame:
+def remove_repeats(
+    docs: DataFrame, min_length: int = 50, block_anchors: int = BLOCK_ANCHORS
+) -> DataFrame:
     """Cut out every byte inside ``min_length`` bytes that a document with a smaller id has too.
 
     Texts are read as UTF-8 bytes and judged as they came in, so the first copy of a passage
@@ -261,13 +264,17 @@ def remove_repeats(docs: DataFrame, min_length: int = 50) -> DataFrame:
     (``start``, and ``end`` exclusive), and ``kept``, the remaining bytes. A cut may fall inside
     a character, which is why ``kept`` is binary.
 
+    A task takes text with about ``block_anchors`` anchors. Larger blocks give the same result
+    with fewer tasks and messages, and need more memory in the Python workers.
+
     Null, empty and short texts lose nothing. Neither does a row without an id, which also takes
     nothing from others. Rows that share an id do not count against each other, and nor do
     repeats within one text. An empty corpus gives no rows.
     """
     if min_length < 2:
         raise ValueError("min_length must be at least 2")
-    found = sized_for_join(_find_repeats(docs, min_length), "80 + 32 * size(repeats)")
+    found = _find_repeats(docs, min_length, block_anchors)
+    found = sized_for_join(found, "80 + 32 * size(repeats)")
     docs = attach(docs, found, "repeats").withColumn("kept", text_bytes())
     between = (
         "zip_with(concat(array(0L), repeats.end), concat(repeats.start, array(length(data))), "
