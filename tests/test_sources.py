@@ -61,6 +61,12 @@ def test_records_are_numbered_through_many_files_in_name_order(spark, tmp_path):
     assert tuples_of(wave.respondents) == [(n, str(n), None) for n in range(1, sum(sizes))]
 
 
+def test_wildcards_in_a_file_name_match_no_other_file(spark, tmp_path):
+    names = ["a*.csv", "ab.csv", "b?.csv", "bb.csv", "c 5%+,.csv"]
+    wave = ingest(spark, tmp_path, {name: f"Q1,Q2\n{n},\n" for n, name in enumerate(names)})
+    assert tuples_of(wave.respondents) == [(n, str(n), None) for n in range(1, len(names))]
+
+
 def test_a_spreadsheet_style_export_is_read(spark, tmp_path):
     records = [["Duration (in seconds)", "Q7_Part_1"], ["Time", "Which?"], ["51", ' a "b" ']]
     text = "\N{ZERO WIDTH NO-BREAK SPACE}" + csv_text(records, line_end="\r\n")
