@@ -12,8 +12,9 @@ from wavetally.operators.frames import constant_table, project
 from wavetally.operators.impute import fill_in_turn, fill_with_group_means
 from wavetally.operators.numbering import Extent, number_in_order, plan_numbering
 from wavetally.operators.quantiles import describe, histogram, quantile
-from wavetally.operators.ranking import top_with_remainder
+from wavetally.operators.ranking import place_all, rank_all, top_with_remainder
 from wavetally.operators.reshape import column_names, multi_hot, pivot_keys
+from wavetally.session import temporary_conf
 
 
 def numbering_of(spark, positions):
@@ -73,6 +74,40 @@ def test_only_a_small_dimension_is_broadcast(spark, monkeypatch, limit, value, s
     assert tuples_of(joined) == [(key, key * 2 if key < 10 else None) for key in range(12)]
 
 
+@pytest.mark.parametrize("most_rows", [10, 9], ids=["small", "large"])
+def test_a_summary_reads_its_input_once_at_any_size(spark, monkeypatch, most_rows):
+    monkeypatch.setattr(joins, "MAX_BROADCAST_ROWS", most_rows)
+    rows_read = spark.sparkContext.accumulator(0)
+
+    def counted(batches):
+        for batch in batches:
+            rows_read.add(len(batch))
+            yield batch
+
+    rows = spark.range(100).selectExpr("id % 10 AS key").mapInArrow(counted, "key long")
+    summary = joins.compute_once(rows.groupBy("key").count())
+    assert tuples_of(summary) == [(key, 10) for key in range(10)]
+    assert rows_read.value == 100
+    assert bool(summary.inputFiles()) == (most_rows < 10)
+
+
+def test_places_and_ranks_run_on_across_tasks(spark):
+    rows = [(n, "hot" if n % 4 else None, n % 50) for n in range(400)]
+    table = constant_table(spark, rows, n="int", key="string", votes="int").repartition(3)
+    with temporary_conf(spark, "spark.sql.adaptive.coalescePartitions.enabled", "false"):
+        placed, ranked = place_all(table, ["key"], ["n"]), rank_all(table, ["key"], "votes")
+    assert len(placed.inputFiles()) > 2
+
+    def with_places(is_ahead):
+        return [
+            (*row, 1 + sum(other[1] == row[1] and is_ahead(other, row) for other in rows))
+            for row in rows
+        ]
+
+    assert tuples_of(placed) == with_places(lambda other, row: other[0] < row[0])
+    assert tuples_of(ranked) == with_places(lambda other, row: other[2] > row[2])
+
+
 @pytest.mark.parametrize("keys", [["a", "b", "a"], ["a", None]])
 def test_a_repeated_or_null_key_is_refused(spark, keys):
     with pytest.raises(InputError, match="must be unique"):

@@ -5,7 +5,7 @@ import json
 import shutil
 import tempfile
 import uuid
-from collections.abc import Iterator, Sequence
+from collections.abc import Callable, Iterator, Sequence
 from contextlib import closing, contextmanager
 from functools import cache
 from operator import itemgetter
@@ -128,3 +128,15 @@ def stage(table: DataFrame, path: str | None = None) -> DataFrame:
     A table that no returned DataFrame reads should be given a ``path`` in a scratch folder.
     """
     return save(table, path or work_folder(table.sparkSession, "stage"))
+
+
+def stage_or_fetch(table: DataFrame, fetch: Callable[[DataFrame], DataFrame | None]) -> DataFrame:
+    """Stage a table. If ``fetch`` can copy it into memory, give that copy and remove the files."""
+    folder = work_folder(table.sparkSession, "stage")
+    stored = save(table, folder)
+    fetched = fetch(stored)
+    if fetched is None:
+        return stored
+    file_system, location = _locate(table.sparkSession, folder)
+    file_system.delete(location, True)
+    return fetched

@@ -6,7 +6,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wavetally.folders import child, save, work_folder
-from wavetally.functions.sql import over
 from wavetally.marts.basic import (
     DEFAULT_SEGMENT,
     SEGMENT_PREFIX,
@@ -17,7 +16,8 @@ from wavetally.marts.basic import (
     store_basic_mart,
 )
 from wavetally.marts.store import TableStore
-from wavetally.operators.frames import constant_table, project
+from wavetally.operators.frames import constant_table
+from wavetally.operators.ranking import place_all
 from wavetally.plans.answers import Segment
 from wavetally.sources.tables import load_waves
 
@@ -53,22 +53,18 @@ def trends(mart: BasicMart, topics: Topics = TOPICS) -> DataFrame:
     )
     wordings = mart.questions.join(codes, keys, "left_semi")
     related = mart.questions.join(wordings, ["surveyed_in", "question_description"], "left_semi")
-    order = over(["topic", "surveyed_in"], "response_count, response, question_type")
-    return project(
-        aggregate_responses(related, mart.responses).join(codes, keys),
-        "topic",
-        "surveyed_in",
-        f"row_number() {order} AS place",
-        "question_type",
-        "response",
-        "response_count",
-    )
+    counts = aggregate_responses(related, mart.responses).join(codes, keys)
+    group, shown = ["topic", "surveyed_in"], ["question_type", "response", "response_count"]
+    order = ["response_count", "response", "question_type"]
+    return place_all(counts.select(*group, *shown), group, order).select(*group, "place", *shown)
 
 
 def write_trends(mart: BasicMart, output_dir: str, topics: Topics = TOPICS) -> DataFrame:
-    """Write one folder ``trends/topic=<name>`` per topic, ordered by wave and place."""
-    ordered = trends(mart, topics).repartition("topic")
-    ordered = ordered.sortWithinPartitions("topic", "surveyed_in", "place")
+    """Write one folder ``trends/topic=<name>`` per topic, ordered by wave and place.
+
+    A large topic fills several files, whose names continue the order.
+    """
+    ordered = trends(mart, topics).orderBy("topic", "surveyed_in", "place")
     return save(ordered, child(output_dir, "trends"), partition_by="topic")
 
 

@@ -9,7 +9,7 @@ from wavetally.functions.classify import IS_PLAUSIBLE
 from wavetally.functions.sql import literal, text_array
 from wavetally.models.features import IS_TRAIN, data_split, report_test_scores, with_token_digest
 from wavetally.operators.frames import project, summarize
-from wavetally.operators.joins import as_dimension
+from wavetally.operators.joins import as_dimension, compute_once
 from wavetally.operators.quantiles import MEDIAN, describe, histogram
 from wavetally.operators.ridge import fit_effects
 from wavetally.plans.enrichment import flagged_respondents
@@ -47,7 +47,7 @@ def estimate_salaries(examples: DataFrame) -> DataFrame:
     tokens = project(rows.select("digest", "tokens").distinct(), "digest", token="explode(tokens)")
     sums = summarize(tokens.join(as_dimension(effects), "token"), ["digest"], effect="sum(effect)")
     return project(
-        rows.join(as_dimension(sums), "digest", "left"),
+        rows.join(as_dimension(compute_once(sums)), "digest", "left"),
         *examples.columns,
         log_estimate=f"{literal(summary.mean)} + coalesce(effect, 0)",
         baseline=literal(summary.median),

@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from wavetally.errors import InputError
-from wavetally.folders import stage
+from wavetally.folders import stage, stage_or_fetch
 from wavetally.functions.sql import Sql
 from wavetally.operators.frames import project, summarize
 
@@ -28,16 +28,19 @@ def _fetch_if_small(table: DataFrame) -> DataFrame | None:
 
 
 def compute_once(table: DataFrame) -> DataFrame:
-    """Materialize a summary that several branches of a plan read, in memory if it is small."""
-    small = _fetch_if_small(table)
-    return stage(table) if small is None else small
+    """Materialize a summary that several branches of a plan read, in memory if it is small.
+
+    It is measured after it is written, so its input is read once whatever its size.
+    """
+    return stage_or_fetch(table, _fetch_if_small)
 
 
 def as_dimension(table: DataFrame, path: str | None = None) -> DataFrame:
     """Prepare the right side of a lookup join.
 
     A small table is broadcast. A larger one is staged, at ``path`` if given, and merge-joined:
-    with a plain scan on this side, adaptive execution can split a hot key on the other.
+    with a plain scan on this side, adaptive execution can split a hot key on the other. It
+    is then computed a second time, so pass a costly table through ``compute_once`` first.
     """
     small = _fetch_if_small(table)
     return stage(table, path).hint("merge") if small is None else F.broadcast(small)

@@ -27,15 +27,21 @@ def first_per_key(rows: DataFrame, keys: Sequence[str], order: Sql) -> DataFrame
     return top_rows(rows, keys, order, 1).drop("place")
 
 
-def rank_all(rows: DataFrame, keys: Sequence[str], by: str) -> DataFrame:
-    """Give every row its ``place`` in its group, from 1 for the greatest ``by``; ties share one.
+def place_all(rows: DataFrame, keys: Sequence[str], order: Sequence[Sql]) -> DataFrame:
+    """Give every row its own ``place`` in its group, from 1 by ascending expressions.
 
     The rows are sorted across tasks, so no group has to fit into one.
     """
-    numbered = number_in_order(rows, [*keys, f"{by} IS NULL", f"-{by}"], "serial")
+    numbered = number_in_order(rows, [*keys, *order], "serial")
     grouped = with_totals(numbered, keys, group_start="min(serial)")
-    tied = with_totals(grouped, [*keys, by], tie_start="min(serial)")
-    return project(tied, *rows.columns, place="int(tie_start - group_start + 1)")
+    return project(grouped, *rows.columns, place="int(serial - group_start + 1)")
+
+
+def rank_all(rows: DataFrame, keys: Sequence[str], by: str) -> DataFrame:
+    """Give every row its ``place`` in its group, from 1 for the greatest ``by``; ties share one."""
+    placed = place_all(rows, keys, [f"{by} IS NULL", f"-{by}"])
+    tied = with_totals(placed, [*keys, by], tie_start="min(place)")
+    return project(tied, *rows.columns, place="tie_start")
 
 
 def top_answers(counts: DataFrame, keys: Sequence[str], size: int = LEADING_ANSWERS) -> DataFrame:
