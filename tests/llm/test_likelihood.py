@@ -2,8 +2,11 @@
 
 import math
 from collections import Counter
+from functools import cache
+from itertools import combinations
 from zlib import crc32
 
+import numpy as np
 import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
@@ -39,6 +42,43 @@ def by_counting(rows, trains, model):
         yield n, len(own), sum(token in counts for token in own), total, base, lattice
 
 
+def spellings_under(probs):
+    longest = max(map(len, probs))
+
+    @cache
+    def spelled(text):
+        heads = [text[:n] for n in range(1, min(len(text), longest) + 1) if text[:n] in probs]
+        paths = [math.log(probs[head]) + spelled(text[len(head) :]) for head in heads]
+        return np.logaddexp.reduce(paths) if text else 0.0
+
+    return spelled
+
+
+def by_fitting(rows, trains, model):
+    """Give ``by_counting`` with the scores of a model that is fitted one word at a time."""
+    texts = [[b" " + word for word in (text or "").encode().lower().split()] for _, text in rows]
+    training = [words for (n, _), words in zip(rows, texts) if trains(n)]
+    counts = Counter(word for words in training for word in words)
+    weights = Counter({word: count for word, count in counts.items() if len(word) <= 49})
+    left = counts.total() - weights.total() + 1
+    weights.update(dict(zip(model._pieces.to_pylist(), np.exp(model._log_probs) * left)))
+    end = min(weights.values())
+    total = weights.total() + end
+    for _ in range(likelihood.FITTING_STEPS):
+        probs = {piece: weight / total for piece, weight in weights.items()}
+        spelled, weights, end = spellings_under(probs), Counter(probs), end / total + len(training)
+        for word, count in counts.items():
+            for start, stop in combinations(range(len(word) + 1), 2):
+                if (piece := word[start:stop]) in probs:
+                    around = spelled(word[:start]) + spelled(word[stop:]) - spelled(word)
+                    weights[piece] += count * probs[piece] * math.exp(around)
+        total = weights.total() + end + 1
+    spelled = spellings_under({piece: weight / total for piece, weight in weights.items()})
+    for row, words in zip(by_counting(rows, trains, model), texts):
+        chances = [math.exp(spelled(word)) + (word not in weights) / total for word in words]
+        yield *row[:-1], sum(map(math.log10, [*chances, end / total]))
+
+
 def assert_close(table, expected):
     found = [(row[:4], row[4:]) for row in tuples_of(table)]
     assert found == [(row[:4], pytest.approx(row[4:], rel=1e-9)) for row in in_order(expected)]
@@ -75,5 +115,19 @@ def test_nothing_to_learn_from(spark):
 def test_query_matches_plain_counting(spark, small_dir):
     model = SubwordModel.from_sentencepiece(tokenizer_file(SUBWORD_SCORES))
     rows = stored_rows(small_dir, "documents", "doc_id", "text")
-    expected = by_counting(rows, lambda n: crc32(str(n).encode()) % 7 != 2, model)
+    expected = by_fitting(rows, lambda n: crc32(str(n).encode()) % 7 != 2, model)
     assert_close(lattice_likelihoods(spark, small_dir).drop("held_out"), expected)
+
+
+@pytest.mark.parametrize("bound", [6, 0])
+def test_refitting_learns_from_the_training_rows_alone(spark, bound):
+    rows = [(1, None), (3, "Ab\tab É é"), (3, "Ab\tab É é"), (None, "new ab"), (4, "ab" * 40)]
+    rows += [(5, prose(1, 300, 50)), (6, prose(2, 90, 900))]
+    scored = score_likelihood(corpus(spark, rows), MODEL, F.col("doc_id") < bound, refit=True)
+    assert_close(scored, by_fitting(rows, lambda n: n is not None and n < bound, MODEL))
+
+
+def test_held_out_texts_are_about_as_likely_as_under_the_word_model(spark, small_dir):
+    rows = lattice_likelihoods(spark, small_dir).where("held_out").collect()
+    assert all(-math.inf < row.score < 0 for row in rows)
+    assert sum(row.score for row in rows) >= 1.02 * sum(row.base_score for row in rows)

@@ -1,10 +1,12 @@
 """A unigram model over subwords, summed over all segmentations of a text (Kudo, 2018)."""
 
 from collections.abc import Mapping
+from copy import copy
 from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from sentencepiece import SentencePieceProcessor
 
 from wavetally.llm.arrays import buffers, owners_of, runs
@@ -13,21 +15,42 @@ from wavetally.llm.vocabulary import PieceTrie
 _WORD_START = "\N{LOWER ONE EIGHTH BLOCK}"
 
 
+def _sum_paths(
+    sources: np.ndarray, targets: np.ndarray, depths: np.ndarray, weights: np.ndarray, size: int
+) -> np.ndarray:
+    """Give each of ``size`` nodes the log-sum of its paths, filling a whole depth in one step."""
+    order = np.argsort(depths * size + targets)
+    sources, targets, weights = sources[order], targets[order], weights[order]
+    first_arcs, _ = runs(targets)
+    nodes, bounds = targets[first_arcs], np.append(first_arcs, len(targets))
+    sums = np.zeros(size)
+    for first, width in zip(*runs(depths[order[first_arcs]])):
+        level, arcs = slice(first, first + width), slice(bounds[first], bounds[first + width])
+        paths = sums[sources[arcs]] + weights[arcs]
+        sums[nodes[level]] = np.logaddexp.reduceat(paths, first_arcs[level] - arcs.start)
+    return sums
+
+
 class SubwordModel:
     """Draws pieces independently until it draws the end of the text.
 
     ``scores`` are the natural logarithms of the pieces' weights. The end, and each single byte
     that is not a piece, get the least of them, so that every text has a segmentation. The
     weights are then scaled to sum to one.
+
+    A ``refitted`` model can also draw the unknown word, which matches any word that is no piece.
     """
 
     def __init__(self, scores: Mapping[bytes, float]):
         least = min(scores.values(), default=0.0)
         scores = {bytes([byte]): least for byte in range(256)} | dict(scores)
-        weights = np.array([*scores.values(), least])
-        weights -= np.logaddexp.reduce(weights)
-        self._trie, self._log_probs = PieceTrie(list(scores)), weights[:-1]
-        self.end_log_prob = float(weights[-1])
+        self._pieces, self._trie = pa.array(list(scores), pa.binary()), PieceTrie(list(scores))
+        self._set_weights(np.array([*scores.values(), least, -np.inf]))
+
+    def _set_weights(self, weights: np.ndarray) -> None:
+        weights = weights - np.logaddexp.reduce(weights)
+        self._log_probs = weights[:-2]
+        self.end_log_prob, self.unknown_log_prob = weights[-2:].tolist()
 
     @classmethod
     def from_sentencepiece(cls, path: str | Path) -> "SubwordModel":
@@ -45,25 +68,58 @@ class SubwordModel:
         pieces = (piece.replace(_WORD_START, " ").encode() for piece in file.id_to_piece(ids))
         return cls(dict(zip(pieces, scores)))
 
-    def log_marginals(self, texts: pa.Array) -> np.ndarray:
-        """Give the logarithm of each text's probability over all segmentations, without an end.
+    def extended(self, counts: Mapping[bytes, int], own_draws: int) -> "SubwordModel":
+        """Add counted pieces to the present ones, which together weigh ``own_draws``."""
+        scores = dict(zip(self._pieces.to_pylist(), self._log_probs + np.log(own_draws)))
+        for piece, count in counts.items():
+            scores[piece] = np.logaddexp(scores.get(piece, -np.inf), np.log(count))
+        return SubwordModel(scores)
+
+    def refitted(self, uses: np.ndarray, ends: int) -> "SubwordModel":
+        """Weigh the pieces by their ``expected_uses``, and the end by the number of texts.
 
-        A text of n bytes has n + 1 lattice nodes. The forward recursion fills the nodes at the
-        same depth of all texts in one step.
+        One more draw goes to the unknown word, and one is spread by the present probabilities,
+        so that nothing becomes impossible.
         """
-        data, offsets = buffers(texts)
+        with np.errstate(divide="ignore"):
+            counted = np.log(np.append(uses, ends))
+        smoothed = np.logaddexp(counted, np.append(self._log_probs, self.end_log_prob))
+        model = copy(self)
+        model._set_weights(np.append(smoothed, 0.0))
+        return model
+
+    @property
+    def size(self) -> int:
+        """The number of pieces."""
+        return len(self._pieces)
+
+    def _arcs(self, data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, ...]:
+        """Give each arc's two nodes, its text and its piece. A text of n bytes has n + 1 nodes."""
         starts, ends, pieces = self._trie.occurrences(data, offsets)
         owners = owners_of(np.diff(offsets))[starts]
-        depths = ends - offsets[owners]
-        order = np.argsort(depths * len(offsets) + owners)
-        sources, targets = (starts + owners)[order], (ends + owners)[order]
-        weights = self._log_probs[pieces[order]]
-
-        first_arcs, _ = runs(targets)
-        nodes, bounds = targets[first_arcs], np.append(first_arcs, len(targets))
-        forward = np.zeros(len(data) + len(texts))
-        for first, size in zip(*runs(depths[order[first_arcs]])):
-            level, arcs = slice(first, first + size), slice(bounds[first], bounds[first + size])
-            paths = forward[sources[arcs]] + weights[arcs]
-            forward[nodes[level]] = np.logaddexp.reduceat(paths, first_arcs[level] - arcs.start)
-        return forward[offsets[1:] + np.arange(len(texts))]
+        return starts + owners, ends + owners, owners, pieces
+
+    def log_marginals(self, texts: pa.Array) -> np.ndarray:
+        """Give the logarithm of each text's probability over all segmentations, without an end."""
+        data, offsets = buffers(texts)
+        sources, targets, owners, pieces = self._arcs(data, offsets)
+        firsts, weights = offsets + np.arange(len(offsets)), self._log_probs[pieces]
+        forward = _sum_paths(sources, targets, targets - firsts[owners], weights, firsts[-1])
+        return forward[firsts[1:] - 1]
+
+    def word_log_probs(self, words: pa.Array) -> np.ndarray:
+        """Give the ``log_marginals`` of single words, with the unknown word as one more path."""
+        is_piece = pc.is_in(words, self._pieces).to_numpy(zero_copy_only=False)
+        unknown = np.where(is_piece, -np.inf, self.unknown_log_prob)
+        return np.logaddexp(self.log_marginals(words), unknown)
+
+    def expected_uses(self, texts: pa.Array, counts: np.ndarray) -> np.ndarray:
+        """Give how often each piece is drawn, on average over segmentations, in counted texts."""
+        data, offsets = buffers(texts)
+        sources, targets, owners, pieces = self._arcs(data, offsets)
+        firsts, weights = offsets + np.arange(len(offsets)), self._log_probs[pieces]
+        lasts = firsts[owners + 1] - 1
+        forward = _sum_paths(sources, targets, targets - firsts[owners], weights, firsts[-1])
+        backward = _sum_paths(targets, sources, lasts - sources, weights, firsts[-1])
+        shares = np.exp(forward[sources] + weights + backward[targets] - forward[lasts])
+        return np.bincount(pieces, shares * counts[owners], self.size)

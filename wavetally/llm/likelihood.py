@@ -26,9 +26,14 @@ from wavetally.operators.frames import project, summarize
 COMMON_WORDS = 300_000
 COMMON_WORD_BYTES = 48
 
+# Fitting makes at most this many of the commonest training words pieces of their own.
+LEARNED_WORDS = 100_000
+FITTING_STEPS = 2
+
 _LOOKUP_BYTES = 8 * 1024 * 1024
 _LN_10 = math.log(10)
 _MAGNITUDE = "floor(log2(uses))"
+_SPELLING = "binary(' ') || word"
 # What one use of a word adds to each sum of a document.
 _TERMS = {"known": "double(count > 0)", "base": "log10(count + 1)", "lattice": "log10_prob"}
 
@@ -56,18 +61,57 @@ def _tally(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield from counted.rename_columns(["word", "uses", "count"]).to_batches()
 
 
-def _lexicon(texts: DataFrame, model: SubwordModel) -> DataFrame:
-    """Give every word its ``uses`` in all texts, its ``count`` in training ones, and its score."""
+def _count_words(texts: DataFrame) -> DataFrame:
+    """Give every word its ``uses`` in all texts and its ``count`` in training ones."""
+    tallies = texts.drop("key").mapInArrow(_tally, "word binary, uses long, count long")
+    return summarize(tallies, ["word"], uses="sum(uses)", count="sum(count)")
+
+
+def _with_common_words(model: SubwordModel, training: DataFrame) -> SubwordModel:
+    """Make the commonest words pieces, leaving the weight of the others to the present ones."""
+    bands = summarize(training, ["magnitude"], words="count(*)", total="sum(count)").collect()
+    bands.sort(reverse=True)
+    fitting = np.cumsum([band.words for band in bands]) <= LEARNED_WORDS
+    least = min((band.magnitude for band, fits in zip(bands, fitting) if fits), default=64)
+    common = training.where(f"magnitude >= {least} AND length(word) <= {COMMON_WORD_BYTES}")
+    counts = dict(zip(*common.select("spelling", "count").toArrow().to_pydict().values()))
+    return model.extended(counts, sum(band.total for band in bands) - sum(counts.values()) + 1)
+
+
+def _expected_uses(model: SubwordModel, training: DataFrame) -> np.ndarray:
+    def expect(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        uses = np.zeros(model.size)
+        for batch in batches:
+            for words in (batch[slab] for slab in slabs(batch["spelling"])):
+                uses += model.expected_uses(words["spelling"], words["count"].to_numpy())
+        yield pa.record_batch({"piece": np.flatnonzero(uses), "uses": uses[uses > 0]})
+
+    by_task = training.select("spelling", "count").mapInArrow(expect, "piece long, uses double")
+    summed = summarize(by_task, ["piece"], uses="sum(uses)").toArrow()
+    return np.bincount(summed["piece"].to_numpy(), summed["uses"].to_numpy(), model.size)
+
+
+def _fit(model: SubwordModel, counted: DataFrame, ends: int) -> SubwordModel:
+    """Fit the pieces' probabilities to all training words by expectation maximization."""
+    training = project(
+        counted.where("count > 0"), "*", spelling=_SPELLING, magnitude="length(bin(count))"
+    )
+    model = _with_common_words(model, training)
+    for _ in range(FITTING_STEPS):
+        model = model.refitted(_expected_uses(model, training), ends)
+    return model
+
+
+def _lexicon(counted: DataFrame, model: SubwordModel) -> DataFrame:
+    """Add its score to every counted word."""
 
     @F.arrow_udf("double")
     def log10_prob(columns: Iterator[pa.Array]) -> Iterator[pa.Array]:
         for words in columns:
             for slab in slabs(words):
-                yield pa.array(model.log_marginals(words[slab]) / _LN_10)
+                yield pa.array(model.word_log_probs(words[slab]) / _LN_10)
 
-    tallies = texts.drop("key").mapInArrow(_tally, "word binary, uses long, count long")
-    counted = summarize(tallies, ["word"], uses="sum(uses)", count="sum(count)")
-    return counted.withColumn("log10_prob", log10_prob(F.expr("binary(' ') || word")))
+    return counted.withColumn("log10_prob", log10_prob(F.expr(_SPELLING)))
 
 
 def _profile(lexicon: DataFrame) -> tuple[int, int, pa.Table]:
@@ -125,7 +169,7 @@ def _add_rare_words(partial: DataFrame, lexicon: DataFrame) -> DataFrame:
 
 
 def score_likelihood(
-    docs: DataFrame, model: SubwordModel, learn_from: Column | None = None
+    docs: DataFrame, model: SubwordModel, learn_from: Column | None = None, refit: bool = False
 ) -> DataFrame:
     """Score every text, in lower case for A to Z and split at ASCII white space.
 
@@ -137,6 +181,10 @@ def score_likelihood(
     - ``base_score``, the log10 probability under the word model;
     - ``score``, the log10 probability under ``model``, summed over all segmentations.
 
+    With ``refit``, ``model`` is only the starting point. It gains the commonest training words as
+    pieces and is fitted to the training rows. Like the word model it then has an unknown word, so
+    the two scores can be compared.
+
     A null or empty text consists of the end alone. Null and repeated ids make no difference, and
     a repeated row is counted and returned each time. An empty corpus gives no rows.
     """
@@ -145,10 +193,14 @@ def score_likelihood(
         document_key().alias("key"), trains.cast("long").alias("trains"), text_bytes().alias("data")
     )
     with scratch_folder(docs.sparkSession, "likelihood") as folder:
-        lexicon = store(_lexicon(texts, model), folder, "lexicon")
+        ends = texts.agg(F.sum("trains")).first()[0] or 0
+        counted = _count_words(texts)
+        if refit:
+            counted = store(counted, folder, "words")
+            model = _fit(model, counted, ends)
+        lexicon = store(_lexicon(counted, model), folder, "lexicon")
         words, distinct, common = _profile(lexicon)
         partial = store(_sum_common_words(texts, common), folder, "partial")
-        ends = partial.agg(F.sum("trains")).first()[0] or 0
         end_is_known = min(ends, 1)
         denominator = words + ends + distinct + end_is_known + 1
         scores = project(

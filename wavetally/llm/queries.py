@@ -132,10 +132,10 @@ def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
 def lattice_likelihoods(
     spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None
 ) -> DataFrame:
-    """Score every document's likelihood, counting words in all but a ``held_out`` seventh."""
+    """Score every document's likelihood, learning from all but a ``held_out`` seventh."""
     model = SubwordModel.from_sentencepiece(tokenizer_file(SUBWORD_SCORES, tokenizer_dir))
     held_out = in_fold(7, 2)
-    scores = score_likelihood(read_documents(spark, data_dir), model, learn_from=~held_out)
+    scores = score_likelihood(read_documents(spark, data_dir), model, ~held_out, refit=True)
     return scores.select("doc_id", held_out.alias("held_out"), *scores.columns[1:])
 
 
