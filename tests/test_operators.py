@@ -17,6 +17,19 @@ from wavetally.operators.reshape import column_names, multi_hot, pivot_keys
 from wavetally.session import temporary_conf
 
 
+def test_labels_are_joined_like_plain_rows_with_repeats_and_nulls(spark):
+    dice = random.Random(1)
+    ids = [None, -1025, -1, 2**40, *range(1000, 1050)]
+    answers = [(dice.choice(ids), dice.choice(["a", "b", "", None])) for _ in range(400)]
+    people = [(dice.choice(ids), dice.choice([1, 2, None])) for _ in range(70)]
+    left = constant_table(spark, answers, id="bigint", response="string").repartition(3)
+    right = constant_table(spark, people, id="bigint", band="int")
+    joined = joins.join_labels(left, right)
+    assert "ObjectHashAggregate" not in physical_plan(joined)
+    assert tuples_of(joined) == tuples_of(left.join(right, "id"))
+    assert joins.join_labels(left, right.where("band > 2")).collect() == []
+
+
 def numbering_of(spark, positions):
     shuffled = random.Random(0).sample(positions, len(positions))
     table = constant_table(spark, [(1, at) for at in shuffled], wave="int", file_pos="bigint")

@@ -1,6 +1,7 @@
 """CSV exports, lookup files and raw records. All file contents are made up for the tests."""
 
 import csv
+import gzip
 import io
 import re
 from itertools import product
@@ -15,6 +16,7 @@ from tests.support import assert_same_rows, expected_for, tuples_of
 from wavetally.errors import InputError
 from wavetally.operators.frames import constant_table
 from wavetally.rules import Crosswalk
+from wavetally.sources import exports
 from wavetally.sources.exports import ingest_export, record_sizes, write_export
 from wavetally.sources.lookups import profile_columns, read_lookup, write_lookup
 from wavetally.sources.records import RecordExport, export_record_answers, export_record_validation
@@ -50,6 +52,29 @@ def test_every_cell_survives_export_and_ingest(spark, tmp_path):
     assert spark.read.parquet(str(tmp_path / "stored/respondents")).count() == len(cells)
 
 
+@pytest.mark.parametrize("width", [1, 40])
+def test_an_export_is_gzipped_csv_with_a_header_in_every_file(spark, tmp_path, monkeypatch, width):
+    monkeypatch.setattr(exports, "MAX_RECORDS_PER_FILE", 100)
+    headers = [f"q{n}" for n in range(width)]
+    cells = [[f"#{n} " if n % 3 else None, *[None] * (width - 1)] for n in range(350)]
+    rows = [(7 * n - 50, *row) for n, row in enumerate(cells)][::-1]
+    table = constant_table(spark, rows, file_pos="bigint", **dict.fromkeys(headers, "string"))
+    write_export(table, str(tmp_path / "export"))
+
+    texts = [gzip.decompress(file.read_bytes()) for file in sorted(tmp_path.glob("export/part-*"))]
+    files = [list(csv.reader(io.StringIO(text.decode()))) for text in texts]
+    assert [records[0] for records in files] == [headers] * 4
+    assert [[cell or None for cell in row] for records in files for row in records[1:]] == cells
+
+
+@pytest.mark.parametrize("end", ["\r\n", "\n"])
+def test_the_line_end_is_found_inside_a_gzipped_export(spark, tmp_path, end):
+    text = csv_text([("Q1", "Q2"), ("Who?", "Why?"), ("a\r\nb", "c")], line_end=end)
+    (tmp_path / "one.csv.gz").write_bytes(gzip.compress(text.encode(), mtime=0))
+    wave = ingest_export(spark, 2020, str(tmp_path / "one.csv.gz"), str(tmp_path / "stored"))
+    assert tuples_of(wave.respondents) == [(1, "a\r\nb", "c")]
+
+
 def test_records_are_numbered_through_many_files_in_name_order(spark, tmp_path):
     sizes = [0, 1, 300, 0, 2, *range(1, 30)]
     numbers = iter(range(sum(sizes)))
