@@ -3,6 +3,7 @@
 from dataclasses import replace
 from shutil import copytree, ignore_patterns
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import SparkRuntimeException
 
@@ -267,3 +268,12 @@ def test_recoding_can_be_interrupted_repeated_and_undone(spark, awkward_dir, tmp
 
     recoding.apply_recodes(store, Recodes())
     assert_stored("renamed_answers")
+
+
+def test_long_tables_are_stored_in_compact_row_groups(spark, tmp_path):
+    answers = spark.range(2_100_000, numPartitions=1).selectExpr("string(id % 7) AS response")
+    TableStore(spark, str(tmp_path)).write("answers", answers)
+    (footer,) = map(pq.read_metadata, tmp_path.rglob("*.parquet"))
+    groups = [footer.row_group(n) for n in range(footer.num_row_groups)]
+    assert [group.num_rows for group in groups] == [1_000_000, 1_000_000, 100_000]
+    assert {group.column(0).compression for group in groups} == {"ZSTD"}
