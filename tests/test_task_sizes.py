@@ -19,6 +19,16 @@ def partition_counts(table):
     return list(map(int, found))
 
 
+def test_more_respondents_are_numbered_by_more_tasks(spark, awkward_dir, monkeypatch):
+    expected = expected_for(awkward_dir)
+    monkeypatch.setattr(numbering, "ROWS_PER_TASK", len(expected.rows("respondent_ids")) // 12)
+    for query in (queries.raw_answers, queries.harmonized_answers, queries.aligned_waves):
+        table = query(spark, awkward_dir)
+        (tasks,) = partition_counts(table)
+        assert tasks > 12
+        assert_same_rows(table, expected.rows(query.__name__))
+
+
 def test_more_profiles_are_joined_by_more_tasks(spark, tmp_path, monkeypatch):
     monkeypatch.setattr(joins, "RESPONDENTS_PER_TASK", 2)
     store, people = TableStore(spark, str(tmp_path)), spark.range(40)

@@ -9,9 +9,11 @@ from pyspark.sql import functions as F
 
 from wavetally.folders import stage
 from wavetally.functions.sql import Sql, bisect, constant_array, over, switch
-from wavetally.operators.frames import project, summarize
+from wavetally.operators.frames import deal, project, summarize
 
-ROWS_PER_RANGE = 200_000
+ROWS_PER_TASK = 100_000
+# Ranges reach their tasks by a hash, which is even only if a task takes several.
+ROWS_PER_RANGE = ROWS_PER_TASK // 5
 RANGES_PER_CORE = 4
 MAX_RANGES = 50_000
 SAMPLES_PER_RANGE = 100
@@ -41,16 +43,21 @@ class Numbering:
 
     Positions are cut into ranges of similar size. A row's number is its rank within its
     range plus the size of all earlier ranges. Cuts and sizes are constants in the plan, so
-    a task that is run again gives the same numbers.
+    a task that is run again gives the same numbers. Rows that need ranking are shuffled on
+    ``range_key``, to a number of ``tasks`` that grows with them.
     """
 
     range_no: Sql
     number: Sql
+    range_key: Sql | None = None
+    tasks: int = 0
 
     def apply(self, rows: DataFrame, name: str) -> DataFrame:
         """Add the numbers to ``rows``, which must hold exactly the rows that were measured."""
         ranged = project(rows, "*", range_no=self.range_no)
-        return project(ranged, "*", **{name: self.number}).drop("range_no")
+        if self.range_key:
+            ranged = deal(project(ranged, "*", range_key=self.range_key), ["range_key"], self.tasks)
+        return project(ranged, "*", **{name: self.number}).drop("range_no", "range_key")
 
 
 def plan_numbering(positions: DataFrame, group: str, extents: Mapping[int, Extent]) -> Numbering:
@@ -77,8 +84,11 @@ def plan_numbering(positions: DataFrame, group: str, extents: Mapping[int, Exten
     for key in extents:
         earlier = (sizes.get((key, range_no), 0) for range_no in range(len(cuts)))
         rows_before[key] = f"{constant_array(accumulate(earlier, initial=0), 'bigint')}[range_no]"
-    rank = f"row_number() {over([group, 'range_no'], 'file_pos')}"
-    return Numbering(bisect("file_pos", cuts, "bigint"), f"{switch(group, rows_before)} + {rank}")
+    number = f"{switch(group, rows_before)} + row_number() {over(['range_key'], 'file_pos')}"
+    # One key, because Spark would drop a constant group from the window and then shuffle twice.
+    range_key = f"bigint({group}) * {ranges} + range_no"
+    tasks = min(total // ROWS_PER_TASK + 1, MAX_RANGES)
+    return Numbering(bisect("file_pos", cuts, "bigint"), number, range_key, tasks)
 
 
 def _even_cuts(extents: Sequence[Extent], ranges: int) -> list[int]:
