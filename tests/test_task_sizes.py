@@ -29,6 +29,21 @@ def test_more_respondents_are_numbered_by_more_tasks(spark, awkward_dir, monkeyp
         assert_same_rows(table, expected.rows(query.__name__))
 
 
+def test_answers_are_joined_before_the_shuffle_and_split_after_it(spark, awkward_dir):
+    for query in (queries.raw_answers, queries.harmonized_answers):
+        after, _, before = physical_plan(query(spark, awkward_dir)).partition("Exchange")
+        assert after.count("split(") == 1 and "array_join(" in before
+
+
+def test_joined_answers_come_back_unchanged(spark):
+    # The control characters and the broken UTF-8 are made up for the test.
+    lists = [None, [], [""], ["", ""], ["a", "é", " "], ["a\x1fb", "c"], ["\x1f"]]
+    table = constant_table(spark, zip(lists), given="array<string>")
+    table = table.union(spark.sql("SELECT array('a', string(X'C3'), string(X'A9'))"))
+    joined = project(table, "given", joined=join_answers("given"))
+    assert tuples_of(project(joined, f"given <=> {split_answers('joined')}")) == [(True,)] * 8
+
+
 def test_more_profiles_are_joined_by_more_tasks(spark, tmp_path, monkeypatch):
     monkeypatch.setattr(joins, "RESPONDENTS_PER_TASK", 2)
     store, people = TableStore(spark, str(tmp_path)), spark.range(40)
