@@ -53,3 +53,20 @@ def test_more_profiles_are_joined_by_more_tasks(spark, tmp_path, monkeypatch):
     overview = respondent_overview(store)
     assert partition_counts(overview)[0] == 21
     assert tuples_of(overview) == [(n, 2, 3) for n in range(40)]
+
+
+def test_more_inputs_get_their_titles_from_more_tasks(spark, monkeypatch):
+    counts, save = [], titles.save
+
+    def record(table, path):
+        counts.append(partition_counts(table))
+        return save(table, path)
+
+    monkeypatch.setattr(titles, "INPUTS_PER_TASK", 2)
+    monkeypatch.setattr(titles, "save", record)
+    rows = [("train", f"title {n % 4}", [f"task {n % 4}", f"own {n}"]) for n in range(40)]
+    examples = constant_table(
+        spark, rows, data_split="string", job_title="string", tokens="array<string>"
+    )
+    assert titles.predict_titles(examples).where("predicted_title = job_title").count() == 40
+    assert counts[-1] == [21]

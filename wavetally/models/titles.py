@@ -5,12 +5,15 @@ from pyspark.sql import DataFrame, SparkSession
 from wavetally.folders import child, save, scratch_folder, stage
 from wavetally.functions.sql import constant_array
 from wavetally.models.features import IS_TRAIN, data_split, report_test_scores, with_token_digest
-from wavetally.operators.frames import project, summarize
+from wavetally.operators.frames import deal, project, summarize
 from wavetally.operators.joins import as_dimension
 from wavetally.parallel import in_parallel
 from wavetally.sources.tables import load_study
 from wavetally.study import Study
 
+# A task holds one sum per input and title.
+INPUTS_PER_TASK = 40_000
+
 
 def title_examples(study: Study) -> DataFrame:
     """Give each respondent's split, job title and one token per multi-select answer."""
@@ -63,7 +66,8 @@ def predict_titles(examples: DataFrame) -> DataFrame:
             lambda: save(titles, child(scratch, "titles")),
         )
         commonest = project(titles, "min_by(job_title, struct(-people, job_title))").first()
-        inputs = rows.select("digest", "tokens").repartition("digest").distinct()
+        tasks = rows.count() // INPUTS_PER_TASK + 1
+        inputs = deal(rows.select("digest", "tokens"), ["digest"], tasks).distinct()
         best = save(_best_titles(inputs, uses, titles, scratch), child(scratch, "best"))
         predictions = project(
             rows.join(best.hint("merge"), "digest", "left"),
