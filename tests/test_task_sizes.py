@@ -29,6 +29,10 @@ def test_more_respondents_are_numbered_by_more_tasks(spark, awkward_dir, monkeyp
         assert_same_rows(table, expected.rows(query.__name__))
 
 
+def test_a_single_wave_is_shuffled_once(spark, awkward_dir):
+    assert len(partition_counts(long_answers(load_waves(spark, awkward_dir).only(2021)))) == 1
+
+
 def test_answers_are_joined_before_the_shuffle_and_split_after_it(spark, awkward_dir):
     for query in (queries.raw_answers, queries.harmonized_answers):
         after, _, before = physical_plan(query(spark, awkward_dir)).partition("Exchange")
