@@ -10,10 +10,11 @@ from statistics import fmean, median, mode
 import numpy as np
 import pytest
 
-from tests.support import assert_same_rows, expected_for, tuples_of
+from tests.support import assert_same_rows, expected_for, physical_plan, tuples_of
 from wavetally import queries
 from wavetally.errors import InputError
 from wavetally.models import clusters as cluster_module
+from wavetally.models import next_tools
 from wavetally.models.clusters import cluster_stacks
 from wavetally.models.next_tools import fit_tool_model, suggest_tools
 from wavetally.models.salary import estimate_salaries
@@ -229,6 +230,18 @@ def test_a_rare_tool_is_suggested_to_those_who_have_its_companion(spark):
     ]
 
 
+def test_a_small_model_suggests_without_a_shuffle_what_a_join_would(spark, monkeypatch):
+    dice, tools = random.Random(2), list("abcdefghijkl")
+    stacks = [sorted(dice.sample(tools, dice.randrange(6))) for _ in range(200)]
+    model = fit_tool_model(stack_table(spark, stacks))
+    people = stack_table(spark, [*stacks, tools, tools[1:], ["unseen"], ["a", "a"], None])
+    by_matrix = suggest_tools(people, model)
+    monkeypatch.setattr(next_tools, "MATRIX_CELLS", 0)
+    by_join = suggest_tools(people, model)
+    assert "Exchange" not in physical_plan(by_matrix) and "Join" in physical_plan(by_join)
+    assert_same_rows(by_matrix, (row.asDict() for row in by_join.collect()))
+
+
 def test_suggestions_find_a_hidden_tool_more_often_than_popularity(spark, medium_dir):
     stacks = [stack for _, stack in sorted(stacks_in(medium_dir).items()) if len(stack) > 2]
     train, test, dice = stacks[2000:], stacks[:2000], random.Random(5)

@@ -1,18 +1,23 @@
 """Which tools to learn next, judged by what similar people in data jobs use.
 
 A tool's score starts at its share of the cohort's stacks. Each tool that a person already has
-adds how much commoner it is among that tool's users. The model is two tables and scoring is a
-join, so every tool counts, however rare.
+adds how much commoner it is among that tool's users. The model is two tables, so every tool
+counts, however rare. While it is small, each task scores its stacks against a matrix of it;
+otherwise scoring is a join.
 """
 
+from collections.abc import Iterator
 from dataclasses import dataclass
 
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 
 from wavetally.folders import stage
 from wavetally.functions.classify import IS_COHORT
 from wavetally.functions.sql import constant_array, literal
-from wavetally.operators.frames import project, summarize
+from wavetally.operators.frames import constant_table, project, summarize
 from wavetally.operators.joins import as_dimension, compute_once
 from wavetally.operators.ranking import top_rows
 from wavetally.parallel import in_parallel
@@ -28,6 +33,10 @@ PRIOR_STACKS = 10
 # The tools of one stack partly say the same, so their sum is divided by a root of their number.
 OVERLAP_EXPONENT = 0.25
 
+# The most cells of the matrix of gains, and of the scores that a task holds at once.
+MATRIX_CELLS = 500_000
+STACKS_PER_TASK = 20_000
+
 
 @dataclass(frozen=True)
 class ToolModel:
@@ -71,18 +80,77 @@ def _evidence(model: ToolModel, longest_stack: int, count: int) -> tuple[DataFra
     return model.gains.join(hopeful, "tool", "left_semi"), [row.tool for row in popular]
 
 
+def _suggest_by_matrix(
+    stacks: DataFrame, gains: pa.Table, tools: pa.Table, count: int
+) -> DataFrame:
+    """Score stacks where they lie, by adding up one row of gains per tool held."""
+    tools = tools.sort_by("tool")
+    names, popularity = tools["tool"].combine_chunks(), tools["popularity"].to_numpy()
+    sources = gains["held"].unique()
+
+    def find(values: pa.Array, among: pa.Array) -> np.ndarray:
+        return pc.index_in(values, among).fill_null(len(among)).to_numpy()
+
+    # The last row and the last column stand for all tools outside the matrix.
+    matrix = np.zeros((len(sources) + 1, len(names) + 1))
+    matrix[find(gains["held"], sources), find(gains["tool"], names)] = gains["gain"].to_numpy()
+    start, step = np.append(popularity, -np.inf), max(MATRIX_CELLS // matrix.shape[1], 1)
+
+    def suggest(people: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
+        own, sizes = people["stack"].flatten(), people["stack"].value_lengths().to_numpy()
+        everybody, firsts = np.arange(len(people)), np.cumsum(sizes) - sizes
+        owners, held = np.repeat(everybody, sizes), find(own, sources)
+        scores = np.zeros((len(people), len(start)))
+        for slot in range(sizes.max()):
+            longer = np.flatnonzero(sizes > slot)
+            scores[longer] += matrix[held[firsts[longer] + slot]]
+        scores = start + scores / (np.maximum(sizes, 1) ** OVERLAP_EXPONENT)[:, None]
+        scores[owners, find(own, names)] = -np.inf
+        for place in range(1, count + 1):
+            best = scores.argmax(axis=1)
+            support = np.ceil(matrix[held, best[owners]] * 1e9).astype(np.int64)
+            strongest = np.zeros(len(people), np.int64)
+            np.maximum.at(strongest, owners, support * (len(own) + 1) + np.arange(len(own)))
+            strength, reason = np.divmod(strongest, len(own) + 1)
+            columns = {
+                "id": people["id"],
+                "place": np.full(len(people), place, np.int32),
+                "tool": names.take(pa.array(best, mask=best == len(names))),
+                "score": scores[everybody, best],
+                "because_of": own.take(pa.array(reason, mask=strength == 0)),
+            }
+            yield pa.record_batch(columns).filter(np.isfinite(columns["score"]))
+            scores[everybody, best] = -np.inf
+
+    def suggest_all(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for first in range(0, len(batch), step):
+                yield from suggest(batch.slice(first, step))
+
+    id_type = stacks.schema["id"].dataType.simpleString()
+    schema = f"id {id_type}, place int, tool string, score double, because_of string"
+    return stacks.select("id", "stack").where("stack IS NOT NULL").mapInArrow(suggest_all, schema)
+
+
 def suggest_tools(stacks: DataFrame, model: ToolModel, count: int = SUGGESTIONS) -> DataFrame:
     """Give every ``id`` the best-scoring tools that its ``stack`` lacks.
 
     ``because_of`` is the person's own tool that speaks most for the suggestion, or null where
     only popularity does.
     """
-    longest_stack = project(stacks, "coalesce(max(size(stack)), 0)").first()[0]
+    size, longest_stack = project(stacks, "count(*)", "coalesce(max(size(stack)), 0)").first()
     gains, popular = _evidence(model, longest_stack, count)
+    gains = compute_once(gains)
+    held, offered = project(gains, "count(DISTINCT held)", "count(DISTINCT tool)").first()
+    if (held + 1) * (offered + len(popular) + 1) <= MATRIX_CELLS:
+        leaders = constant_table(stacks.sparkSession, zip(popular), tool="string")
+        tools = model.tools.join(gains.select("tool").union(leaders), "tool", "left_semi")
+        return _suggest_by_matrix(stacks, gains.toArrow(), tools.toArrow(), count)
+
     fallback = f"slice(array_except({constant_array(popular)}, stack), 1, {count})"
     # A named number of partitions keeps Spark from merging them before the rows multiply.
     tasks = int(stacks.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    people = stacks.select("id", "stack").repartition(tasks, "id")
+    people = stacks.select("id", "stack").repartition(max(tasks, size // STACKS_PER_TASK), "id")
     listed = project(people, "id", "size(stack) AS size", f"posexplode(stack || {fallback})")
     listed = project(listed, "*", held="if(pos < size, col, NULL)")
     offers = listed.join(as_dimension(gains), "held", "left")
