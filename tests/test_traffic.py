@@ -6,10 +6,14 @@ import pytest
 from pyspark.sql import DataFrameWriter
 
 from tests.awkward_data import HOSTILE_TEXTS
-from tests.support import tuples_of
+from tests.support import physical_plan, tuples_of
+from wavetally.marts.basic import DEFAULT_SEGMENT
+from wavetally.marts.harmonized import build_harmonized_mart
 from wavetally.operators import codebooks
 from wavetally.operators.frames import constant_table, project
-from wavetally.sources.exports import ingest_export, write_export
+from wavetally.sources.exports import export_path, ingest_export, write_export
+from wavetally.sources.lookups import LOOKUP_FILES, write_lookup
+from wavetally.sources.tables import load_rules, load_waves, read_table, read_wave_table
 
 RESPONDENTS = 3_000
 QUESTIONS = [f"Q{n}" for n in range(1, 11)]
@@ -76,3 +80,35 @@ def test_an_export_shuffles_codes_in_place_of_labels(spark, wide_table, written,
     wave = ingest_export(spark, 2020, path, str(tmp_path / "stored"), QUESTIONS)
     given = project(wide_table.where("file_pos > 0"), "file_pos DIV 7", *QUESTIONS)
     assert tuples_of(wave.respondents) == tuples_of(given)
+
+
+def test_a_segment_mart_stores_and_shuffles_nobody_else(spark, awkward_dir, written, tmp_path):
+    files, members = str(tmp_path / "files"), DEFAULT_SEGMENT.narrow(load_waves(spark, awkward_dir))
+    for year in members.years:
+        write_export(read_wave_table(spark, awkward_dir, year), export_path(files, year))
+    for name in LOOKUP_FILES:
+        write_lookup(read_table(spark, awkward_dir, name), files, name)
+    rules = load_rules(spark, awkward_dir)
+    build_harmonized_mart(spark, files, rules, str(tmp_path / "mart"), segment=DEFAULT_SEGMENT)
+
+    parsed = [written[path] for path in sorted(written) if path.endswith("/respondents")]
+    assert [len(rows.collect()) for rows in parsed] == [wave.extent.size for wave in members]
+    answers = [physical_plan(rows) for path, rows in written.items() if "/answers/" in path]
+    assert ["Exchange" in plan for plan in answers] == [False] * 3
+
+
+def test_a_filtered_export_keeps_its_order_and_checks_every_record(spark, tmp_path):
+    def ingest():
+        folders = str(tmp_path / "export"), str(tmp_path / "stored")
+        return ingest_export(spark, 2020, *folders, only_if=lambda wave: "Q2 = '0'")
+
+    (tmp_path / "export").mkdir()
+    for file_no in range(20):
+        records = "".join(f"{n},{n % 3}\n" for n in range(8 * file_no, 8 * file_no + 8))
+        (tmp_path / f"export/{file_no:02}.csv").write_text(f"Q1,Q2\n{records}")
+    assert tuples_of(ingest().respondents) == [(n, str(3 * n), "0") for n in range(1, 54)]
+
+    # The record with a field too many is made up for the test.
+    (tmp_path / "export/20.csv").write_text("Q1,Q2\n160,1,surplus\n")
+    with pytest.raises(Exception, match="malformed record"):
+        ingest()
