@@ -2,6 +2,7 @@
 
 import random
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import DataFrameWriter
 
@@ -112,3 +113,11 @@ def test_a_filtered_export_keeps_its_order_and_checks_every_record(spark, tmp_pa
     (tmp_path / "export/20.csv").write_text("Q1,Q2\n160,1,surplus\n")
     with pytest.raises(Exception, match="malformed record"):
         ingest()
+
+
+def test_ingested_respondents_are_stored_with_zstd(spark, wide_table, tmp_path):
+    write_export(wide_table, str(tmp_path / "export"))
+    ingest_export(spark, 2020, str(tmp_path / "export"), str(tmp_path / "stored"))
+    files = [*map(pq.read_metadata, tmp_path.glob("stored/respondents/part-*"))]
+    assert sum(file.num_rows for file in files) == RESPONDENTS
+    assert {file.row_group(0).column(1).compression for file in files} == {"ZSTD"}
