@@ -10,11 +10,13 @@ from tests.awkward_data import HOSTILE_TEXTS
 from tests.support import physical_plan, tuples_of
 from wavetally.marts.basic import DEFAULT_SEGMENT
 from wavetally.marts.harmonized import build_harmonized_mart
+from wavetally.marts.recoding import store_recodable_answers
+from wavetally.marts.store import TableStore
 from wavetally.operators import codebooks
 from wavetally.operators.frames import constant_table, project
 from wavetally.sources.exports import export_path, ingest_export, write_export
 from wavetally.sources.lookups import LOOKUP_FILES, write_lookup
-from wavetally.sources.tables import load_rules, load_waves, read_table, read_wave_table
+from wavetally.sources.tables import load_rules, load_study, load_waves, read_table, read_wave_table
 
 RESPONDENTS = 3_000
 QUESTIONS = [f"Q{n}" for n in range(1, 11)]
@@ -121,3 +123,10 @@ def test_ingested_respondents_are_stored_with_zstd(spark, wide_table, tmp_path):
     files = [*map(pq.read_metadata, tmp_path.glob("stored/respondents/part-*"))]
     assert sum(file.num_rows for file in files) == RESPONDENTS
     assert {file.row_group(0).column(1).compression for file in files} == {"ZSTD"}
+
+
+def test_answers_stored_by_wave_shuffle_each_respondent_once(spark, awkward_dir, written, tmp_path):
+    study = load_study(spark, awkward_dir)
+    store_recodable_answers(study, TableStore(spark, str(tmp_path)))
+    moved = [shuffled(written[path], "shuffleRecordsWritten") for path in sorted(written)]
+    assert moved == [wave.extent.size for wave in study.waves]

@@ -84,7 +84,8 @@ def plan_numbering(positions: DataFrame, group: str, extents: Mapping[int, Exten
     for key in extents:
         earlier = (sizes.get((key, range_no), 0) for range_no in range(len(cuts)))
         rows_before[key] = f"{constant_array(accumulate(earlier, initial=0), 'bigint')}[range_no]"
-    number = f"{switch(group, rows_before)} + row_number() {over(['range_key'], 'file_pos')}"
+    # Naming the group in the window lets a later filter on it drop rows before the shuffle.
+    number = f"{switch(group, rows_before)} + row_number() {over(['range_key', group], 'file_pos')}"
     # One key, because Spark would drop a constant group from the window and then shuffle twice.
     range_key = f"bigint({group}) * {ranges} + range_no"
     tasks = min(total // ROWS_PER_TASK + 1, MAX_RANGES)
