@@ -14,9 +14,12 @@ from wavetally.marts.recoding import store_recodable_answers
 from wavetally.marts.store import TableStore
 from wavetally.operators import codebooks
 from wavetally.operators.frames import constant_table, project
+from wavetally.rules import Crosswalk, Recodes
 from wavetally.sources.exports import export_path, ingest_export, write_export
 from wavetally.sources.lookups import LOOKUP_FILES, write_lookup
 from wavetally.sources.tables import load_rules, load_study, load_waves, read_table, read_wave_table
+from wavetally.study import Study
+from wavetally.waves import Wave, Waves
 
 RESPONDENTS = 3_000
 QUESTIONS = [f"Q{n}" for n in range(1, 11)]
@@ -30,6 +33,12 @@ def wide_table(spark):
     return project(spark.range(RESPONDENTS + 1, numPartitions=1), file_pos="7 * id", **labels)
 
 
+@pytest.fixture
+def wide_waves(wide_table):
+    """That table as the only wave of a questionnaire."""
+    return Waves([Wave.from_table(2020, wide_table)])
+
+
 @pytest.fixture
 def written(monkeypatch):
     """The tables that a test writes as text or Parquet, by path."""
@@ -130,3 +139,11 @@ def test_answers_stored_by_wave_shuffle_each_respondent_once(spark, awkward_dir,
     store_recodable_answers(study, TableStore(spark, str(tmp_path)))
     moved = [shuffled(written[path], "shuffleRecordsWritten") for path in sorted(written)]
     assert moved == [wave.extent.size for wave in study.waves]
+
+
+def test_profiles_are_numbered_with_codes_in_place_of_labels(spark, wide_table, wide_waves):
+    study = Study(wide_waves, Crosswalk([], spark.range(0)), Recodes())
+    profiles = study.respondents(*QUESTIONS, numbered=True).select("id", *QUESTIONS)
+    assert 0 < shuffled(profiles) < LABEL_BYTES / 5
+    given = project(wide_table.where("file_pos > 0"), "file_pos DIV 7 - 1", *QUESTIONS)
+    assert tuples_of(profiles) == tuples_of(given)

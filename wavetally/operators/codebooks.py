@@ -1,12 +1,12 @@
 """One-character codes for recurring labels, which keep a shuffle of answers narrow.
 
-A codebook lists labels and their codes in turn. Applying it swaps each label with its code and
-each code with its label, and leaves other texts alone. Applying it again therefore restores any
-text exactly: the rows it was learned from affect only how many bytes are saved.
+A codebook replaces each label by its code and each code by its label, and leaves other texts
+alone. Applying it again therefore restores any text exactly: the rows it was learned from affect
+only how many bytes are saved.
 """
 
 from collections import Counter, defaultdict
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from functools import partial
 from itertools import chain
 from string import ascii_letters, digits, punctuation
@@ -20,9 +20,10 @@ from wavetally.parallel import in_parallel
 SAMPLE_ROWS = 1_000
 MAX_LABEL_BYTES = 400
 
-_CODES = ascii_letters + digits + punctuation
+# The commonest labels get the characters of one byte.
+_CODES = ascii_letters + digits + punctuation + "".join(map(chr, range(0xC0, 0x180)))
 
-Codebook = Sequence[str]
+Codebook = Mapping[str, str]
 
 
 def learn_codebooks(tables: Sequence[DataFrame], texts: Sql, book_no: Sql = "at") -> list[Codebook]:
@@ -43,15 +44,11 @@ def learn_codebooks(tables: Sequence[DataFrame], texts: Sql, book_no: Sql = "at"
 def _codebook(seen: Counter[str]) -> Codebook:
     labels = (text for text, count in seen.most_common() if count > 1 and len(text) > 1)
     codes = (code for code in _CODES if code not in seen)
-    return [*chain(*zip(labels, codes, strict=False))]
-
-
-def swap_code(text: Sql, book: Sql) -> Sql:
-    """Shorten a text by a codebook, or restore one that was shortened by it."""
-    return f"coalesce(get({book}, int(array_position({book}, {text}) - 1) ^ 1), {text})"
+    pairs = zip(labels, codes, strict=False)
+    return dict(swap for label, code in pairs for swap in ((label, code), (code, label)))
 
 
 def swap_codes(texts: Sql, books: Sequence[Codebook], book_no: Sql = "at") -> Sql:
-    """Apply ``swap_code`` to an array of texts, of which a null one becomes empty."""
-    book = f"get({constant(list(books), 'array<array<string>>')}, {book_no})"
-    return f"transform({texts}, (text, at) -> if(text != '', {swap_code('text', book)}, ''))"
+    """Shorten an array of texts, or restore one that was shortened. A null text becomes empty."""
+    book = f"get({constant(list(books), 'array<map<string, string>>')}, {book_no})"
+    return f"transform({texts}, (text, at) -> if(text != '', coalesce({book}[text], text), ''))"

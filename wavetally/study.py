@@ -144,7 +144,7 @@ class Study:
         """
         rows = self.sheet(*questions, **fields, has_answers=Form.has_answers)
         if numbered:
-            rows = self.waves.numbered(rows)
+            rows = self.waves.number_labelled(rows, questions)
         return rows.where("has_answers").drop("has_answers")
 
     def answers(

@@ -9,7 +9,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wavetally.functions.cells import join_answers, pack_answers, split_answers
-from wavetally.functions.sql import Sql, constant_array, quoted, switch, text_array
+from wavetally.functions.sql import Sql, constant_array, quoted, replaced, switch, text_array
+from wavetally.operators.codebooks import learn_codebooks
 from wavetally.operators.frames import project, union_all
 from wavetally.operators.numbering import Extent, Numbering, plan_numbering
 from wavetally.settings import DEFAULT_SETTINGS, Settings
@@ -165,6 +166,20 @@ class Waves:
         rows = self.numbering.apply(stacked, "respondent_id")
         return project(rows, "*", id=f"{switch('surveyed_in', first_id)} + respondent_id - 1")
 
+    def _by_wave(self, stacked: DataFrame) -> list[DataFrame]:
+        return [stacked.where(f"surveyed_in = {year}") for year in self.years]
+
+    def number_labelled(self, rows: DataFrame, columns: Sequence[str]) -> DataFrame:
+        """Apply ``numbered``, shuffling the common labels of some text columns as codes."""
+        if not (columns and self.numbering.range_key):
+            return self.numbered(rows)
+        books = learn_codebooks(self._by_wave(rows), text_array([*map(quoted, columns)]))
+        swaps = {
+            name: F.expr(replaced(quoted(name), book))
+            for name, book in zip(columns, books, strict=False)
+        }
+        return self.numbered(rows.withColumns(swaps)).withColumns(swaps)
+
     def number_packed(self, rows: DataFrame) -> DataFrame:
         """Step for ``melt``: apply ``numbered``, shuffling a respondent's answers as one text."""
         if not self.numbering.range_key:
