@@ -8,7 +8,7 @@ from pyspark.sql import DataFrameWriter
 
 from tests.awkward_data import HOSTILE_TEXTS
 from tests.support import physical_plan, tuples_of
-from wavetally.marts.basic import DEFAULT_SEGMENT
+from wavetally.marts.basic import DEFAULT_SEGMENT, load_delivery
 from wavetally.marts.harmonized import build_harmonized_mart
 from wavetally.marts.recoding import store_recodable_answers
 from wavetally.marts.store import TableStore
@@ -147,3 +147,14 @@ def test_profiles_are_numbered_with_codes_in_place_of_labels(spark, wide_table,
     assert 0 < shuffled(profiles) < LABEL_BYTES / 5
     given = project(wide_table.where("file_pos > 0"), "file_pos DIV 7 - 1", *QUESTIONS)
     assert tuples_of(profiles) == tuples_of(given)
+
+
+def test_a_delivery_is_shuffled_as_codes(wide_table, wide_waves, written, tmp_path):
+    responses = load_delivery(wide_waves, str(tmp_path)).responses
+    (moved,) = (shuffled(rows) for path, rows in written.items() if "/responses/" in path)
+    assert 0 < moved < LABEL_BYTES / 8
+    assert tuples_of(responses) == sorted(
+        (row.file_pos // 7, name, row[name], 2020)
+        for row in wide_table.where("file_pos > 0").collect()
+        for name in QUESTIONS
+    )

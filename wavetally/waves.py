@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from wavetally.functions.cells import join_answers, pack_answers, split_answers
 from wavetally.functions.sql import Sql, constant_array, quoted, replaced, switch, text_array
-from wavetally.operators.codebooks import learn_codebooks
+from wavetally.operators.codebooks import learn_codebooks, swap_codes
 from wavetally.operators.frames import project, union_all
 from wavetally.operators.numbering import Extent, Numbering, plan_numbering
 from wavetally.settings import DEFAULT_SETTINGS, Settings
@@ -184,8 +184,11 @@ class Waves:
         """Step for ``melt``: apply ``numbered``, shuffling a respondent's answers as one text."""
         if not self.numbering.range_key:
             return self.numbered(rows)
-        slim = project(rows, "*", tags="packed.tags", texts=join_answers("packed.responses"))
-        packed = f"named_struct('tags', tags, 'responses', {split_answers('texts')})"
+        books = learn_codebooks(self._by_wave(rows), "packed.responses", "packed.tags[at]")
+        codes = swap_codes("packed.responses", books, "packed.tags[at]")
+        slim = project(rows, "*", tags="packed.tags", texts=join_answers(codes))
+        responses = swap_codes(split_answers("texts"), books, "tags[at]")
+        packed = f"named_struct('tags', tags, 'responses', {responses})"
         return project(self.numbered(slim.drop("packed")), "*", packed=packed).drop("tags", "texts")
 
     def melt(
