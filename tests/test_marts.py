@@ -277,3 +277,12 @@ def test_long_tables_are_stored_in_compact_row_groups(spark, tmp_path):
     groups = [footer.row_group(n) for n in range(footer.num_row_groups)]
     assert [group.num_rows for group in groups] == [1_000_000, 1_000_000, 100_000]
     assert {group.column(0).compression for group in groups} == {"ZSTD"}
+
+
+def test_answers_that_recur_far_apart_are_compressed_together(spark, tmp_path):
+    rows = spark.range(240_000, numPartitions=1)
+    answers = rows.selectExpr("'label ' || pmod(hash(id % 24000), 256) AS response")
+    store = TableStore(spark, str(tmp_path))
+    store.write("responses", answers)
+    assert store.read("responses").toArrow().to_pydict() == answers.toArrow().to_pydict()
+    assert sum(file.stat().st_size for file in tmp_path.rglob("part-*")) < 100_000
