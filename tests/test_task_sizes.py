@@ -11,6 +11,7 @@ from wavetally.models import titles
 from wavetally.operators import joins, numbering
 from wavetally.operators.frames import constant_table, project
 from wavetally.plans.answers import long_answers
+from wavetally.session import temporary_conf
 from wavetally.sources.tables import load_waves
 
 
@@ -29,6 +30,13 @@ def test_more_respondents_are_numbered_by_more_tasks(spark, awkward_dir, monkeyp
         assert_same_rows(table, expected.rows(query.__name__))
 
 
+def test_numbering_tasks_are_not_merged_into_larger_ones(spark, awkward_dir, monkeypatch):
+    monkeypatch.setattr(numbering, "ROWS_PER_TASK", 4)
+    size = len(expected_for(awkward_dir).rows("respondent_ids"))
+    with temporary_conf(spark, "spark.sql.shuffle.partitions", str(size)):
+        assert queries.aligned_waves(spark, awkward_dir).rdd.getNumPartitions() == size // 4 + 1
+
+
 def test_a_single_wave_is_shuffled_once(spark, awkward_dir):
     assert len(partition_counts(long_answers(load_waves(spark, awkward_dir).only(2021)))) == 1
 

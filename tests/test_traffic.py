@@ -14,7 +14,8 @@ from wavetally.marts.recoding import store_recodable_answers
 from wavetally.marts.store import TableStore
 from wavetally.operators import codebooks
 from wavetally.operators.frames import constant_table, project
-from wavetally.rules import Crosswalk, Recodes
+from wavetally.plans.answers import align_waves
+from wavetally.rules import Crosswalk, CrosswalkEntry, Recodes
 from wavetally.sources.exports import export_path, ingest_export, write_export
 from wavetally.sources.lookups import LOOKUP_FILES, write_lookup
 from wavetally.sources.tables import load_rules, load_study, load_waves, read_table, read_wave_table
@@ -158,3 +159,14 @@ def test_a_delivery_is_shuffled_as_codes(wide_table, wide_waves, written, tmp_pa
         for row in wide_table.where("file_pos > 0").collect()
         for name in QUESTIONS
     )
+
+
+def test_waves_are_aligned_after_their_packed_rows_are_sorted(spark, wide_table, wide_waves):
+    names = ["age", "prog_lang"] * 5
+    entries = [CrosswalkEntry(n, "", "", "M", {2020: code}) for n, code in zip(names, QUESTIONS)]
+    aligned = align_waves(wide_waves, Crosswalk(entries, spark.range(0)))
+    assert physical_plan(aligned).count("split(") == 1
+    assert 0 < shuffled(aligned) < LABEL_BYTES / 8
+    columns = "file_pos DIV 7 - 1", "Q1", "array(Q2, Q4, Q6, Q8, Q10)", "NULL", "NULL"
+    given = tuples_of(project(wide_table.where("file_pos > 0"), *columns))
+    assert tuples_of(aligned.select("id", "age", "prog_lang", "gender", "ide_tool")) == given
